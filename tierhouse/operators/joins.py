@@ -1,0 +1,32 @@
+"""Join helpers.
+
+Sides that grow with the data are joined without hints: the planner picks a
+sort-merge join and AQE switches it to a broadcast at run time when the
+actual shuffle output turns out small, or splits skewed partitions when one
+key is hot. An explicit broadcast is used only behind a checked row bound.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Reference tables above this many rows are joined as ordinary shuffled sides.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows; a larger table is returned
+    unchanged and joins by shuffle instead.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
+def left_lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """Left outer equi-join; every matching right row multiplies the left row,
+    a NULL key never matches, and unmatched left rows get NULLs."""
+    return left.join(right, left[left_key] == right[right_key], "left")
