@@ -106,7 +106,7 @@ def parse_int_date(c: "str | Column", strict: bool = True) -> Column:
     """
     x = _col(c)
     text = x.cast("string")
-    parsed = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, F.lit("yyyyMMdd"))
+    parsed = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, "yyyyMMdd")
     return F.when(x.isNull() | (x == 0) | ~_eight_chars(x), F.lit(None).cast("date")).otherwise(parsed)
 
 
@@ -115,7 +115,7 @@ def usable_int_date(c: "str | Column") -> Column:
     long and a real calendar date; never NULL."""
     x = _col(c)
     ok = x.isNotNull() & (x != 0) & _eight_chars(x) & \
-        F.try_to_date(x.cast("string"), F.lit("yyyyMMdd")).isNotNull()
+        F.try_to_date(x.cast("string"), "yyyyMMdd").isNotNull()
     return F.coalesce(ok, F.lit(False))
 
 

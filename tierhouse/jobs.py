@@ -9,9 +9,11 @@ back. Every job reads whole tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierhouse import schemas as S
-from tierhouse.plans import gold, silver
+from tierhouse.operators import sketches
+from tierhouse.plans import checks, gold, reports, silver
 from tierhouse.plans.layers import Layers
 from tierhouse.sources.raw import read_raw
 
@@ -93,3 +95,103 @@ def customer_overview(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_sales_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers(spark, source_dir)
     return gold.fact_sales_point_in_time(layers.sales, layers.products)
+
+# ---------------------------------------------------------------- checks
+
+
+def key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.customer_key_violations(read_raw(spark, source_dir, S.CUSTOMERS))
+
+
+def drill_down_suspect_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.suspect_customer_rows(read_raw(spark, source_dir, S.CUSTOMERS))
+
+
+def gold_key_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    return checks.gold_key_checks(layers.dim_customers, layers.dim_products)
+
+
+def quarantine_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.quarantine_sales(read_raw(spark, source_dir, S.SALES))
+
+
+def sales_date_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.sales_date_checks(read_raw(spark, source_dir, S.SALES))
+
+
+def orphan_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    return checks.orphan_sales(layers.sales, layers.dim_products, layers.dim_customers)
+
+
+def product_history_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.product_history_checks(read_raw(spark, source_dir, S.PRODUCTS))
+
+# ---------------------------------------------------------------- reports
+
+
+def monthly_sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    return reports.monthly_sales_by_category(layers.fact_sales, layers.dim_products)
+
+
+def sales_by_country_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    return reports.sales_by_country_year(layers.fact_sales, layers.dim_customers)
+
+
+def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    return reports.top_products_per_category(layers.fact_sales, layers.dim_products)
+
+
+def customer_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.customer_order_summary(Layers(spark, source_dir).fact_sales)
+
+
+def cohort_repeat_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.cohort_repeat_rate(Layers(spark, source_dir).sales)
+
+
+def shipping_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    return reports.shipping_lead_times(layers.fact_sales, layers.dim_products)
+
+
+def revenue_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.revenue_concentration(Layers(spark, source_dir).sales)
+
+
+def sales_by_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    return reports.sales_by_age_band(layers.fact_sales, layers.dim_customers)
+
+
+def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.basket_size_distribution(Layers(spark, source_dir).sales)
+
+# ---------------------------------------------------------------- sketches and samples
+
+
+def approx_distinct_customers_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Layers(spark, source_dir).sales
+    s = s.where(F.col("sls_order_dt").isNotNull() & F.col("sls_cust_id").isNotNull())
+    return sketches.distinct_estimate(s, [F.trunc("sls_order_dt", "month").alias("month")],
+                                      "sls_cust_id", "est_customers")
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    orders = (Layers(spark, source_dir).sales.groupBy("sls_ord_num")
+              .agg(F.sum("sls_sales").alias("order_value")))
+    return sketches.relative_quantiles(orders, "order_value", [0.5, 0.9, 0.99])
+
+
+def heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.frequent_items(Layers(spark, source_dir).sales, "sls_prd_key", 0.0095, "est_share")
+
+
+def stratified_sales_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Layers(spark, source_dir).sales.drop("dwh_create_date")
+    sample = sketches.bernoulli_sample(s, 0.01, seed=20240101)
+    return sample.select(F.year("sls_order_dt").alias("year"), *s.columns)
