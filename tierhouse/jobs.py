@@ -8,14 +8,20 @@ back. Every job reads whole tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse import schemas as S
 from tierhouse.operators import sketches
-from tierhouse.plans import checks, gold, reports, silver
+from tierhouse.plans import checks, contacts, gold, reports, silver
 from tierhouse.plans.layers import Layers
+from tierhouse.session import new_run_dir
+from tierhouse.sources import routing
 from tierhouse.sources.raw import read_raw
+from tierhouse.sources.tables import Warehouse
+from tierhouse.streaming import events
 
 # ---------------------------------------------------------------- silver
 
@@ -195,3 +201,44 @@ def stratified_sales_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Layers(spark, source_dir).sales.drop("dwh_create_date")
     sample = sketches.bernoulli_sample(s, 0.01, seed=20240101)
     return sample.select(F.year("sls_order_dt").alias("year"), *s.columns)
+
+# ---------------------------------------------------------------- contacts
+
+
+def _cleaned_contacts(spark: SparkSession, source_dir: str):
+    cleaned = contacts.clean_contacts(read_raw(spark, source_dir, S.CONTACTS))
+    contacts.log_rejected(cleaned.rejected, new_run_dir(spark, "rejected-contacts"))
+    return cleaned.clean
+
+
+def clean_contacts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned contact rows; unusable rows are logged and written aside."""
+    return _cleaned_contacts(spark, source_dir)
+
+
+def dedupe_contacts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean, stage, keep the latest registration per customer, publish."""
+    wh = Warehouse(spark, new_run_dir(spark, "warehouse"), name=f"contacts_{uuid.uuid4().hex[:8]}")
+    staging = wh.write_staging("silver", "contacts", _cleaned_contacts(spark, source_dir))
+    published = wh.replace("silver", "contacts", contacts.latest_contacts(spark.table(staging)))
+    wh.drop_staging(staging)
+    return published
+
+
+def contact_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    cleaned = contacts.clean_contacts(read_raw(spark, source_dir, S.CONTACTS))
+    return contacts.contact_history(cleaned.clean)
+
+# ---------------------------------------------------------------- file arrivals and landed files
+
+
+def route_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    return routing.route_files(read_raw(spark, source_dir, S.FILE_ARRIVALS))
+
+
+def dedupe_file_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    return events.dedupe_file_events(read_raw(spark, source_dir, S.FILE_ARRIVALS))
+
+
+def arrival_lag_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return events.arrival_lag_hourly(events.dedupe_file_events(read_raw(spark, source_dir, S.FILE_ARRIVALS)))
