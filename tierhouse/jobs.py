@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from tierhouse import schemas as S
 from tierhouse.operators import sketches
-from tierhouse.plans import checks, contacts, gold, reports, silver
+from tierhouse.plans import checks, contacts, gold, pipelines, reports, silver, views
 from tierhouse.plans.layers import Layers
 from tierhouse.session import new_run_dir
 from tierhouse.sources import routing
-from tierhouse.sources.raw import read_raw
+from tierhouse.sources.raw import RawTables, read_raw
 from tierhouse.sources.tables import Warehouse
 from tierhouse.streaming import events
 
@@ -242,3 +242,38 @@ def dedupe_file_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def arrival_lag_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     return events.arrival_lag_hourly(events.dedupe_file_events(read_raw(spark, source_dir, S.FILE_ARRIVALS)))
+
+# ---------------------------------------------------------------- pipelines
+
+
+def _warehouse(spark: SparkSession, purpose: str) -> Warehouse:
+    return Warehouse(spark, new_run_dir(spark, purpose), name=f"{purpose}_{uuid.uuid4().hex[:8]}")
+
+
+def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the six silver tables from the raw tables as bronze."""
+    wh = _warehouse(spark, "silver_load")
+    report = pipelines.load_silver(spark, RawTables(spark, source_dir), wh)
+    return report.select("table_name", F.col("rows").alias("rows_written"), "status")
+
+
+def build_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load silver, then write and publish the three gold tables together."""
+    wh = _warehouse(spark, "gold_build")
+    pipelines.load_silver(spark, RawTables(spark, source_dir), wh)
+    return pipelines.build_gold(spark, wh)
+
+
+def publish_gold_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load silver, then expose gold as live views over it."""
+    wh = _warehouse(spark, "gold_views")
+    pipelines.load_silver(spark, RawTables(spark, source_dir), wh)
+    return views.publish_gold_views(spark, wh)
+
+
+def export_fact_sales_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the sales fact as CSV with a header to a new results folder and
+    return what reads back."""
+    fact = Layers(spark, source_dir).fact_sales
+    folder = pipelines.export_csv(fact, new_run_dir(spark, "results") + "/fact_sales")
+    return pipelines.read_export(spark, folder, fact.schema)

@@ -28,41 +28,102 @@ def _literal_struct(row, fields: Sequence[T.StructField]) -> Column:
     return F.struct(*[F.lit(row[i]).cast(f.dataType).alias(f.name) for i, f in enumerate(fields)])
 
 
-def _bucket_tree(key: Column, bounds: list, fields) -> Column:
-    """A balanced tree of struct comparisons: log2(#bounds) tests per row."""
-    def build(lo: int, hi: int) -> Column:
+def _tree(bounds: list, test, leaf):
+    """A balanced tree over bucket ids: log2(#bounds) tests per row."""
+    def build(lo: int, hi: int):
         # bucket ids lo..hi; bounds[lo..hi-1] separate them
         if lo == hi:
-            return F.lit(lo)
+            return leaf(lo)
         mid = (lo + hi + 1) // 2
-        return F.when(key < _literal_struct(bounds[mid - 1], fields), build(lo, mid - 1)) \
-            .otherwise(build(mid, hi))
+        return test(bounds[mid - 1], build(lo, mid - 1), build(mid, hi))
     return build(0, len(bounds))
 
 
-def range_buckets(df: DataFrame, order_cols: Sequence[str], rows_per_bucket: int = ROWS_PER_BUCKET,
-                  max_buckets: int = MAX_BUCKETS, seed: int = 7) -> Column:
-    """A bucket id that never decreases along ``order_cols`` (ascending,
-    NULLs first). Boundaries come from a sample whose size is bounded by
-    ``max_buckets * SAMPLES_PER_BUCKET`` rows."""
+def bucket_bounds(df: DataFrame, order_cols: Sequence[str], rows_per_bucket: int = ROWS_PER_BUCKET,
+                  max_buckets: int = MAX_BUCKETS, seed: int = 7) -> list:
+    """Sorted boundary tuples that cut ``df`` into buckets of about
+    ``rows_per_bucket`` rows along ``order_cols`` (ascending, NULLs first).
+
+    Taken from a sample bounded by ``max_buckets * SAMPLES_PER_BUCKET`` rows;
+    an empty list means a single bucket.
+    """
     n = df.count()
     buckets = min(max_buckets, max(1, math.ceil(n / rows_per_bucket)))
     if buckets == 1:
-        return F.lit(0)
-    fields = [df.schema[c] for c in order_cols]
+        return []
     key = F.struct(*[F.col(c) for c in order_cols])
     fraction = min(1.0, SAMPLES_PER_BUCKET * buckets / n)
     sample = (df.select(key.alias("k")).sample(False, fraction, seed)
               .orderBy(*[F.col(f"k.{c}").asc_nulls_first() for c in order_cols])
               .collect())
-    picks = []
+    picks: list = []
     for b in range(1, buckets):
-        row = sample[min(len(sample) - 1, b * len(sample) // buckets)]["k"]
-        if not picks or tuple(row) != tuple(picks[-1]):
+        if not sample:
+            break
+        row = tuple(sample[min(len(sample) - 1, b * len(sample) // buckets)]["k"])
+        if not picks or row != picks[-1]:
             picks.append(row)
-    if not picks:
+    return picks
+
+
+def bucket_column(bounds: list, fields: Sequence[T.StructField]) -> Column:
+    """Bucket id of each row for ``bounds`` (see :func:`bucket_bounds`)."""
+    if not bounds:
         return F.lit(0)
-    return _bucket_tree(key, picks, fields)
+    key = F.struct(*[F.col(f.name) for f in fields])
+    return _tree(bounds, lambda b, lo, hi: F.when(key < _literal_struct(b, fields), lo).otherwise(hi),
+                 lambda i: F.lit(i))
+
+
+def sql_literal(value, dtype: T.DataType) -> str:
+    """A Spark SQL literal of ``value`` typed as ``dtype``."""
+    type_name = dtype.simpleString()
+    if value is None:
+        return f"CAST(NULL AS {type_name})"
+    if isinstance(dtype, T.StringType):
+        return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(dtype, T.DateType):
+        return f"DATE'{value.isoformat()}'"
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return f"CAST('{value.isoformat(sep=' ')}' AS {type_name})"
+    if isinstance(dtype, T.BooleanType):
+        return "TRUE" if value else "FALSE"
+    return f"CAST('{value}' AS {type_name})"
+
+
+def bucket_sql(bounds: list, fields: Sequence[T.StructField]) -> str:
+    """SQL text of :func:`bucket_column`, for views defined in SQL."""
+    if not bounds:
+        return "0"
+    key = "named_struct(" + ", ".join(f"'{f.name}', `{f.name}`" for f in fields) + ")"
+
+    def lit(b):
+        return "named_struct(" + ", ".join(
+            f"'{f.name}', {sql_literal(b[i], f.dataType)}" for i, f in enumerate(fields)) + ")"
+    return _tree(bounds, lambda b, lo, hi: f"CASE WHEN {key} < {lit(b)} THEN {lo} ELSE {hi} END", str)
+
+
+def range_buckets(df: DataFrame, order_cols: Sequence[str], rows_per_bucket: int = ROWS_PER_BUCKET,
+                  max_buckets: int = MAX_BUCKETS, seed: int = 7) -> Column:
+    """A bucket id that never decreases along ``order_cols``."""
+    bounds = bucket_bounds(df, order_cols, rows_per_bucket, max_buckets, seed)
+    return bucket_column(bounds, [df.schema[c] for c in order_cols])
+
+
+def numbered_sql(source_sql: str, columns: Sequence[str], order_cols: Sequence[str], name: str,
+                 bucket_expr: str) -> str:
+    """SQL of :func:`surrogate_key` over ``source_sql`` for a live view."""
+    cols = ", ".join(f"`{c}`" for c in columns)
+    order = ", ".join(f"`{c}` ASC NULLS FIRST" for c in order_cols)
+    return (
+        f"WITH _src AS ({source_sql}),\n"
+        f"_b AS (SELECT *, {bucket_expr} AS {BUCKET} FROM _src),\n"
+        f"_sizes AS (SELECT {BUCKET}, count(1) AS _rows FROM _b GROUP BY {BUCKET}),\n"
+        f"_offsets AS (SELECT {BUCKET}, coalesce(sum(_rows) OVER (ORDER BY {BUCKET} "
+        f"ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS _offset FROM _sizes)\n"
+        f"SELECT /*+ BROADCAST(_offsets) */ CAST(_offset + row_number() OVER "
+        f"(PARTITION BY _b.{BUCKET} ORDER BY {order}) AS BIGINT) AS `{name}`, {cols}\n"
+        f"FROM _b JOIN _offsets ON _b.{BUCKET} = _offsets.{BUCKET}")
 
 
 def surrogate_key(df: DataFrame, order_cols: Sequence[str], name: str,

@@ -59,12 +59,28 @@ class Warehouse:
             self._made.discard(previous)
         return self.read(layer, table)
 
-    def publish_view(self, layer: str, name: str, query: DataFrame) -> None:
-        """Expose ``query`` as a live view (nothing is copied); views may read
-        other views. The view is registered in the session's catalog."""
-        view = f"{self.database(layer)}__{name}"
-        query.createOrReplaceTempView(view)
-        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}__{self.name}` AS SELECT * FROM `{view}`")
+    def write_version(self, layer: str, table: str, df: DataFrame) -> str:
+        """Write a new version without publishing it; see :meth:`publish`."""
+        target = self.qualified(layer, self._new_version(table))
+        df.write.format("parquet").saveAsTable(target)
+        self._made.add(target)
+        return target
+
+    def publish(self, layer: str, versions: dict[str, str]) -> None:
+        """Point each table's view at its new version, after all were written."""
+        for table, target in versions.items():
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, table)} AS SELECT * FROM {target}")
+        for table, target in versions.items():
+            previous = self._current.get((layer, table))
+            self._current[(layer, table)] = target
+            if previous and previous in self._made:
+                self.spark.sql(f"DROP TABLE IF EXISTS {previous}")
+                self._made.discard(previous)
+
+    def publish_sql_view(self, layer: str, name: str, sql: str) -> None:
+        """Expose a SQL query as a live view: nothing is copied, the text is
+        re-planned on every read, and views may read other views."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} AS {sql}")
 
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.qualified(layer, table))
