@@ -155,3 +155,16 @@ def export_csv(df: DataFrame, folder: str) -> str:
 
 def read_export(spark: SparkSession, folder: str, schema) -> DataFrame:
     return spark.read.schema(schema).option("header", "true").option("dateFormat", "yyyy-MM-dd").csv(folder)
+
+
+def refresh_warehouse(spark: SparkSession, extracts: Mapping[str, str], wh: Warehouse) -> DataFrame:
+    """CSV extracts to bronze, bronze to silver, silver to gold, in order; a
+    failed stage stops the run after it is recorded. Returns one row per
+    written table: layer, table name and rows."""
+    bronze = load_bronze(spark, extracts, wh, raise_on_failure=True)
+    silver_report = load_silver(spark, WarehouseTables(wh, "bronze"), wh, raise_on_failure=True)
+    gold_report = build_gold(spark, wh)
+    return (bronze.select(F.lit("bronze").alias("layer"), "table_name", "rows")
+            .unionByName(silver_report.select(F.lit("silver").alias("layer"), "table_name", "rows"))
+            .unionByName(gold_report.select(F.lit("gold").alias("layer"), "table_name",
+                                            F.col("rows_written").alias("rows"))))

@@ -54,9 +54,14 @@ def latest_customers(raw: DataFrame, drop_null_ids: bool = True) -> DataFrame:
 
 
 def customers(raw: DataFrame, profile: "str | Profile" = "batch", at=None) -> DataFrame:
+    p = get_profile(profile)
+    return cleanse_customers(latest_customers(raw, p.drop_null_customer_ids), p, at)
+
+
+def cleanse_customers(latest: DataFrame, profile: "str | Profile" = "batch", at=None) -> DataFrame:
+    """Trim names and decode codes of already-deduplicated customer rows."""
     p = get_profile(profile)
     trim = trimmer(p.trim)
-    latest = latest_customers(raw, p.drop_null_customer_ids)
     names = (("first_name", "last_name", "marital_status", "gender", "create_date")
              if p.business_names else
              ("cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr", "cst_create_date"))

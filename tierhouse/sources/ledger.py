@@ -42,3 +42,20 @@ def upsert_by_key(ledger: DataFrame, updates: DataFrame, keys: Sequence[str]) ->
     keys = list(keys)
     kept = ledger.join(updates.select(*keys).distinct(), keys, "left_anti")
     return kept.unionByName(updates.select(*ledger.columns))
+
+
+BOOKMARK_TABLE = "landed_object_bookmarks"
+
+
+def bookmark_run(events: DataFrame, wh, layer: str = "bronze") -> DataFrame:
+    """Objects that are new or changed since the last run, judged against the
+    bookmark ledger; the ledger is then updated with what this run selected.
+    Returns the selection as written (a stable table, not a re-plan)."""
+    current = latest_objects(events)
+    if wh.exists(layer, BOOKMARK_TABLE):
+        ledger = wh.read(layer, BOOKMARK_TABLE)
+    else:
+        ledger = current.limit(0)
+    changes = wh.replace(layer, BOOKMARK_TABLE + "_selection", changed_objects(current, ledger))
+    wh.replace(layer, BOOKMARK_TABLE, upsert_by_key(ledger, changes.drop("change"), OBJECT_KEY))
+    return changes

@@ -97,5 +97,32 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
             self._made.discard(name)
 
+    def exists(self, layer: str, table: str) -> bool:
+        return self.spark.catalog.tableExists(f"{self.database(layer)}.{table}")
+
+    def batch_table(self, layer: str, table: str, schema: str) -> str:
+        """Create (once) a table partitioned by ``batch_id`` for idempotent
+        appends; ``schema`` is a DDL column list without ``batch_id``."""
+        name = self.qualified(layer, table)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}, batch_id BIGINT) "
+                       f"USING parquet PARTITIONED BY (batch_id)")
+        return name
+
+    def write_batch(self, layer: str, table: str, df: DataFrame, batch_id: int) -> None:
+        """Write ``df`` as batch ``batch_id``: a replayed batch replaces its
+        earlier write instead of adding to it (dynamic partition overwrite)."""
+        name = self.qualified(layer, table)
+        columns = [c for c in self.spark.table(name).columns if c != "batch_id"]
+        # The view lives in the DataFrame's own session (inside foreachBatch
+        # that is a clone of the caller's session).
+        session = df.sparkSession
+        view = f"_batch_{uuid.uuid4().hex[:12]}"
+        df.select(*columns).createOrReplaceTempView(view)
+        try:
+            session.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (batch_id = {int(batch_id)}) "
+                        f"SELECT {', '.join(f'`{c}`' for c in columns)} FROM `{view}`")
+        finally:
+            session.catalog.dropTempView(view)
+
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
