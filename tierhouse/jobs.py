@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse import schemas as S
-from tierhouse.operators import sketches
-from tierhouse.plans import checks, contacts, gold, pipelines, reports, silver, views
+from tierhouse.operators import baskets, sketches
+from tierhouse.plans import checks, contacts, gold, identity, pipelines, reports, silver, views
 from tierhouse.plans.layers import Layers
 from tierhouse.session import new_run_dir
 from tierhouse.sources import routing
@@ -277,3 +277,20 @@ def export_fact_sales_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     fact = Layers(spark, source_dir).fact_sales
     folder = pipelines.export_csv(fact, new_run_dir(spark, "results") + "/fact_sales")
     return pipelines.read_export(spark, folder, fact.schema)
+
+# ---------------------------------------------------------------- graph, baskets, prices
+
+
+def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return identity.identity_clusters(read_raw(spark, source_dir, S.CUSTOMERS),
+                                      read_raw(spark, source_dir, S.DEMOGRAPHICS),
+                                      read_raw(spark, source_dir, S.LOCATIONS),
+                                      read_raw(spark, source_dir, S.CONTACTS))
+
+
+def product_affinity_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.item_pairs(Layers(spark, source_dir).sales, "sls_ord_num", "sls_prd_key", min_orders=10)
+
+
+def price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.price_outliers(Layers(spark, source_dir).sales)

@@ -146,3 +146,22 @@ def basket_size_distribution(silver_sales: DataFrame) -> DataFrame:
     return (per.groupBy("basket_lines")
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.coalesce(F.sum("_rev"), F.lit(0)).cast("long").alias("revenue")))
+
+
+def price_outliers(silver_sales: DataFrame, tolerance: float = 0.5) -> DataFrame:
+    """Lines whose unit price deviates from the product's lower median price
+    by more than ``tolerance`` times that median.
+
+    The median is ``percentile_disc(0.5)``, a partial aggregate over the
+    distinct prices of each product, so a best-selling product is combined
+    map-side; the per-product medians are then joined back to the lines.
+    """
+    lines = silver_sales.where(F.col("sls_prd_key").isNotNull() & (F.col("sls_price") > 0))
+    medians = (lines.groupBy("sls_prd_key")
+               .agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY sls_price)").cast("int")
+                    .alias("median_price")))
+    joined = lines.join(medians, "sls_prd_key")
+    deviation = (F.col("sls_price") - F.col("median_price")).cast("double") / F.col("median_price")
+    return (joined.where(F.abs(F.col("sls_price") - F.col("median_price")) > tolerance * F.col("median_price"))
+            .select(F.col("sls_ord_num").alias("order_number"), "sls_prd_key",
+                    F.col("sls_price").alias("price"), "median_price", deviation.alias("deviation")))
