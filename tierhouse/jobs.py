@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tierhouse import schemas as S
 from tierhouse.operators import baskets, sketches
-from tierhouse.plans import checks, contacts, gold, identity, pipelines, reports, silver, views
+from tierhouse.plans import checks, contacts, gold, identity, learning, pipelines, reports, silver, views
 from tierhouse.plans.layers import Layers
 from tierhouse.session import new_run_dir
 from tierhouse.sources import routing
@@ -294,3 +294,25 @@ def product_affinity_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.price_outliers(Layers(spark, source_dir).sales)
+
+# ---------------------------------------------------------------- models
+
+
+def customer_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    return learning.customer_segments(layers.sales, layers.customers).drop("features")
+
+
+def ship_delay_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out order lines with actual and predicted lead time in days."""
+    layers = Layers(spark, source_dir)
+    features = learning.ship_delay_features(layers.sales, layers.products, layers.categories,
+                                            layers.customers, layers.locations)
+    _, predictions = learning.ship_delay_model(features)
+    return predictions.select("sls_ord_num", "sls_prd_key", "sls_cust_id", "ship_days", "predicted_ship_days")
+
+
+def monthly_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = Layers(spark, source_dir)
+    monthly = learning.monthly_category_demand(layers.sales, layers.products, layers.categories)
+    return learning.demand_forecast(monthly)
