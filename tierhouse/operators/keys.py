@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tierhouse.session import shared_dir
+
 BUCKET = "_key_bucket"
 ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 4096
@@ -127,21 +129,33 @@ def numbered_sql(source_sql: str, columns: Sequence[str], order_cols: Sequence[s
 
 
 def surrogate_key(df: DataFrame, order_cols: Sequence[str], name: str,
-                  rows_per_bucket: int = ROWS_PER_BUCKET, max_buckets: int = MAX_BUCKETS) -> DataFrame:
+                  rows_per_bucket: int = ROWS_PER_BUCKET, max_buckets: int = MAX_BUCKETS,
+                  materialize: bool = True) -> DataFrame:
     """Prepend ``name``: 1..N by ``order_cols`` ascending, NULLs first.
 
     Rows equal in every order column are interchangeable, so include all
     output columns in ``order_cols`` for a fully determined numbering.
+
+    With ``materialize`` the input is first checkpointed to the shared
+    checkpoint folder, so the count, the boundary sample and the numbering
+    read it once each instead of recomputing its plan three times.
     """
-    bucket = range_buckets(df, order_cols, rows_per_bucket, max_buckets)
-    tagged = df.withColumn(BUCKET, bucket)
+    if materialize:
+        shared_dir(df.sparkSession)
+        df = df.checkpoint(eager=True)
+    bounds = bucket_bounds(df, order_cols, rows_per_bucket, max_buckets)
+    order = [F.col(c).asc_nulls_first() for c in order_cols]
+    if not bounds:
+        # At most rows_per_bucket rows: one ordered partition is the cheapest plan.
+        return df.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias(name), *df.columns)
+    tagged = df.withColumn(BUCKET, bucket_column(bounds, [df.schema[c] for c in order_cols]))
     sizes = tagged.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_rows"))
     # One row per bucket (at most max_buckets): safe to number in one task.
     offsets = sizes.select(
         BUCKET,
         F.coalesce(F.sum("_rows").over(Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+    within = Window.partitionBy(BUCKET).orderBy(*order)
     numbered = tagged.withColumn("_rn", F.row_number().over(within))
     return (numbered.join(F.broadcast(offsets), BUCKET)
             .select((F.col("_offset") + F.col("_rn")).cast("long").alias(name), *df.columns))
