@@ -82,6 +82,10 @@ class Warehouse:
         re-planned on every read, and views may read other views."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} AS {sql}")
 
+    def current_version(self, layer: str, table: str) -> str | None:
+        """The version table the view currently points at (written in this run)."""
+        return self._current.get((layer, table))
+
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.qualified(layer, table))
 
