@@ -1,9 +1,13 @@
-"""Version histories: closing validity intervals and comparing a version with
-the one before it.
+"""Version histories: next and previous rows of the same key.
 
-Both use a window partitioned by the entity key and ordered by start date.
-Histories are short per key (a few versions per product), so each window
-partition is small; the sort is the only cost beyond the shuffle.
+``with_neighbours`` returns, for every row, values of the next and/or
+previous row of the same key in a total order. Small inputs use a window
+partitioned by the key. Larger inputs are cut into range buckets along
+``(key, order...)`` (boundaries from a bounded sample, see
+:mod:`tierhouse.operators.keys`), so a key that holds a third of all rows is
+spread over many buckets and tasks: each bucket is ordered by a window, and
+the rows at a bucket's edge take their neighbour from the first or last row
+of the adjacent bucket (one row per bucket, broadcast).
 """
 
 from __future__ import annotations
@@ -13,26 +17,74 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierhouse.operators.keys import BUCKET, bucket_bounds, bucket_column
 
-def version_window(key: "str | Column", start: str, tiebreak: Sequence[str]):
-    key_col = F.col(key) if isinstance(key, str) else key
-    return Window.partitionBy(key_col).orderBy(
-        F.col(start).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tiebreak])
+KEY = "_nk"
+
+
+def _order_cols(order: Sequence[str]) -> list[Column]:
+    return [F.col(c).asc_nulls_first() for c in order]
 
 
-def closed_end_date(key: "str | Column", start: str, tiebreak: Sequence[str]) -> Column:
-    """End of a version: the next version's start minus one day; NULL for the
-    last version. Versions order by start (NULLs first), then ``tiebreak``."""
-    w = version_window(key, start, tiebreak)
-    return F.date_sub(F.lead(F.col(start)).over(w), 1)
+def with_neighbours(df: DataFrame, key: "str | Column", order: Sequence[str], values: Sequence[str],
+                    want_next: bool = True, want_prev: bool = False,
+                    rows_per_bucket: int | None = None) -> DataFrame:
+    """Add ``_next_<v>`` / ``_prev_<v>`` for each ``v`` in ``values`` plus
+    ``_has_next`` / ``_has_prev``. ``order`` (ascending, NULLs first) must
+    order rows of a key totally, or tied rows must agree on ``values``.
+    NULL keys form one group."""
+    key_col = F.col(key) if isinstance(key, str) else key
+    cols = df.columns
+    base = df.withColumn(KEY, key_col)
+    payload = F.struct(F.col(KEY).alias("k"), *[F.col(v).alias(v) for v in values])
+    kwargs = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
+    sort_cols = [KEY] + list(order)
+    bounds = bucket_bounds(base, sort_cols, **kwargs)
+    if not bounds:
+        w = Window.partitionBy(KEY).orderBy(*_order_cols(order))
+        out = base
+        if want_next:
+            out = out.withColumn("_nx", F.lead(payload).over(w))
+        if want_prev:
+            out = out.withColumn("_pv", F.lag(payload).over(w))
+        return _finish(out, cols, values, want_next, want_prev)
+
+    tagged = base.withColumn(BUCKET, bucket_column(bounds, [base.schema[c] for c in sort_cols]))
+    w = Window.partitionBy(BUCKET).orderBy(*_order_cols(sort_cols))
+    edge_key = F.struct(*[F.col(c) for c in sort_cols], payload.alias("p"))
+    # One row per bucket: its first and last row, and those of its neighbours.
+    edges = tagged.groupBy(BUCKET).agg(F.min(edge_key).alias("_first"), F.max(edge_key).alias("_last"))
+    ew = Window.orderBy(BUCKET)
+    edges = edges.select(BUCKET, F.lead("_first.p").over(ew).alias("_next_first"),
+                         F.lag("_last.p").over(ew).alias("_prev_last"))
+    out = tagged
+    if want_next:
+        out = out.withColumn("_nx_in", F.lead(payload).over(w))
+    if want_prev:
+        out = out.withColumn("_pv_in", F.lag(payload).over(w))
+    out = out.join(F.broadcast(edges), BUCKET)
+    if want_next:
+        out = out.withColumn("_nx", F.coalesce(F.col("_nx_in"), F.col("_next_first")))
+    if want_prev:
+        out = out.withColumn("_pv", F.coalesce(F.col("_pv_in"), F.col("_prev_last")))
+    return _finish(out, cols, values, want_next, want_prev)
 
 
-def close_intervals(df: DataFrame, key: str, start: str, end: str,
-                    tiebreak: Sequence[str]) -> DataFrame:
-    """Replace ``end`` by the rebuilt end date; the source end is discarded."""
-    return df.withColumn(end, closed_end_date(key, start, tiebreak))
+def _finish(out: DataFrame, cols, values, want_next, want_prev) -> DataFrame:
+    extra = []
+    for flag, src, prefix in ((want_next, "_nx", "_next_"), (want_prev, "_pv", "_prev_")):
+        if not flag:
+            continue
+        same = F.col(src).isNotNull() & F.col(f"{src}.k").eqNullSafe(F.col(KEY))
+        extra.append(same.alias(f"_has_{prefix.strip('_')}"))
+        extra += [F.when(same, F.col(f"{src}.{v}")).alias(f"{prefix}{v}") for v in values]
+    return out.select(*cols, *extra)
 
 
-def previous_value(value: str, key: "str | Column", start: str, tiebreak: Sequence[str]) -> Column:
-    """The value of the previous version of the same key (NULL for the first)."""
-    return F.lag(F.col(value)).over(version_window(key, start, tiebreak))
+def close_intervals(df: DataFrame, key: "str | Column", start: str, end: str,
+                    tiebreak: Sequence[str], rows_per_bucket: int | None = None) -> DataFrame:
+    """Replace ``end`` by the next version's start minus one day (NULL for
+    the last version); versions order by start (NULLs first), then
+    ``tiebreak``. The source end date is discarded."""
+    n = with_neighbours(df, key, [start, *tiebreak], [start], rows_per_bucket=rows_per_bucket)
+    return n.withColumn(end, F.date_sub(F.col(f"_next_{start}"), 1)).drop(f"_next_{start}", "_has_next")

@@ -12,10 +12,12 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.operators.dedup import keep_latest
+from tierhouse.operators.history import with_neighbours
+from tierhouse.operators.keys import surrogate_key
 
 log = logging.getLogger(__name__)
 
@@ -97,18 +99,27 @@ def contact_history(clean: DataFrame) -> DataFrame:
 
     Rows order by arrival time (then names, email, registration date); a
     version starts at the first row and whenever the details differ from the
-    previous row's, NULL equal to NULL.
+    previous row's, NULL equal to NULL. Neighbouring rows and version
+    numbers come from skew-safe operators, so a customer with a very long
+    history is spread over many tasks.
     """
-    rows = clean.where(F.col("ingestion_timestamp").isNotNull())
-    order = [F.col(c).asc_nulls_first() for c in
-             ("ingestion_timestamp", "first_name", "last_name", "email", "registration_date")]
-    w = Window.partitionBy("customer_id").orderBy(*order)
-    details = F.struct("first_name", "last_name", "email")
-    starts = (rows.withColumn("_prev", F.lag(details).over(w))
-              .where(F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(details)))
-    v = Window.partitionBy("customer_id").orderBy(*order)
-    return starts.select(
-        "customer_id", F.row_number().over(v).cast("int").alias("version"),
-        "first_name", "last_name", "email", F.col("ingestion_timestamp").alias("valid_from"),
-        F.lead("ingestion_timestamp").over(v).alias("valid_to"),
-    ).withColumn("is_current", F.col("valid_to").isNull())
+    order = ["ingestion_timestamp", "first_name", "last_name", "email", "registration_date"]
+    details = ["first_name", "last_name", "email"]
+    rows = clean.where(F.col("ingestion_timestamp").isNotNull()).select("customer_id", *order)
+    prev = with_neighbours(rows, "customer_id", order, details, want_next=False, want_prev=True)
+    changed = None
+    for c in details:
+        differs = ~F.col(f"_prev_{c}").eqNullSafe(F.col(c))
+        changed = differs if changed is None else (changed | differs)
+    starts = prev.where(~F.col("_has_prev") | changed).select("customer_id", *order)
+    # Version = global rank of the start minus the customer's first rank, plus one.
+    ranked = surrogate_key(starts, ["customer_id", *order], "_g")
+    first = ranked.groupBy("customer_id").agg(F.min("_g").alias("_g0"))
+    versions = ranked.join(first, ranked["customer_id"].eqNullSafe(first["customer_id"])) \
+        .select(ranked["*"], (F.col("_g") - F.col("_g0") + 1).cast("int").alias("version"))
+    nxt = with_neighbours(versions, "customer_id", ["version"], ["ingestion_timestamp"])
+    return nxt.select(
+        "customer_id", "version", "first_name", "last_name", "email",
+        F.col("ingestion_timestamp").alias("valid_from"),
+        F.col("_next_ingestion_timestamp").alias("valid_to"),
+        (~F.col("_has_next")).alias("is_current"))

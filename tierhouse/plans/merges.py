@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.operators.dedup import keep_latest
-from tierhouse.operators.history import closed_end_date
+from tierhouse.operators.history import close_intervals
 from tierhouse.plans import silver
 
 
@@ -34,6 +34,6 @@ def merge_product_history(history: DataFrame, new_raw: DataFrame) -> DataFrame:
     affected = new.select(F.col("_source_key").alias("_k")).distinct()
     in_affected = history["_source_key"].eqNullSafe(affected["_k"])
     touched = history.join(affected, in_affected, "left_semi").unionByName(new)
-    reclosed = touched.withColumn("prd_end_dt", closed_end_date("_source_key", "prd_start_dt", ["prd_id"]))
+    reclosed = close_intervals(touched, "_source_key", "prd_start_dt", "prd_end_dt", ["prd_id"])
     kept = history.join(affected, in_affected, "left_anti")
     return kept.unionByName(reclosed)

@@ -29,7 +29,7 @@ from tierhouse.functions.cleanse import (
     trimmer,
 )
 from tierhouse.operators.dedup import keep_latest
-from tierhouse.operators.history import closed_end_date, previous_value
+from tierhouse.operators.history import close_intervals, with_neighbours
 from tierhouse.profiles import COUNTRY_ALIASES, NOT_AVAILABLE, Profile, get_profile
 
 LOAD_TIME = "dwh_create_date"
@@ -84,10 +84,11 @@ def product_versions(raw: DataFrame, profile: "str | Profile" = "batch") -> Data
     categories that share a product number keep separate histories.
     """
     p = get_profile(profile)
-    end = closed_end_date("prd_key", "prd_start_dt", ["prd_id"])
     line = decode_codes("prd_line", p.product_line_codes, p.product_line_default)
     cost = fill_null("prd_cost", 0)
+    no_end = F.lit(None).cast("date").alias("prd_end_dt")
     if p.business_names:
+        start = "start_date"
         cols = [
             F.col("prd_id").cast("long").alias("prd_id"),
             split_category_id("prd_key").alias("category_id"),
@@ -95,10 +96,11 @@ def product_versions(raw: DataFrame, profile: "str | Profile" = "batch") -> Data
             F.col("prd_nm").alias("product_name"),
             cost.cast("long").alias("cost"),
             line.alias("product_line"),
-            F.col("prd_start_dt").cast("date").alias("start_date"),
-            end.alias("prd_end_dt"),
+            F.col("prd_start_dt").cast("date").alias(start),
+            no_end,
         ]
     else:
+        start = "prd_start_dt"
         cols = [
             F.col("prd_id").cast("long").alias("prd_id"),
             split_category_id("prd_key").alias("cat_id"),
@@ -106,10 +108,11 @@ def product_versions(raw: DataFrame, profile: "str | Profile" = "batch") -> Data
             F.col("prd_nm"),
             cost.cast("decimal(18,0)").alias("prd_cost"),
             line.alias("prd_line"),
-            F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
-            end.alias("prd_end_dt"),
+            F.col("prd_start_dt").cast("date").alias(start),
+            no_end,
         ]
-    return raw.select(*cols, F.col("prd_key").alias("_source_key"))
+    versions = raw.select(*cols, F.col("prd_key").alias("_source_key"))
+    return close_intervals(versions, "_source_key", start, "prd_end_dt", ["prd_id"])
 
 
 def products(raw: DataFrame, profile: "str | Profile" = "batch", at=None) -> DataFrame:
@@ -119,13 +122,12 @@ def products(raw: DataFrame, profile: "str | Profile" = "batch", at=None) -> Dat
 def product_cost_changes(raw: DataFrame) -> DataFrame:
     """Cost of each product version against the previous version of the same
     whole raw key (batch rules; filled costs count as values)."""
-    versions = product_versions(raw, "batch")
-    prev = previous_value("prd_cost", "_source_key", "prd_start_dt", ["prd_id"])
-    return (versions.withColumn("previous_cost", prev)
-            .where(F.col("previous_cost").isNotNull())
+    versions = with_neighbours(product_versions(raw, "batch"), "_source_key", ["prd_start_dt", "prd_id"],
+                               ["prd_cost"], want_next=False, want_prev=True)
+    return (versions.where(F.col("_has_prev"))
             .select("prd_id", F.col("prd_key").alias("product_number"), "cat_id", "prd_start_dt",
-                    "previous_cost", F.col("prd_cost").alias("cost"),
-                    (F.col("prd_cost") - F.col("previous_cost")).cast("decimal(19,0)").alias("change")))
+                    F.col("_prev_prd_cost").alias("previous_cost"), F.col("prd_cost").alias("cost"),
+                    (F.col("prd_cost") - F.col("_prev_prd_cost")).cast("decimal(19,0)").alias("change")))
 
 
 def sales(raw: DataFrame, profile: "str | Profile" = "batch", at=None, strict_dates: bool = True) -> DataFrame:
