@@ -128,5 +128,31 @@ class Warehouse:
         finally:
             session.catalog.dropTempView(view)
 
+    def bucketed_table(self, layer: str, table: str, schema: str, buckets_column: str = "key_bucket") -> str:
+        """Create (once) a state table partitioned by a hash bucket of its key;
+        ``schema`` is a DDL column list without the bucket column."""
+        name = self.qualified(layer, table)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}, {buckets_column} INT) "
+                       f"USING parquet PARTITIONED BY ({buckets_column})")
+        return name
+
+    def overwrite_buckets(self, layer: str, table: str, df: DataFrame, buckets_column: str = "key_bucket") -> None:
+        """Replace exactly the bucket partitions present in ``df``.
+
+        ``df`` is checkpointed first: it may read the partitions it replaces.
+        Other buckets are not touched, so the cost follows the batch, not the
+        table.
+        """
+        session = df.sparkSession
+        name = self.qualified(layer, table)
+        columns = [c for c in session.table(name).columns]
+        pinned = df.select(*columns).checkpoint(eager=True)
+        previous = session.conf.get("spark.sql.sources.partitionOverwriteMode")
+        session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        try:
+            pinned.write.insertInto(name, overwrite=True)
+        finally:
+            session.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"

@@ -1,46 +1,102 @@
 """Keyed upserts from streams: silver customers and deduplicated contacts.
 
-Each micro-batch is merged with the current state by key using the same
-order-independent "best row per key" aggregate as the batch jobs, so the
-final table does not depend on arrival order or batch split, an older row
-arriving late never replaces a newer one, and replaying a batch after a
-restart changes nothing. The state (raw or cleaned rows, with every column
-the tie-break needs) and the published table are replaced atomically.
+Each micro-batch is reduced to its best row per key, then merged into a
+*state table* partitioned by a hash bucket of the key: only the buckets the
+batch touches are read (partition pruning), merged with the same
+order-independent "best row per key" aggregate as the batch jobs, and
+overwritten. The cost of a batch therefore follows the batch, not the
+table. Because the merge is order-independent, an older row arriving late
+never replaces a newer one, and replaying a batch after a restart changes
+nothing. The published table is a view over the state.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierhouse import schemas as S
 from tierhouse.operators.dedup import keep_latest
-from tierhouse.plans import contacts, merges, silver
+from tierhouse.plans import contacts, silver
 from tierhouse.sources.tables import Warehouse
 
-CUSTOMER_STATE = "crm_cust_info_latest_raw"
-CONTACT_STATE = "contacts_latest_clean"
+STATE_BUCKETS = 64
+BUCKET_COL = "key_bucket"
+CUSTOMER_STATE = "crm_cust_info_state"
+CONTACT_STATE = "contacts_state"
 CONTACT_TABLE = "contacts"
 CONTACT_REJECTS = "contacts_rejected"
 
+SILVER_CUSTOMER_COLUMNS = ["cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
+
+
+def _bucket(key: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def merge_into_state(wh: Warehouse, layer: str, table: str, batch: DataFrame, key: str, order,
+                     derive=None, buckets: int = STATE_BUCKETS) -> None:
+    """Merge ``batch`` into the bucketed state table ``table`` by ``key``.
+
+    ``derive`` adds derived columns (such as cleansed values) to the merged
+    rows before they are written.
+    """
+    best = keep_latest(batch, [key], order).withColumn(BUCKET_COL, _bucket(key, buckets))
+    touched = [r[0] for r in best.select(BUCKET_COL).distinct().collect()]  # at most `buckets` ids
+    if not touched:
+        return
+    state = wh.read(layer, table)
+    current = state.where(F.col(BUCKET_COL).isin(touched)).select(*batch.columns, BUCKET_COL)
+    merged = keep_latest(current.unionByName(best), [key], order)
+    if derive is not None:
+        merged = derive(merged)
+    wh.overwrite_buckets(layer, table, merged, BUCKET_COL)
+
+
+def _customer_state_ddl() -> str:
+    raw = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in S.RAW_SCHEMAS[S.CUSTOMERS].fields)
+    cleaned = ", ".join(f"silver_{c} string" for c in SILVER_CUSTOMER_COLUMNS)
+    return f"{raw}, {cleaned}, dwh_create_date timestamp_ntz"
+
+
+def _with_silver_customer_columns(rows: DataFrame) -> DataFrame:
+    cleaned = silver.cleanse_customers(rows.drop(BUCKET_COL), "batch")
+    return rows.join(cleaned.select("cst_id", *[F.col(c).alias(f"silver_{c}") for c in SILVER_CUSTOMER_COLUMNS],
+                                    "dwh_create_date"), "cst_id")
+
+
+def prepare_customer_tables(wh: Warehouse) -> None:
+    wh.bucketed_table("silver", CUSTOMER_STATE, _customer_state_ddl(), BUCKET_COL)
+    state = wh.qualified("silver", CUSTOMER_STATE)
+    wh.publish_sql_view("silver", S.CUSTOMERS,
+                        f"SELECT cst_id, cst_key, silver_cst_firstname AS cst_firstname, "
+                        f"silver_cst_lastname AS cst_lastname, silver_cst_marital_status AS cst_marital_status, "
+                        f"silver_cst_gndr AS cst_gndr, cst_create_date, dwh_create_date FROM {state}")
+
 
 def merge_customer_batch(batch: DataFrame, batch_id: int, wh: Warehouse) -> None:
-    state = wh.read("silver", CUSTOMER_STATE) if wh.exists("silver", CUSTOMER_STATE) else batch.limit(0)
-    merged = wh.replace("silver", CUSTOMER_STATE, merges.merge_latest_customers(state, batch))
-    wh.replace("silver", S.CUSTOMERS, silver.cleanse_customers(merged, "batch"))
+    rows = batch.where(F.col("cst_id").isNotNull())
+    merge_into_state(wh, "silver", CUSTOMER_STATE, rows, "cst_id", silver.CUSTOMER_ORDER,
+                     derive=_with_silver_customer_columns)
 
 
-def merge_contact_batch(batch: DataFrame, batch_id: int, wh: Warehouse) -> None:
-    cleaned = contacts.clean_contacts(batch)
+def prepare_contact_tables(wh: Warehouse) -> None:
+    wh.bucketed_table("silver", CONTACT_STATE, "customer_id string, first_name string, last_name string, "
+                      "email string, registration_date date, ingestion_timestamp timestamp_ntz", BUCKET_COL)
     wh.batch_table("silver", CONTACT_REJECTS,
                    "customer_id bigint, full_name string, email string, registration_date string, "
                    "ingestion_timestamp timestamp_ntz, reason string")
+    state = wh.qualified("silver", CONTACT_STATE)
+    wh.publish_sql_view("silver", CONTACT_TABLE,
+                        f"SELECT {', '.join(contacts.OUTPUT_COLUMNS)} FROM {state}")
+
+
+def merge_contact_batch(batch: DataFrame, batch_id: int, wh: Warehouse) -> None:
+    cleaned = contacts.clean_contacts(batch)
     wh.write_batch("silver", CONTACT_REJECTS, cleaned.rejected, batch_id)
-    fresh = cleaned.clean
-    rows = (wh.read("silver", CONTACT_STATE).unionByName(fresh) if wh.exists("silver", CONTACT_STATE) else fresh)
-    latest = keep_latest(rows, ["customer_id"], contacts.LATEST_REGISTRATION)
-    state = wh.replace("silver", CONTACT_STATE, latest)
-    wh.replace("silver", CONTACT_TABLE, state.select(*contacts.OUTPUT_COLUMNS))
+    merge_into_state(wh, "silver", CONTACT_STATE, cleaned.clean.select(*contacts.CLEAN_COLUMNS),
+                     "customer_id", contacts.LATEST_REGISTRATION)
 
 
 def _start(stream: DataFrame, handler, wh: Warehouse, checkpoint: str, name: str,
@@ -57,6 +113,7 @@ def start_customer_upserts(spark: SparkSession, landing_dir: str, wh: Warehouse,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Stream CRM customer rows (Parquet files landing in ``landing_dir``)
     into the silver customer table."""
+    prepare_customer_tables(wh)
     reader = spark.readStream.schema(S.RAW_SCHEMAS[S.CUSTOMERS])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -69,6 +126,7 @@ def start_contact_upserts(spark: SparkSession, landing_dir: str, wh: Warehouse,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Stream contact records into the deduplicated contact table; unusable
     rows are kept per batch in a rejects table."""
+    prepare_contact_tables(wh)
     reader = spark.readStream.schema(S.RAW_SCHEMAS[S.CONTACTS])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
