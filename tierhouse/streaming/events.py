@@ -36,3 +36,50 @@ def arrival_lag_hourly(events: DataFrame, late_after_seconds: int = 3600) -> Dat
             .agg(F.countDistinct("event_id").alias("files"),
                  F.count_if(lag_us > F.lit(late_after_seconds * 1_000_000)).alias("late_files"),
                  F.max(lag_seconds("finalized_at", "first_received_at")).cast("long").alias("max_lag_seconds")))
+
+
+FIRST_DELIVERY_TABLE = "file_events_first_delivery"
+LAG_VIEW = "arrival_lag_hourly"
+FIRST_DELIVERY_DDL = ("event_id string, bucket string, object_name string, size_bytes bigint, generation bigint, "
+                      "finalized_at timestamp_ntz, first_received_at timestamp_ntz, deliveries bigint")
+
+LAG_SQL = """
+SELECT CAST(date_trunc('HOUR', finalized_at) AS TIMESTAMP_NTZ) AS window_start,
+       count(DISTINCT event_id) AS files,
+       count_if(timestampdiff(MICROSECOND, finalized_at, first_received_at) > {late_us}) AS late_files,
+       CAST(max(timestampdiff(SECOND, finalized_at, first_received_at)) AS BIGINT) AS max_lag_seconds
+FROM {table}
+GROUP BY 1"""
+
+
+def start_event_dedupe(spark, landing_dir: str, wh, checkpoint: str, available_now: bool = True,
+                       processing_time: str = "1 minute", max_files_per_trigger: int | None = None):
+    """Deduplicate notifications as they land (Parquet files in
+    ``landing_dir``) and keep the hourly lag report live.
+
+    A streaming aggregation keeps, per event id, the first delivery and the
+    delivery count in the checkpointed state store (no watermark, so a
+    notification arriving months late still counts). Each micro-batch's
+    updated rows replace their event ids in a bucketed table; the hourly
+    report is a view over it.
+    """
+    from tierhouse import schemas as S
+    from tierhouse.streaming.upserts import BUCKET_COL, merge_into_state
+
+    wh.bucketed_table("bronze", FIRST_DELIVERY_TABLE, FIRST_DELIVERY_DDL, BUCKET_COL)
+    wh.publish_sql_view("gold", LAG_VIEW, LAG_SQL.format(
+        late_us=3600 * 1_000_000, table=wh.qualified("bronze", FIRST_DELIVERY_TABLE)))
+    reader = spark.readStream.schema(S.RAW_SCHEMAS[S.FILE_ARRIVALS])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    deduped = dedupe_file_events(reader.parquet(landing_dir))
+
+    def upsert(batch, batch_id):
+        # An update carries the running aggregate, so the row with more
+        # deliveries is the newer one; a replayed batch is identical.
+        merge_into_state(wh, "bronze", FIRST_DELIVERY_TABLE, batch, "event_id", [("deliveries", "desc", "last")])
+
+    writer = (deduped.writeStream.outputMode("update").queryName(f"events_{wh.name}")
+              .foreachBatch(upsert).option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    return writer.start()
