@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Reference tables above this many rows are joined as ordinary shuffled sides.
+# Lookup tables above this many rows are joined as ordinary shuffled sides.
 BROADCAST_ROW_LIMIT = 100_000
 
 

@@ -80,7 +80,7 @@ def dim_customers(cust: DataFrame, demo: DataFrame, loc: DataFrame) -> DataFrame
 
 def dim_products_unkeyed(prod: DataFrame, cats: DataFrame) -> DataFrame:
     """Current product versions with their category; the category table is a
-    fixed reference list, broadcast behind a row-count check."""
+    fixed lookup list, broadcast behind a row-count check."""
     current = prod.where(F.col("prd_end_dt").isNull())
     k = broadcast_if_bounded(cats.select(F.col("id").alias("_cat_id"), "cat", "subcat", "maintenance"))
     return (current.join(k, current["cat_id"] == k["_cat_id"], "left")
