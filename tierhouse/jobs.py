@@ -131,6 +131,10 @@ def orphan_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.orphan_sales(layers.sales, layers.dim_products, layers.dim_customers)
 
 
+def conform_customer_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.conform_customer_schema(read_raw(spark, source_dir, S.CUSTOMERS))
+
+
 def product_history_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.product_history_checks(read_raw(spark, source_dir, S.PRODUCTS))
 

@@ -42,3 +42,29 @@ def rule_counts(df: DataFrame, rules: Sequence[tuple[str, Column]],
         F.struct(F.lit(rule).alias(name), F.col(f"_r{i}").cast("long").alias(count))
         for i, (rule, _) in enumerate(rules)]))
     return counts.select(stacked.alias("_s")).select(f"_s.{name}", f"_s.{count}")
+
+
+INT32 = (-(2 ** 31), 2 ** 31 - 1)
+
+
+def conform_schema(df: DataFrame, widths=None, required: Sequence[str] = (), ranges=None,
+                   name: str = "violations") -> DataFrame:
+    """Keep every row and list how it breaks the declared schema.
+
+    Entries are ``<column>:missing`` (NULL in a required column),
+    ``<column>:too_long`` (more characters than the declared width) and
+    ``<column>:out_of_range`` (outside a declared integer range), in column
+    order; the array is empty for a conforming row.
+    """
+    widths, ranges = dict(widths or {}), dict(ranges or {})
+    checks = []
+    for c in df.columns:
+        col = F.col(c)
+        if c in required:
+            checks.append(F.when(col.isNull(), F.lit(f"{c}:missing")))
+        if c in widths:
+            checks.append(F.when(F.length(col) > widths[c], F.lit(f"{c}:too_long")))
+        if c in ranges:
+            lo, hi = ranges[c]
+            checks.append(F.when((col < lo) | (col > hi), F.lit(f"{c}:out_of_range")))
+    return df.withColumn(name, F.array_compact(F.array(*checks)))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.cleanse import usable_int_date
 from tierhouse.operators.keys import key_violations
-from tierhouse.operators.quality import quarantine_split, rule_counts
+from tierhouse import schemas as S
+from tierhouse.operators.quality import INT32, conform_schema, quarantine_split, rule_counts
 
 
 def customer_key_violations(raw_customers: DataFrame) -> DataFrame:
@@ -121,3 +122,9 @@ def product_history_checks(raw_products: DataFrame) -> DataFrame:
         F.sum(F.when(start.isNull(), F.col("_n")).otherwise(0)).cast("long").alias("null_starts"),
         F.sum(F.when(start.isNotNull() & (F.col("_n") > 1), F.col("_n")).otherwise(0)).cast("long")
         .alias("start_ties"))
+
+
+def conform_customer_schema(raw_customers: DataFrame) -> DataFrame:
+    """Raw customer rows held to the declared widths, the 32-bit id range and
+    the columns silver requires; every row kept with its violations."""
+    return conform_schema(raw_customers, S.CUSTOMER_WIDTHS, S.CUSTOMER_REQUIRED, {"cst_id": INT32})

@@ -89,3 +89,10 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 SALES_FIELDS = [f.name for f in RAW_SCHEMAS[SALES].fields]
 SALES_TEXT_WIDTHS = {"sls_ord_num": 50, "sls_prd_key": 50}
 SALES_INT_FIELDS = [c for c in SALES_FIELDS if c not in SALES_TEXT_WIDTHS]
+
+# Declared text widths and integer ranges of the raw customer table, and the
+# columns the silver customer table requires.
+CUSTOMER_WIDTHS = {"cst_key": 20, "cst_firstname": 30, "cst_lastname": 30,
+                   "cst_marital_status": 10, "cst_gndr": 10}
+CUSTOMER_REQUIRED = ["cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status",
+                     "cst_gndr", "cst_create_date"]
