@@ -23,16 +23,18 @@ log = logging.getLogger(__name__)
 SRC, DST = "src", "dst"
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
+def _undirected(edges: DataFrame, distinct: bool = True) -> DataFrame:
     both = edges.select(SRC, DST).unionByName(edges.select(F.col(DST).alias(SRC), F.col(SRC).alias(DST)))
-    return both.where(F.col(SRC) != F.col(DST)).distinct()
+    both = both.where(F.col(SRC) != F.col(DST))
+    return both.distinct() if distinct else both
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour v of u to the smallest of u's closed neighbourhood."""
     m = edges.groupBy(SRC).agg(F.least(F.min(DST), F.first(SRC)).alias("_m"))
     linked = edges.join(m, SRC).where(F.col(DST) > F.col(SRC))
-    return _undirected(linked.select(F.col(DST).alias(SRC), F.col("_m").alias(DST)))
+    # Duplicates do not change the next round's minima; the round ends distinct.
+    return _undirected(linked.select(F.col(DST).alias(SRC), F.col("_m").alias(DST)), distinct=False)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -50,7 +52,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     e = _undirected(edges).checkpoint()
     for round_no in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint()
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        # Both sides are distinct edge sets: they differ iff a full outer
+        # join on the edge leaves a row without a partner.
+        diff = (nxt.withColumn("_new", F.lit(True)).join(e.withColumn("_old", F.lit(True)), [SRC, DST], "full_outer")
+                .where(F.col("_new").isNull() | F.col("_old").isNull()))
+        changed = diff.limit(1).count()
         e = nxt
         if changed == 0:
             log.info("connected components converged after %s rounds", round_no + 1)
