@@ -27,78 +27,96 @@ from tierhouse.streaming import events
 
 
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleansed CRM customers, batch rules: newest row per id, names trimmed, codes decoded."""
     return silver.customers(read_raw(spark, source_dir, S.CUSTOMERS), "batch")
 
 
 def silver_customers_event(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleansed CRM customers, file-arrival rules: NULL ids kept as one group, 'Unknown' codes."""
     return silver.customers(read_raw(spark, source_dir, S.CUSTOMERS), "event")
 
 
 def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product history with every version, split keys, filled costs and rebuilt end dates."""
     return silver.products(read_raw(spark, source_dir, S.PRODUCTS), "batch")
 
 
 def silver_products_event(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product history under the file-arrival rules and business column names."""
     return silver.products(read_raw(spark, source_dir, S.PRODUCTS), "event")
 
 
 def silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines with parsed dates and repaired amount and price (integer price)."""
     return silver.sales(read_raw(spark, source_dir, S.SALES), "batch")
 
 
 def silver_sales_event(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines under the file-arrival rules (exact double price)."""
     return silver.sales(read_raw(spark, source_dir, S.SALES), "event")
 
 
 def silver_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ERP demographics: id prefix removed, future birth dates nulled, gender decoded."""
     return silver.demographics(read_raw(spark, source_dir, S.DEMOGRAPHICS), "batch")
 
 
 def silver_demographics_event(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ERP demographics trimmed of all white space before decoding."""
     return silver.demographics(read_raw(spark, source_dir, S.DEMOGRAPHICS), "event")
 
 
 def silver_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ERP locations: dashes removed from ids, country aliases and blanks normalised."""
     return silver.locations(read_raw(spark, source_dir, S.LOCATIONS), "batch")
 
 
 def silver_locations_event(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ERP locations trimmed of all white space, country column named cntry."""
     return silver.locations(read_raw(spark, source_dir, S.LOCATIONS), "event")
 
 
 def silver_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ERP category list copied to silver unchanged."""
     return silver.categories(read_raw(spark, source_dir, S.CATEGORIES))
 
 
 def product_cost_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cost of each product version against the version before it."""
     return silver.product_cost_changes(read_raw(spark, source_dir, S.PRODUCTS))
 
 # ---------------------------------------------------------------- gold
 
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold customer dimension with dense surrogate keys."""
     return Layers(spark, source_dir).dim_customers
 
 
 def dim_customers_event(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension over the file-arrival customer rules."""
     layers = Layers(spark, source_dir, profile="event")
     return gold.dim_customers(layers.customers, layers.demographics, layers.locations)
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold product dimension: current versions with their category, dense keys."""
     return Layers(spark, source_dir).dim_products
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold sales fact with surrogate product and customer keys."""
     return Layers(spark, source_dir).fact_sales
 
 
 def customer_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers joined to ERP demographics and locations, resolved gender beside ERP gender."""
     layers = Layers(spark, source_dir)
     return gold.customer_overview(layers.customers, layers.demographics, layers.locations)
 
 
 def fact_sales_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales matched to the product version valid on the order date."""
     layers = Layers(spark, source_dir)
     return gold.fact_sales_point_in_time(layers.sales, layers.products)
 
@@ -106,85 +124,103 @@ def fact_sales_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ids that repeat or are missing in the raw customer table."""
     return checks.customer_key_violations(read_raw(spark, source_dir, S.CUSTOMERS))
 
 
 def drill_down_suspect_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows behind repeated customer ids, plus rows without an id."""
     return checks.suspect_customer_rows(read_raw(spark, source_dir, S.CUSTOMERS))
 
 
 def gold_key_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Natural keys that repeat or are missing in the gold dimensions."""
     layers = Layers(spark, source_dir)
     return checks.gold_key_checks(layers.dim_customers, layers.dim_products)
 
 
 def quarantine_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw sales lines tagged with their quality reasons and curated/quarantine zone."""
     return checks.quarantine_sales(read_raw(spark, source_dir, S.SALES))
 
 
 def sales_date_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw sales lines breaking each date rule, one row per rule."""
     return checks.sales_date_checks(read_raw(spark, source_dir, S.SALES))
 
 
 def orphan_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver sales lines whose product or customer has no dimension row."""
     layers = Layers(spark, source_dir)
     return checks.orphan_sales(layers.sales, layers.dim_products, layers.dim_customers)
 
 
 def conform_customer_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw customer rows with their violations of the declared schema."""
     return checks.conform_customer_schema(read_raw(spark, source_dir, S.CUSTOMERS))
 
 
 def product_history_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product key: versions, open versions, bad end dates, missing and repeated starts."""
     return checks.product_history_checks(read_raw(spark, source_dir, S.PRODUCTS))
 
 # ---------------------------------------------------------------- reports
 
 
 def monthly_sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly lines, orders, quantity and revenue per product category."""
     layers = Layers(spark, source_dir)
     return reports.monthly_sales_by_category(layers.fact_sales, layers.dim_products)
 
 
 def sales_by_country_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly orders, buying customers and revenue per customer country."""
     layers = Layers(spark, source_dir)
     return reports.sales_by_country_year(layers.fact_sales, layers.dim_customers)
 
 
 def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five highest-revenue products in each category."""
     layers = Layers(spark, source_dir)
     return reports.top_products_per_category(layers.fact_sales, layers.dim_products)
 
 
 def customer_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, lines, revenue, first and last order and average order value per customer."""
     return reports.customer_order_summary(Layers(spark, source_dir).fact_sales)
 
 
 def cohort_repeat_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly cohorts of first-time buyers and how many bought again later."""
     return reports.cohort_repeat_rate(Layers(spark, source_dir).sales)
 
 
 def shipping_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lead time and late lines per product line."""
     layers = Layers(spark, source_dir)
     return reports.shipping_lead_times(layers.fact_sales, layers.dim_products)
 
 
 def revenue_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue share of the largest customer and of the top one percent."""
     return reports.revenue_concentration(Layers(spark, source_dir).sales)
 
 
 def sales_by_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines and revenue by customer age band on the order date."""
     layers = Layers(spark, source_dir)
     return reports.sales_by_age_band(layers.fact_sales, layers.dim_customers)
 
 
 def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and revenue by number of lines per order."""
     return reports.basket_size_distribution(Layers(spark, source_dir).sales)
 
 # ---------------------------------------------------------------- sketches and samples
 
 
 def approx_distinct_customers_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct buying customers per month (HyperLogLog)."""
     s = Layers(spark, source_dir).sales
     s = s.where(F.col("sls_order_dt").isNotNull() & F.col("sls_cust_id").isNotNull())
     return sketches.distinct_estimate(s, [F.trunc("sls_order_dt", "month").alias("month")],
@@ -192,16 +228,19 @@ def approx_distinct_customers_monthly(spark: SparkSession, source_dir: str) -> D
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of order value within 0.5% relative error."""
     orders = (Layers(spark, source_dir).sales.groupBy("sls_ord_num")
               .agg(F.sum("sls_sales").alias("order_value")))
     return sketches.relative_quantiles(orders, "order_value", [0.5, 0.9, 0.99])
 
 
 def heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products holding at least about one percent of all sales lines."""
     return sketches.frequent_items(Layers(spark, source_dir).sales, "sls_prd_key", 0.0095, "est_share")
 
 
 def stratified_sales_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A reproducible one-percent sample of silver sales lines, by order year."""
     s = Layers(spark, source_dir).sales.drop("dwh_create_date")
     sample = sketches.bernoulli_sample(s, 0.01, seed=20240101)
     return sample.select(F.year("sls_order_dt").alias("year"), *s.columns)
@@ -210,6 +249,7 @@ def stratified_sales_sample(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _cleaned_contacts(spark: SparkSession, source_dir: str):
+    """Clean contact rows; unusable rows are logged and written aside."""
     cleaned = contacts.clean_contacts(read_raw(spark, source_dir, S.CONTACTS))
     contacts.log_rejected(cleaned.rejected, new_run_dir(spark, "rejected-contacts"))
     return cleaned.clean
@@ -230,6 +270,7 @@ def dedupe_contacts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def contact_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per version of each customer's name and email, with validity."""
     cleaned = contacts.clean_contacts(read_raw(spark, source_dir, S.CONTACTS))
     return contacts.contact_history(cleaned.clean)
 
@@ -237,20 +278,24 @@ def contact_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def route_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Domain, target raw table and action for each landed object version."""
     return routing.route_files(read_raw(spark, source_dir, S.FILE_ARRIVALS))
 
 
 def dedupe_file_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First delivery of each file-arrival notification and its delivery count."""
     return events.dedupe_file_events(read_raw(spark, source_dir, S.FILE_ARRIVALS))
 
 
 def arrival_lag_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per hour of finalisation: files, late files and largest notification lag."""
     return events.arrival_lag_hourly(events.dedupe_file_events(read_raw(spark, source_dir, S.FILE_ARRIVALS)))
 
 # ---------------------------------------------------------------- pipelines
 
 
 def _warehouse(spark: SparkSession, purpose: str) -> Warehouse:
+    """A warehouse in a fresh folder under the shared folder, for one job run."""
     return Warehouse(spark, new_run_dir(spark, purpose), name=f"{purpose}_{uuid.uuid4().hex[:8]}")
 
 
@@ -286,6 +331,7 @@ def export_fact_sales_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Identifiers from CRM, ERP and contacts grouped into people or accounts."""
     return identity.identity_clusters(read_raw(spark, source_dir, S.CUSTOMERS),
                                       read_raw(spark, source_dir, S.DEMOGRAPHICS),
                                       read_raw(spark, source_dir, S.LOCATIONS),
@@ -293,16 +339,19 @@ def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def product_affinity_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product pairs bought together in at least ten orders, with lift."""
     return baskets.item_pairs(Layers(spark, source_dir).sales, "sls_ord_num", "sls_prd_key", min_orders=10)
 
 
 def price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines priced more than half the product's median away from it."""
     return reports.price_outliers(Layers(spark, source_dir).sales)
 
 # ---------------------------------------------------------------- models
 
 
 def customer_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer segments from recency, frequency and spend (k-means)."""
     layers = Layers(spark, source_dir)
     return learning.customer_segments(layers.sales, layers.customers).drop("features")
 
@@ -317,6 +366,7 @@ def ship_delay_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next three months of quantity per product category."""
     layers = Layers(spark, source_dir)
     monthly = learning.monthly_category_demand(layers.sales, layers.products, layers.categories)
     return learning.demand_forecast(monthly)
