@@ -110,3 +110,26 @@ def test_dedupe_contacts_is_idempotent(spark, small_dir):
     again = keep_latest(once.withColumn("ingestion_timestamp", F.lit(None).cast("timestamp_ntz")),
                                  ["customer_id"], contacts.LATEST_REGISTRATION).drop("ingestion_timestamp")
     assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, again.collect()), key=repr)
+
+
+def test_lookup_keys(spark, small_dir):
+    from tierhouse.plans.checks import lookup_keys
+
+    raw = RawTables(spark, small_dir)[S.CUSTOMERS]
+    some = [r.cst_id for r in raw.where(F.col("cst_id").isNotNull()).limit(3).collect()]
+    by_list = lookup_keys(raw, "cst_id", some)
+    by_frame = lookup_keys(raw, "cst_id", spark.createDataFrame([(k,) for k in some], "k long"))
+    expected = raw.where(F.col("cst_id").isin(some) | F.col("cst_id").isNull()).count()
+    assert by_list.count() == by_frame.count() == expected
+
+
+def test_export_query_round_trip(spark, small_dir):
+    wh = _wh(spark)
+    pipelines.load_silver(spark, RawTables(spark, small_dir), wh)
+    pipelines.build_gold(spark, wh)
+    folder = tempfile.mkdtemp(prefix="export-") + "/monthly"
+    sql = (f"SELECT p.category, count(*) AS lines FROM {wh.qualified('gold', 'fact_sales')} f "
+           f"LEFT JOIN {wh.qualified('gold', 'dim_products')} p ON p.product_key = f.product_key GROUP BY 1")
+    pipelines.export_query(spark, sql, folder)
+    back = pipelines.read_export(spark, folder, spark.sql(sql).schema)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, spark.sql(sql).collect()), key=repr)

@@ -24,9 +24,3 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) ->
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
-
-
-def left_lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
-    """Left outer equi-join; every matching right row multiplies the left row,
-    a NULL key never matches, and unmatched left rows get NULLs."""
-    return left.join(right, left[left_key] == right[right_key], "left")

@@ -128,3 +128,20 @@ def conform_customer_schema(raw_customers: DataFrame) -> DataFrame:
     """Raw customer rows held to the declared widths, the 32-bit id range and
     the columns silver requires; every row kept with its violations."""
     return conform_schema(raw_customers, S.CUSTOMER_WIDTHS, S.CUSTOMER_REQUIRED, {"cst_id": INT32})
+
+
+def lookup_keys(df: DataFrame, key: str, keys, include_null: bool = True) -> DataFrame:
+    """Full rows whose ``key`` is in ``keys`` (a Python list or a one-column
+    DataFrame of keys), plus the rows with a NULL key when ``include_null``.
+
+    A DataFrame of keys is matched by a semi join (broadcast by AQE when the
+    list is small); a Python list becomes an ``isin`` filter that Parquet
+    can push down.
+    """
+    nulls = df.where(F.col(key).isNull()) if include_null else None
+    if isinstance(keys, DataFrame):
+        wanted = keys.select(F.col(keys.columns[0]).alias("_k")).distinct()
+        hits = df.join(wanted, df[key] == wanted["_k"], "left_semi")
+    else:
+        hits = df.where(F.col(key).isin(list(keys)))
+    return hits if nulls is None else hits.unionByName(nulls)

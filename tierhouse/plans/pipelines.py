@@ -168,3 +168,10 @@ def refresh_warehouse(spark: SparkSession, extracts: Mapping[str, str], wh: Ware
             .unionByName(silver_report.select(F.lit("silver").alias("layer"), "table_name", "rows"))
             .unionByName(gold_report.select(F.lit("gold").alias("layer"), "table_name",
                                             F.col("rows_written").alias("rows"))))
+
+
+def export_query(spark: SparkSession, sql: str, folder: str) -> str:
+    """Run ``sql`` (it may read any warehouse table or view by its qualified
+    name) and write the result as CSV files with a header to ``folder``,
+    which must be new."""
+    return export_csv(spark.sql(sql), folder)
