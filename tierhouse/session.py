@@ -22,8 +22,9 @@ def build_session(master: str = "local[*]", app_name: str = "tierhouse",
     """A session with the settings the jobs are tuned for.
 
     AQE re-plans joins at run time (broadcasting sides that turn out small and
-    splitting skewed partitions), and the session time zone is UTC so that
-    timestamp arithmetic never depends on the host.
+    splitting skewed partitions), streaming state lives in RocksDB (off the
+    JVM heap, so per-key state can outgrow memory), and the session time zone
+    is UTC so that timestamp arithmetic never depends on the host.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -32,6 +33,8 @@ def build_session(master: str = "local[*]", app_name: str = "tierhouse",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
