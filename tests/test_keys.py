@@ -46,3 +46,15 @@ def test_plan_has_no_single_partition_exchange(spark, capsys):
     plan = capsys.readouterr().out
     # Only the per-bucket offsets (one row per bucket) may be numbered in one partition.
     assert plan.count("SinglePartition") <= 1
+
+
+def test_many_buckets_on_dimension_rows(spark, odd_dir):
+    from tierhouse.plans import gold
+    from tierhouse.plans.layers import Layers
+    from tierhouse.plans.views import PRODUCT_ORDER
+
+    layers = Layers(spark, odd_dir)
+    rows = gold.dim_products_unkeyed(layers.products, layers.categories)
+    one = surrogate_key(rows, PRODUCT_ORDER, "k")
+    many = surrogate_key(rows, PRODUCT_ORDER, "k", rows_per_bucket=15)
+    assert sorted(map(tuple, one.collect()), key=repr) == sorted(map(tuple, many.collect()), key=repr)

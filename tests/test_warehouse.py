@@ -133,3 +133,14 @@ def test_export_query_round_trip(spark, small_dir):
     pipelines.export_query(spark, sql, folder)
     back = pipelines.read_export(spark, folder, spark.sql(sql).schema)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, spark.sql(sql).collect()), key=repr)
+
+
+def test_bucketed_views_equal_materialised_gold(spark, odd_dir):
+    wh = _wh(spark)
+    pipelines.load_silver(spark, RawTables(spark, odd_dir), wh)
+    pipelines.build_gold(spark, wh)
+    materialised = {t: sorted(map(tuple, wh.read("gold", t).collect()), key=repr)
+                    for t in ("dim_customers", "dim_products", "fact_sales")}
+    views.publish_gold_views(spark, wh, rows_per_bucket=40)
+    for t, rows in materialised.items():
+        assert sorted(map(tuple, wh.read("gold", t).collect()), key=repr) == rows, t

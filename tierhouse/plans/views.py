@@ -47,13 +47,15 @@ PRODUCT_ORDER = ["start_date", "product_number"] + [
     c for c in gold.DIM_PRODUCT_COLUMNS if c not in ("start_date", "product_number")]
 
 
-def _keyed_view_sql(spark: SparkSession, source_sql: str, columns, order, key: str) -> str:
+def _keyed_view_sql(spark: SparkSession, source_sql: str, columns, order, key: str,
+                    rows_per_bucket: int | None = None) -> str:
     rows: DataFrame = spark.sql(source_sql)
-    bounds = bucket_bounds(rows, order)
+    kwargs = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
+    bounds = bucket_bounds(rows, order, **kwargs)
     return numbered_sql(source_sql, columns, order, key, bucket_sql(bounds, [rows.schema[c] for c in order]))
 
 
-def publish_gold_views(spark: SparkSession, wh: Warehouse) -> DataFrame:
+def publish_gold_views(spark: SparkSession, wh: Warehouse, rows_per_bucket: int | None = None) -> DataFrame:
     """Define ``dim_customers``, ``dim_products`` and ``fact_sales`` as views
     in the gold layer over the silver tables; the fact reads the two
     dimension views. Returns each view's current row count."""
@@ -62,9 +64,9 @@ def publish_gold_views(spark: SparkSession, wh: Warehouse) -> DataFrame:
                                          locations=silver[S.LOCATIONS])
     products_sql = PRODUCTS_SQL.format(products=silver[S.PRODUCTS], categories=silver[S.CATEGORIES])
     wh.publish_sql_view("gold", "dim_customers", _keyed_view_sql(
-        spark, customers_sql, gold.DIM_CUSTOMER_COLUMNS, gold.DIM_CUSTOMER_COLUMNS, "customer_key"))
+        spark, customers_sql, gold.DIM_CUSTOMER_COLUMNS, gold.DIM_CUSTOMER_COLUMNS, "customer_key", rows_per_bucket))
     wh.publish_sql_view("gold", "dim_products", _keyed_view_sql(
-        spark, products_sql, gold.DIM_PRODUCT_COLUMNS, PRODUCT_ORDER, "product_key"))
+        spark, products_sql, gold.DIM_PRODUCT_COLUMNS, PRODUCT_ORDER, "product_key", rows_per_bucket))
     wh.publish_sql_view("gold", "fact_sales", FACT_SQL.format(
         sales=silver[S.SALES], dim_products=wh.qualified("gold", "dim_products"),
         dim_customers=wh.qualified("gold", "dim_customers")))
