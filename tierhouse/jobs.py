@@ -160,6 +160,11 @@ def conform_customer_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.conform_customer_schema(read_raw(spark, source_dir, S.CUSTOMERS))
 
 
+def code_value_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct raw values of every coded column, their counts and decoded labels."""
+    return checks.code_value_profile(RawTables(spark, source_dir))
+
+
 def product_history_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per product key: versions, open versions, bad end dates, missing and repeated starts."""
     return checks.product_history_checks(read_raw(spark, source_dir, S.PRODUCTS))

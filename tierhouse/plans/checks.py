@@ -145,3 +145,26 @@ def lookup_keys(df: DataFrame, key: str, keys, include_null: bool = True) -> Dat
     else:
         hits = df.where(F.col(key).isin(list(keys)))
     return hits if nulls is None else hits.unionByName(nulls)
+
+
+def code_value_profile(raw: "dict[str, DataFrame]") -> DataFrame:
+    """Every distinct raw value of the coded columns, its row count and the
+    label the batch rules give it: shows which codes arrive and where
+    unknown ones end up. One partial aggregate per column."""
+    from tierhouse import profiles as P
+    from tierhouse.functions.cleanse import decode_codes, normalize_aliases
+
+    columns = [
+        (S.CUSTOMERS, "cst_marital_status", lambda c: decode_codes(c, P.MARITAL_STATUS, P.NOT_AVAILABLE)),
+        (S.CUSTOMERS, "cst_gndr", lambda c: decode_codes(c, P.CRM_GENDER, P.NOT_AVAILABLE)),
+        (S.PRODUCTS, "prd_line", lambda c: decode_codes(c, P.PRODUCT_LINES_BATCH, P.NOT_AVAILABLE)),
+        (S.DEMOGRAPHICS, "gen", lambda c: decode_codes(c, P.ERP_GENDER, P.NOT_AVAILABLE)),
+        (S.LOCATIONS, "country", lambda c: normalize_aliases(c, P.COUNTRY_ALIASES, P.NOT_AVAILABLE)),
+    ]
+    out = None
+    for table, column, label in columns:
+        counts = raw[table].groupBy(F.col(column).alias("raw_value")).agg(F.count(F.lit(1)).alias("rows"))
+        part = counts.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                             "raw_value", "rows", label("raw_value").alias("label"))
+        out = part if out is None else out.unionByName(part)
+    return out
