@@ -144,3 +144,23 @@ def test_bucketed_views_equal_materialised_gold(spark, odd_dir):
     views.publish_gold_views(spark, wh, rows_per_bucket=40)
     for t, rows in materialised.items():
         assert sorted(map(tuple, wh.read("gold", t).collect()), key=repr) == rows, t
+
+
+def test_failed_silver_load_is_recorded_then_raised(spark, small_dir):
+    wh = _wh(spark)
+    raw = RawTables(spark, small_dir)
+
+    class Broken:
+        """Raw tables where the sales extract fails when read (made up for the test)."""
+
+        def __getitem__(self, table):
+            df = raw[table]
+            if table == S.SALES:
+                return df.where(F.raise_error(F.lit("made-up failure")).cast("boolean").isNull())
+            return df
+
+    with pytest.raises(RuntimeError):
+        pipelines.load_silver(spark, Broken(), wh)
+    report = {r.table_name: r.status for r in wh.read("silver", "load_report").collect()}
+    assert report == {S.CUSTOMERS: "ok", S.PRODUCTS: "ok", S.SALES: "failed"}
+    assert wh.read("silver", S.CUSTOMERS).count() > 0

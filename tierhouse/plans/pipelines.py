@@ -46,7 +46,7 @@ def _observed_replace(wh: Warehouse, layer: str, table: str, df: DataFrame) -> i
 
 
 def _run_steps(spark: SparkSession, steps: list[tuple[str, Callable[[], int]]], what: str,
-               raise_on_failure: bool) -> DataFrame:
+               raise_on_failure: bool, wh: Warehouse | None = None, layer: str | None = None) -> DataFrame:
     results: list[StepResult] = []
     started = time.monotonic()
     failure: Exception | None = None
@@ -63,6 +63,9 @@ def _run_steps(spark: SparkSession, steps: list[tuple[str, Callable[[], int]]],
             break
     log.info("%s finished in %.1f s", what, time.monotonic() - started)
     report = _report(spark, results)
+    if wh is not None:
+        # The report is kept as a table of the layer before any failure is raised.
+        report = wh.replace(layer, "load_report", report)
     if failure is not None and raise_on_failure:
         raise RuntimeError(f"{what} failed at {results[-1].table_name}") from failure
     return report
@@ -86,7 +89,7 @@ def load_bronze(spark: SparkSession, extracts: Mapping[str, str], wh: Warehouse,
     first failure stops the rest. Returns the load report."""
     steps = [(t, (lambda t=t: _observed_replace(wh, "bronze", t, read_extract(spark, extracts[t], t))))
              for t in order]
-    return _run_steps(spark, steps, "bronze load", raise_on_failure)
+    return _run_steps(spark, steps, "bronze load", raise_on_failure, wh, "bronze")
 
 
 SILVER_MODELS: dict[str, Callable] = {
@@ -106,7 +109,7 @@ def load_silver(spark: SparkSession, bronze, wh: Warehouse, profile: str = "batc
     when a later one fails; the failure is recorded, then raised."""
     steps = [(t, (lambda t=t: _observed_replace(wh, "silver", t, SILVER_MODELS[t](bronze, profile, as_of))))
              for t in S.SOURCE_ORDER]
-    return _run_steps(spark, steps, "silver load", raise_on_failure)
+    return _run_steps(spark, steps, "silver load", raise_on_failure, wh, "silver")
 
 
 class WarehouseTables:
