@@ -164,3 +164,19 @@ def test_failed_silver_load_is_recorded_then_raised(spark, small_dir):
     report = {r.table_name: r.status for r in wh.read("silver", "load_report").collect()}
     assert report == {S.CUSTOMERS: "ok", S.PRODUCTS: "ok", S.SALES: "failed"}
     assert wh.read("silver", S.CUSTOMERS).count() > 0
+
+
+def test_bucketed_state_merges_replay_safely(spark, odd_dir):
+    raw = RawTables(spark, odd_dir)
+    wh = _wh(spark)
+    merges.prepare_customer_state(wh)
+    merges.prepare_product_history(wh)
+    for _ in range(2):
+        merges.merge_customers_into_state(wh, raw[S.CUSTOMERS])
+        merges.merge_products_into_history(wh, raw[S.PRODUCTS])
+    got_c = wh.read("silver", S.CUSTOMERS).drop("dwh_create_date")
+    want_c = silver.customers(raw[S.CUSTOMERS]).drop("dwh_create_date")
+    assert sorted(map(tuple, got_c.collect()), key=repr) == sorted(map(tuple, want_c.collect()), key=repr)
+    got_p = wh.read("silver", S.PRODUCTS).drop("dwh_create_date")
+    want_p = silver.products(raw[S.PRODUCTS]).drop("dwh_create_date")
+    assert sorted(map(tuple, got_p.collect()), key=repr) == sorted(map(tuple, want_p.collect()), key=repr)

@@ -37,3 +37,100 @@ def merge_product_history(history: DataFrame, new_raw: DataFrame) -> DataFrame:
     reclosed = close_intervals(touched, "_source_key", "prd_start_dt", "prd_end_dt", ["prd_id"])
     kept = history.join(affected, in_affected, "left_anti")
     return kept.unionByName(reclosed)
+
+
+# ---------------------------------------------------------------- bucketed state tables
+
+STATE_BUCKETS = 64
+BUCKET_COL = "key_bucket"
+CUSTOMER_STATE = "crm_cust_info_state"
+PRODUCT_HISTORY = "crm_prd_info_history"
+SILVER_CUSTOMER_COLUMNS = ["cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
+
+
+def key_bucket(key: str, buckets: int = STATE_BUCKETS):
+    """Hash bucket of a key (NULL keys share one bucket)."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def _touched(df: DataFrame) -> list:
+    return [r[0] for r in df.select(BUCKET_COL).distinct().collect()]  # at most STATE_BUCKETS ids
+
+
+def merge_into_state(wh, layer: str, table: str, batch: DataFrame, key: str, order,
+                     derive=None, buckets: int = STATE_BUCKETS) -> None:
+    """Merge ``batch`` into the bucketed state table by ``key``, keeping the
+    best row per key by ``order``. Only the buckets the batch touches are
+    read (partition pruning) and overwritten, so the cost follows the batch.
+    ``derive`` adds derived columns to the merged rows before writing."""
+    best = keep_latest(batch, [key], order).withColumn(BUCKET_COL, key_bucket(key, buckets))
+    touched = _touched(best)
+    if not touched:
+        return
+    current = wh.read(layer, table).where(F.col(BUCKET_COL).isin(touched)).select(*batch.columns, BUCKET_COL)
+    merged = keep_latest(current.unionByName(best), [key], order)
+    if derive is not None:
+        merged = derive(merged)
+    wh.overwrite_buckets(layer, table, merged, BUCKET_COL)
+
+
+def _customer_state_ddl() -> str:
+    from tierhouse import schemas as S
+    raw = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in S.RAW_SCHEMAS[S.CUSTOMERS].fields)
+    cleaned = ", ".join(f"silver_{c} string" for c in SILVER_CUSTOMER_COLUMNS)
+    return f"{raw}, {cleaned}, dwh_create_date timestamp_ntz"
+
+
+def _with_silver_customer_columns(rows: DataFrame) -> DataFrame:
+    cleaned = silver.cleanse_customers(rows.drop(BUCKET_COL), "batch")
+    return rows.join(cleaned.select("cst_id", *[F.col(c).alias(f"silver_{c}") for c in SILVER_CUSTOMER_COLUMNS],
+                                    "dwh_create_date"), "cst_id")
+
+
+def prepare_customer_state(wh, layer: str = "silver") -> None:
+    """Create the bucketed customer state (raw values for tie-breaks plus
+    cleansed values) and publish the silver customer table as a view of it."""
+    from tierhouse import schemas as S
+    wh.bucketed_table(layer, CUSTOMER_STATE, _customer_state_ddl(), BUCKET_COL)
+    state = wh.qualified(layer, CUSTOMER_STATE)
+    wh.publish_sql_view(layer, S.CUSTOMERS,
+                        f"SELECT cst_id, cst_key, silver_cst_firstname AS cst_firstname, "
+                        f"silver_cst_lastname AS cst_lastname, silver_cst_marital_status AS cst_marital_status, "
+                        f"silver_cst_gndr AS cst_gndr, cst_create_date, dwh_create_date FROM {state}")
+
+
+def merge_customers_into_state(wh, raw_rows: DataFrame, layer: str = "silver") -> None:
+    """Upsert raw customer rows (NULL ids ignored) into the customer state."""
+    rows = raw_rows.where(F.col("cst_id").isNotNull())
+    merge_into_state(wh, layer, CUSTOMER_STATE, rows, "cst_id", silver.CUSTOMER_ORDER,
+                     derive=_with_silver_customer_columns)
+
+
+HISTORY_DDL = ("prd_id bigint, cat_id string, prd_key string, prd_nm string, prd_cost decimal(18,0), "
+               "prd_line string, prd_start_dt date, prd_end_dt date, _source_key string, "
+               "dwh_create_date timestamp_ntz")
+HISTORY_COLUMNS = ["prd_id", "cat_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_start_dt", "prd_end_dt"]
+
+
+def prepare_product_history(wh, layer: str = "silver") -> None:
+    """Create the bucketed product history (bucketed by the whole source key)
+    and publish the silver product table as a view of it."""
+    from tierhouse import schemas as S
+    wh.bucketed_table(layer, PRODUCT_HISTORY, HISTORY_DDL, BUCKET_COL)
+    wh.publish_sql_view(layer, S.PRODUCTS, f"SELECT {', '.join(HISTORY_COLUMNS)}, dwh_create_date "
+                                           f"FROM {wh.qualified(layer, PRODUCT_HISTORY)}")
+
+
+def merge_products_into_history(wh, new_raw: DataFrame, layer: str = "silver") -> None:
+    """Merge new product versions into the history: only the buckets of the
+    source keys that received versions are read, re-closed and rewritten."""
+    new_keys = (new_raw.select(F.col("prd_key").alias("_source_key")).distinct()
+                .withColumn(BUCKET_COL, key_bucket("_source_key")))
+    touched = _touched(new_keys)
+    if not touched:
+        return
+    history = (wh.read(layer, PRODUCT_HISTORY).where(F.col(BUCKET_COL).isin(touched))
+               .select(*HISTORY_COLUMNS, "_source_key"))
+    merged = merge_product_history(history, new_raw)
+    stamped = silver.stamp_load_time(merged).withColumn(BUCKET_COL, key_bucket("_source_key"))
+    wh.overwrite_buckets(layer, PRODUCT_HISTORY, stamped, BUCKET_COL)

@@ -64,7 +64,7 @@ def start_event_dedupe(spark, landing_dir: str, wh, checkpoint: str, available_n
     report is a view over it.
     """
     from tierhouse import schemas as S
-    from tierhouse.streaming.upserts import BUCKET_COL, merge_into_state
+    from tierhouse.plans.merges import BUCKET_COL, merge_into_state
 
     wh.bucketed_table("bronze", FIRST_DELIVERY_TABLE, FIRST_DELIVERY_DDL, BUCKET_COL)
     wh.publish_sql_view("gold", LAG_VIEW, LAG_SQL.format(

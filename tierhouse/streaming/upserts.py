@@ -17,68 +17,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierhouse import schemas as S
-from tierhouse.operators.dedup import keep_latest
-from tierhouse.plans import contacts, silver
+from tierhouse.plans import contacts, merges
+from tierhouse.plans.merges import BUCKET_COL, merge_into_state
 from tierhouse.sources.tables import Warehouse
 
-STATE_BUCKETS = 64
-BUCKET_COL = "key_bucket"
-CUSTOMER_STATE = "crm_cust_info_state"
 CONTACT_STATE = "contacts_state"
 CONTACT_TABLE = "contacts"
 CONTACT_REJECTS = "contacts_rejected"
 
-SILVER_CUSTOMER_COLUMNS = ["cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
-
-
-def _bucket(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def merge_into_state(wh: Warehouse, layer: str, table: str, batch: DataFrame, key: str, order,
-                     derive=None, buckets: int = STATE_BUCKETS) -> None:
-    """Merge ``batch`` into the bucketed state table ``table`` by ``key``.
-
-    ``derive`` adds derived columns (such as cleansed values) to the merged
-    rows before they are written.
-    """
-    best = keep_latest(batch, [key], order).withColumn(BUCKET_COL, _bucket(key, buckets))
-    touched = [r[0] for r in best.select(BUCKET_COL).distinct().collect()]  # at most `buckets` ids
-    if not touched:
-        return
-    state = wh.read(layer, table)
-    current = state.where(F.col(BUCKET_COL).isin(touched)).select(*batch.columns, BUCKET_COL)
-    merged = keep_latest(current.unionByName(best), [key], order)
-    if derive is not None:
-        merged = derive(merged)
-    wh.overwrite_buckets(layer, table, merged, BUCKET_COL)
-
-
-def _customer_state_ddl() -> str:
-    raw = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in S.RAW_SCHEMAS[S.CUSTOMERS].fields)
-    cleaned = ", ".join(f"silver_{c} string" for c in SILVER_CUSTOMER_COLUMNS)
-    return f"{raw}, {cleaned}, dwh_create_date timestamp_ntz"
-
-
-def _with_silver_customer_columns(rows: DataFrame) -> DataFrame:
-    cleaned = silver.cleanse_customers(rows.drop(BUCKET_COL), "batch")
-    return rows.join(cleaned.select("cst_id", *[F.col(c).alias(f"silver_{c}") for c in SILVER_CUSTOMER_COLUMNS],
-                                    "dwh_create_date"), "cst_id")
-
 
 def prepare_customer_tables(wh: Warehouse) -> None:
-    wh.bucketed_table("silver", CUSTOMER_STATE, _customer_state_ddl(), BUCKET_COL)
-    state = wh.qualified("silver", CUSTOMER_STATE)
-    wh.publish_sql_view("silver", S.CUSTOMERS,
-                        f"SELECT cst_id, cst_key, silver_cst_firstname AS cst_firstname, "
-                        f"silver_cst_lastname AS cst_lastname, silver_cst_marital_status AS cst_marital_status, "
-                        f"silver_cst_gndr AS cst_gndr, cst_create_date, dwh_create_date FROM {state}")
+    merges.prepare_customer_state(wh)
 
 
 def merge_customer_batch(batch: DataFrame, batch_id: int, wh: Warehouse) -> None:
-    rows = batch.where(F.col("cst_id").isNotNull())
-    merge_into_state(wh, "silver", CUSTOMER_STATE, rows, "cst_id", silver.CUSTOMER_ORDER,
-                     derive=_with_silver_customer_columns)
+    merges.merge_customers_into_state(wh, batch)
 
 
 def prepare_contact_tables(wh: Warehouse) -> None:
