@@ -29,8 +29,11 @@ def merge_product_history(history: DataFrame, new_raw: DataFrame) -> DataFrame:
     """Merge new product versions into a history built by
     :func:`tierhouse.plans.silver.product_versions` (silver columns plus the
     whole source key). Only keys that received versions are re-closed; all
-    other rows are kept as they are."""
+    other rows are kept as they are. Merging the same versions again changes
+    nothing."""
     new = silver.product_versions(new_raw, "batch")
+    # A version that arrives again (same prd_id) replaces its earlier copy.
+    history = history.join(new.select("prd_id"), "prd_id", "left_anti").select(*history.columns)
     affected = new.select(F.col("_source_key").alias("_k")).distinct()
     in_affected = history["_source_key"].eqNullSafe(affected["_k"])
     touched = history.join(affected, in_affected, "left_semi").unionByName(new)
