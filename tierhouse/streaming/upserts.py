@@ -13,7 +13,6 @@ nothing. The published table is a view over the state.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierhouse import schemas as S
