@@ -1,7 +1,7 @@
 """Declared schemas of the raw (bronze) tables and the names of their columns.
 
 Raw tables bind CSV fields by position, so the column order here is part of
-the contract with the source systems.
+the agreement with the source systems.
 """
 
 from __future__ import annotations
