@@ -7,8 +7,9 @@ list with it, so the work per round is linear in the edges and a node with
 millions of neighbours is split by AQE like any skewed join key; no round
 expands a component into all of its pairs. It converges in O(log^2 n)
 rounds; at the end every component is a star around its smallest node.
-The edge list is checkpointed (reliably, to ``spark.checkpoint.dir``) after
-each round so the lineage stays one round deep.
+The edge list is written to the shared folder after each round, so the
+lineage stays one round deep. Two rounds are compared by the count and a
+commutative checksum of their distinct edges, which is one scan.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.session import write_once
+
 log = logging.getLogger(__name__)
 
 SRC, DST = "src", "dst"
@@ -45,22 +48,25 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _undirected(linked.unionByName(m.select(F.col(SRC), F.col("_m").alias(DST))))
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Count and order-free checksums of a distinct edge list."""
+    h = F.xxhash64(SRC, DST)
+    return tuple(edges.agg(F.count("*"), F.bit_xor(h), F.sum(F.shiftright(h, 20))).first())
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``(node, component)`` for every node of ``nodes`` (column ``node``)
     and of ``edges`` (columns ``src``, ``dst``); ``component`` is the
     smallest node of the component in the column type's ordering."""
-    e = _undirected(edges).checkpoint()
+    e = write_once(_undirected(edges), "edges")
+    before = _fingerprint(e)
     for round_no in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        # Both sides are distinct edge sets: they differ iff a full outer
-        # join on the edge leaves a row without a partner.
-        diff = (nxt.withColumn("_new", F.lit(True)).join(e.withColumn("_old", F.lit(True)), [SRC, DST], "full_outer")
-                .where(F.col("_new").isNull() | F.col("_old").isNull()))
-        changed = diff.limit(1).count()
-        e = nxt
-        if changed == 0:
+        e = write_once(_small_star(_large_star(e)), "edges")
+        after = _fingerprint(e)
+        if after == before:
             log.info("connected components converged after %s rounds", round_no + 1)
             break
+        before = after
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     centre = e.groupBy(SRC).agg(F.least(F.min(DST), F.first(SRC)).alias("component"))

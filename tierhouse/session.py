@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
@@ -46,10 +46,10 @@ def build_session(master: str = "local[*]", app_name: str = "tierhouse",
 def shared_dir(spark: SparkSession) -> str:
     """The folder shared by all executors, from ``spark.checkpoint.dir``.
 
-    When the setting is absent and the session runs in local mode, a fresh
-    temporary folder is created and registered as the checkpoint folder. On a
-    cluster without the setting this raises, because a machine-local folder
-    would not survive the loss of an executor.
+    When the setting is absent and the session runs in local mode, the folder
+    already registered for checkpoints is used, or else a fresh temporary one.
+    On a cluster without the setting this raises, because a machine-local
+    folder would not survive the loss of an executor.
     """
     conf = spark.sparkContext.getConf()
     value = conf.get(CHECKPOINT_DIR_CONF, None) or spark.conf.get(CHECKPOINT_DIR_CONF, None)
@@ -60,10 +60,11 @@ def shared_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_DIR_CONF} is not set; point it at a folder shared by all executors")
-    path = tempfile.mkdtemp(prefix="tierhouse-")
-    spark.sparkContext.setCheckpointDir(path)
-    spark.conf.set(CHECKPOINT_DIR_CONF, path)
-    return path
+    chosen = spark.sparkContext.getCheckpointDir()
+    if chosen is None:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tierhouse-"))
+        chosen = spark.sparkContext.getCheckpointDir()
+    return chosen.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
@@ -71,6 +72,18 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def write_once(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as Parquet to a fresh shared folder and read back.
+
+    Cuts the lineage: the work is done once, and a lost executor costs later
+    reads nothing, since the files lie where every executor reaches them.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can use a local path."""
     if path.startswith("file://"):
