@@ -176,3 +176,11 @@ def benchmark_overlap(index: DataFrame, items: DataFrame, window: int = WINDOW,
     return docs.join(found, ["shard", "place"], "left").select(
         "doc_id", "n_words", F.coalesce("spans", F.array().cast("array<struct<start:long,end:long>>")).alias("spans"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW, id_col: str = "doc_id") -> DataFrame:
+    """``docs`` without those that hold any window of a benchmark item. Rows that share an
+    id, a null one included, go together."""
+    found = benchmark_overlap(index_documents(docs, id_col=id_col), items, window)
+    hit = found.where(F.size("spans") > 0).select(F.col("doc_id").alias("_hit")).distinct()
+    return docs.join(hit, docs[id_col].eqNullSafe(hit["_hit"]), "left_anti")

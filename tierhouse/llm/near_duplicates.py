@@ -203,3 +203,9 @@ def near_duplicates(docs: DataFrame, threshold_pct: int = 85, shingle: int = SHI
             .join(groups, F.col("first_id") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+
+
+def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` without the rows whose near-duplicate group has a smaller id."""
+    dropped = near_duplicates(docs, **options).where("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
+    return docs.join(dropped, docs[options.get("id_col", "doc_id")] == dropped["_dropped"], "left_anti")

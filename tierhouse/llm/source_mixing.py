@@ -94,3 +94,9 @@ def mix_sources(docs: DataFrame, weights: list[int] = (1, 2, 3), seed: int = 17,
     end = F.col("_rank") + F.col("first")
     return ranked.select(*(F.col(o).alias(c) for o, c in zip(own, names)), F.struct(
         F.col("_size").alias("size"), "source_size", "target", (upto(end) - upto(end - 1)).cast("int").alias("copies")).alias("mix"))
+
+
+def mixed(docs: DataFrame, **options) -> DataFrame:
+    """The mix itself: each row of ``docs`` as often as it is taken."""
+    taken = mix_sources(docs, **options).where("mix.copies > 0")
+    return taken.withColumn("mix", F.explode(F.sequence(F.lit(1), F.col("mix.copies")))).drop("mix")
