@@ -29,7 +29,7 @@ from tierhouse.session import new_run_dir
 
 SHARD_TOKENS = 4_000_000
 #: Words whose ids a worker remembers between batches.
-REMEMBERED = 1_000_000
+REMEMBERED = 3_000_000
 SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), 0x20])
 
 SCHEMA = "part int, number int, part_start long, doc_ids array<long>, offsets array<long>, planes binary"
@@ -53,7 +53,7 @@ class WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.slots: dict[int, int] = {}
+        self.keys, self.slots = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # sorted hashes, and their places below
         self.starts, self.counts, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def _pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -78,15 +78,19 @@ class WordEncoder:
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
         starts, ends, hashes = self._pieces(data, offsets)
         distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.slots) > REMEMBERED:
+        if len(self.keys) > REMEMBERED:
             self.forget()
-        keys = distinct.tolist()
-        slots = np.fromiter((self.slots.get(k, -1) for k in keys), np.int64, len(keys))
-        new = np.flatnonzero(slots < 0)
+        spot = np.searchsorted(self.keys, distinct)
+        known = spot < len(self.keys)
+        known[known] = self.keys[spot[known]] == distinct[known]
+        slots = np.empty(len(distinct), np.int64)
+        slots[known] = self.slots[spot[known]]
+        new = np.flatnonzero(~known)
         if len(new):
             slots[new] = np.arange(len(new)) + len(self.starts)
             self._learn(data, starts[first[new]], ends[first[new]])
-            self.slots.update(zip(distinct[new].tolist(), slots[new].tolist()))
+            self.keys = np.insert(self.keys, spot[new], distinct[new])
+            self.slots = np.insert(self.slots, spot[new], slots[new])
         at = slots[which]
         counts = self.counts[at]
         ids = self.ids[gather(self.starts[at], counts)]
