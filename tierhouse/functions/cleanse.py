@@ -120,9 +120,9 @@ def usable_int_date(c: "str | Column") -> Column:
 
 
 def null_after(c: "str | Column", as_of) -> Column:
-    """Keep a date when it is on or before ``as_of``; later dates become NULL."""
+    """Keep a date when it is on or before ``as_of`` (None: the day of the run); later dates become NULL."""
     x = _col(c)
-    return F.when(x <= F.lit(as_of).cast("date"), x)
+    return F.when(x <= (F.current_date() if as_of is None else F.lit(as_of).cast("date")), x)
 
 
 def repair_amount(amount: "str | Column", qty: "str | Column", price: "str | Column") -> Column:

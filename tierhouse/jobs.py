@@ -332,6 +332,30 @@ def export_fact_sales_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = pipelines.export_csv(fact, new_run_dir(spark, "results") + "/fact_sales")
     return pipelines.read_export(spark, folder, fact.schema)
 
+
+
+EXPORT_STATEMENT = """
+SELECT c.*, d.customer_key, d.country
+FROM {customers} c LEFT JOIN {dimension} d ON d.customer_id = c.cst_id"""
+
+
+def export_query(spark: SparkSession, source_dir: str, statement: str = EXPORT_STATEMENT) -> DataFrame:
+    """Export any statement over ``{customers}`` (raw rows) and ``{dimension}`` (the
+    customer dimension) as CSV to a new results folder, and return what reads back."""
+    layers = Layers(spark, source_dir)
+    result = spark.sql(statement, customers=layers.raw[S.CUSTOMERS], dimension=layers.dim_customers)
+    folder = pipelines.export_csv(result, new_run_dir(spark, "results") + "/export")
+    return pipelines.read_export(spark, folder, result.schema)
+
+
+SUSPECT_IDS = (100000, 100003, 100017, 100017, 100042, 100171, 5)
+
+
+def lookup_suspect_keys(spark: SparkSession, source_dir: str, ids=SUSPECT_IDS) -> DataFrame:
+    """Full raw customer rows for a list of suspect ids, plus all rows without an id."""
+    return checks.lookup_keys(read_raw(spark, source_dir, S.CUSTOMERS), "cst_id", [i for i in ids if i is not None])
+
+
 # ---------------------------------------------------------------- graph, baskets, prices
 
 

@@ -34,4 +34,4 @@ def item_pairs(lines: DataFrame, basket: str, item: str, min_orders: int = 10) -
                     (together / t).alias("support"),
                     (together / F.col("_na")).alias("confidence_ab"),
                     (together / F.col("_nb")).alias("confidence_ba"),
-                    (together * t / (F.col("_na") * F.col("_nb"))).alias("lift")))
+                    (together * t / (F.col("_na").cast("double") * F.col("_nb"))).alias("lift")))

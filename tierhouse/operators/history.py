@@ -1,8 +1,7 @@
 """Version histories: next and previous rows of the same key.
 
 ``with_neighbours`` returns, for every row, values of the next and/or
-previous row of the same key in a total order. Small inputs use a window
-partitioned by the key. Larger inputs are cut into range buckets along
+previous row of the same key in a total order. The input is cut into range buckets along
 ``(key, order...)`` (boundaries from a bounded sample, see
 :mod:`tierhouse.operators.keys`), so a key that holds a third of all rows is
 spread over many buckets and tasks: each bucket is ordered by a window, and
@@ -40,15 +39,6 @@ def with_neighbours(df: DataFrame, key: "str | Column", order: Sequence[str], va
     kwargs = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
     sort_cols = [KEY] + list(order)
     bounds = bucket_bounds(base, sort_cols, **kwargs)
-    if not bounds:
-        w = Window.partitionBy(KEY).orderBy(*_order_cols(order))
-        out = base
-        if want_next:
-            out = out.withColumn("_nx", F.lead(payload).over(w))
-        if want_prev:
-            out = out.withColumn("_pv", F.lag(payload).over(w))
-        return _finish(out, cols, values, want_next, want_prev)
-
     tagged = base.withColumn(BUCKET, bucket_column(bounds, [base.schema[c] for c in sort_cols]))
     w = Window.partitionBy(BUCKET).orderBy(*_order_cols(sort_cols))
     edge_key = F.struct(*[F.col(c) for c in sort_cols], payload.alias("p"))

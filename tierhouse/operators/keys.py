@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from tierhouse.session import shared_dir
 
 BUCKET = "_key_bucket"
-ROWS_PER_BUCKET = 2_000_000
+ROWS_PER_BUCKET = 250_000
 MAX_BUCKETS = 4096
 SAMPLES_PER_BUCKET = 32
 
@@ -145,9 +145,6 @@ def surrogate_key(df: DataFrame, order_cols: Sequence[str], name: str,
         df = df.checkpoint(eager=True)
     bounds = bucket_bounds(df, order_cols, rows_per_bucket, max_buckets)
     order = [F.col(c).asc_nulls_first() for c in order_cols]
-    if not bounds:
-        # At most rows_per_bucket rows: one ordered partition is the cheapest plan.
-        return df.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias(name), *df.columns)
     tagged = df.withColumn(BUCKET, bucket_column(bounds, [df.schema[c] for c in order_cols]))
     sizes = tagged.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_rows"))
     # One row per bucket (at most max_buckets): safe to number in one task.

@@ -62,7 +62,7 @@ def sales_rules():
         ("quantity_invalid", qty.isNull() | (qty <= 0)),
         ("price_invalid", price.isNull() | (price <= 0)),
         ("amount_invalid", amount.isNull() | (amount <= 0)
-         | (qty.isNotNull() & price.isNotNull() & (amount != qty * F.abs(price)))),
+         | (qty.isNotNull() & price.isNotNull() & (amount != qty.cast("long") * F.abs(price.cast("long"))))),
     ]
 
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.operators.joins import broadcast_if_bounded
 from tierhouse.operators.keys import surrogate_key
 from tierhouse.profiles import NOT_AVAILABLE
 
@@ -80,9 +79,9 @@ def dim_customers(cust: DataFrame, demo: DataFrame, loc: DataFrame) -> DataFrame
 
 def dim_products_unkeyed(prod: DataFrame, cats: DataFrame) -> DataFrame:
     """Current product versions with their category; the category table is a
-    fixed lookup list, broadcast behind a row-count check."""
+    lookup list joined without a hint: AQE broadcasts it while it is small."""
     current = prod.where(F.col("prd_end_dt").isNull())
-    k = broadcast_if_bounded(cats.select(F.col("id").alias("_cat_id"), "cat", "subcat", "maintenance"))
+    k = cats.select(F.col("id").alias("_cat_id"), "cat", "subcat", "maintenance")
     return (current.join(k, current["cat_id"] == k["_cat_id"], "left")
             .select(F.col("prd_id").alias("product_id"), F.col("prd_key").alias("product_number"),
                     F.col("prd_nm").alias("product_name"), F.col("cat_id").alias("category_id"),

@@ -17,7 +17,7 @@ from tierhouse.sources.raw import RawTables
 
 class Layers:
     def __init__(self, spark: SparkSession, source_dir: str, profile: str = "batch",
-                 as_of=silver.REPORTING_DATE):
+                 as_of=None):
         self.spark = spark
         self.raw = RawTables(spark, source_dir)
         self.profile = profile

@@ -57,7 +57,7 @@ def _run_steps(spark: SparkSession, steps: list[tuple[str, Callable[[], int]]],
             results.append(StepResult(table, rows, "ok", time.monotonic() - t0))
             log.info("%s %s: %s rows in %.1f s", what, table, rows, time.monotonic() - t0)
         except Exception as exc:  # recorded, then the run stops
-            results.append(StepResult(table, None, "failed", time.monotonic() - t0, str(exc)[:2000]))
+            results.append(StepResult(table, None, "failed", time.monotonic() - t0, str(exc)))
             log.error("%s %s failed: %s", what, table, exc)
             failure = exc
             break
@@ -103,7 +103,7 @@ SILVER_MODELS: dict[str, Callable] = {
 
 
 def load_silver(spark: SparkSession, bronze, wh: Warehouse, profile: str = "batch",
-                as_of=silver.REPORTING_DATE, raise_on_failure: bool = True) -> DataFrame:
+                as_of=None, raise_on_failure: bool = True) -> DataFrame:
     """Rebuild the six silver tables from ``bronze`` (a mapping of table name
     to DataFrame) in the fixed order. Tables already written stay written
     when a later one fails; the failure is recorded, then raised."""
@@ -148,16 +148,22 @@ def build_gold(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return spark.createDataFrame([(t, rows[t]) for t in GOLD_TABLES], "table_name string, rows_written long")
 
 
+CSV_TEXT = {"header": "true", "dateFormat": "yyyy-MM-dd", "escape": '"', "ignoreLeadingWhiteSpace": "false",
+            "ignoreTrailingWhiteSpace": "false"}
+
+
 def export_csv(df: DataFrame, folder: str) -> str:
     """Write ``df`` as CSV files with a header: dates ``yyyy-MM-dd``, NULL as
-    an empty field. ``folder`` must be new; the caller names one per run."""
-    (df.write.option("header", "true").option("dateFormat", "yyyy-MM-dd").option("nullValue", "")
-     .option("emptyValue", "\"\"").mode("errorifexists").csv(folder))
+    an empty field, empty text as a quoted one, all other text unchanged.
+    ``folder`` must be new; the caller names one per run."""
+    df.write.options(**CSV_TEXT, nullValue="", emptyValue='""').mode("errorifexists").csv(folder)
     return folder
 
 
 def read_export(spark: SparkSession, folder: str, schema) -> DataFrame:
-    return spark.read.schema(schema).option("header", "true").option("dateFormat", "yyyy-MM-dd").csv(folder)
+    """What :func:`export_csv` wrote, typed as ``schema``."""
+    # An empty field reads as this name for NULL, which no exported text can be.
+    return spark.read.schema(schema).options(**CSV_TEXT, multiLine="true", nullValue="\x00NULL", emptyValue="").csv(folder)
 
 
 def refresh_warehouse(spark: SparkSession, extracts: Mapping[str, str], wh: Warehouse) -> DataFrame:

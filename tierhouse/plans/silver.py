@@ -33,9 +33,6 @@ from tierhouse.operators.history import close_intervals, with_neighbours
 from tierhouse.profiles import COUNTRY_ALIASES, NOT_AVAILABLE, Profile, get_profile
 
 LOAD_TIME = "dwh_create_date"
-# Birth dates after this day are treated as entry errors unless a job passes
-# its own cut-off; it is the reporting date the warehouse is reconciled to.
-REPORTING_DATE = dt.date(2026, 12, 31)
 
 # Latest create date wins; undated rows lose.
 CUSTOMER_ORDER = [("cst_create_date", "desc", "last")]
@@ -155,8 +152,9 @@ def sales(raw: DataFrame, profile: "str | Profile" = "batch", at=None, strict_da
     return stamp_load_time(out, at)
 
 
-def demographics(raw: DataFrame, profile: "str | Profile" = "batch", as_of=REPORTING_DATE,
+def demographics(raw: DataFrame, profile: "str | Profile" = "batch", as_of=None,
                  at=None) -> DataFrame:
+    """Cleansed demographics; birth dates after ``as_of`` (default: the day of the run) are entry errors."""
     p = get_profile(profile)
     out = raw.select(
         strip_prefix("cid", "NAS").alias("cid"),
