@@ -1,6 +1,6 @@
 """Benchmark passages in training documents, found through an FM-index per shard.
 
-Documents are indexed once, a shard of about two million words at a time, and the
+Documents are indexed once, a shard of about a million words at a time, and the
 indexes are written as a table with one file per shard. Benchmark texts come to
 the shards in blocks of bounded size; each block's phrases are looked up in every
 index, so neither side is ever joined row by row.
@@ -24,7 +24,7 @@ from tierhouse.session import new_run_dir
 #: Words are runs of digits, ASCII letters and all non-ASCII characters.
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
 WINDOW = 10
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 1_000_000
 #: Characters of benchmark text sent to the executors at a time.
 BLOCK_CHARS = 4_000_000
 

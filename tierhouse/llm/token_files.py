@@ -27,9 +27,9 @@ from tierhouse.llm.wavelet import WaveletMatrix
 from tierhouse.llm.words import slices, split_words, text_bytes
 from tierhouse.session import new_run_dir
 
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 2_000_000
 #: Words whose ids a worker remembers between batches.
-REMEMBERED = 3_000_000
+REMEMBERED = 1_000_000
 SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), 0x20])
 
 SCHEMA = "part int, number int, part_start long, doc_ids array<long>, offsets array<long>, planes binary"
@@ -53,8 +53,8 @@ class WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.keys, self.slots = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # sorted hashes, and their places below
-        self.starts, self.counts, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self.keys, self.slots = np.zeros(0, np.uint64), np.zeros(0, np.int32)  # sorted hashes, and their places below
+        self.starts, self.counts, self.ids = np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.uint32)
 
     def _pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Bytes cut before each run of white space: starts, ends, hashes."""
@@ -90,11 +90,11 @@ class WordEncoder:
             slots[new] = np.arange(len(new)) + len(self.starts)
             self._learn(data, starts[first[new]], ends[first[new]])
             self.keys = np.insert(self.keys, spot[new], distinct[new])
-            self.slots = np.insert(self.slots, spot[new], slots[new])
+            self.slots = np.insert(self.slots, spot[new], slots[new].astype(np.int32))
         at = slots[which]
         counts = self.counts[at]
         ids = self.ids[gather(self.starts[at], counts)]
-        sums = np.concatenate([[0], np.cumsum(counts)])
+        sums = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
         return ids, sums[np.searchsorted(starts, offsets)]
 
     def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
@@ -119,7 +119,7 @@ class WordEncoder:
         order = np.concatenate([joined, alone])
         begins = np.empty(len(starts), np.int64)
         begins[order] = len(self.ids) + np.concatenate([[0], np.cumsum(counts[order])[:-1]])
-        self.starts, self.counts = np.append(self.starts, begins), np.append(self.counts, counts)
+        self.starts, self.counts = np.append(self.starts, begins.astype(np.int32)), np.append(self.counts, counts.astype(np.int32))
         self.ids = np.concatenate([self.ids, *parts])
 
     def _ids(self, text: str) -> list[int]:
@@ -186,6 +186,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(offsets[:-1] + row["part_start"]), pa.array(np.diff(offsets)),
                 pa.array([zlib.crc32(tokens[a:b].data) for a, b in zip(offsets[:-1], offsets[1:])], pa.int64()),
             ], ["part", "doc_id", "start", "n_tokens", "ids_crc32"])
+        pa.default_memory_pool().release_unused()
 
 
 def describe_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -44,7 +44,11 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: int = 1, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``most_bytes`` of text each, or of one row."""
+    """The same rows in batches of at most ``most_bytes`` of text each, or of one row.
+
+    Workers live on between tasks, so memory that Arrow no longer uses goes back
+    to the system after every batch.
+    """
     for batch in batches:
         size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         sums = np.concatenate([[0], np.cumsum(size, dtype=np.int64)])
@@ -53,6 +57,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: int = 1, most_bytes: int =
             to = max(at + 1, int(np.searchsorted(sums, sums[at] + most_bytes, "right")) - 1)
             yield batch.slice(at, to - at)
             at = to
+        del batch, size
+        pa.default_memory_pool().release_unused()
 
 
 def mix(x: np.ndarray) -> np.ndarray:
