@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.llm.phrase_index import PhraseIndex
 from tierhouse.llm.tables import ship_package
-from tierhouse.llm.words import Words, slices, split_words, text_bytes
+from tierhouse.llm.words import Words, release_memory, slices, split_words, text_bytes
 from tierhouse.session import new_run_dir
 
 #: Words are runs of digits, ASCII letters and all non-ASCII characters.
@@ -139,6 +139,7 @@ def _search(block, window: int):
                 yield pa.RecordBatch.from_pylist(out, pa.schema([
                     ("shard", pa.int64()), ("place", pa.int32()),
                     ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("items", pa.list_(pa.string()))]))
+            release_memory()
 
     return run
 

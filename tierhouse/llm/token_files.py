@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 
 from tierhouse.llm.tables import ship_package
 from tierhouse.llm.wavelet import WaveletMatrix
-from tierhouse.llm.words import slices, split_words, text_bytes
+from tierhouse.llm.words import release_memory, slices, split_words, text_bytes
 from tierhouse.session import new_run_dir
 
 SHARD_TOKENS = 2_000_000
@@ -145,7 +145,7 @@ def _write(tokenizer: str, end_id: int, shard_tokens: int):
             return pa.RecordBatch.from_pylist([{"part": part, "number": number, "part_start": written, "doc_ids": ids,
                                                 "offsets": offsets.tolist(), "planes": planes}], schema)
 
-        for batch in slices(batches, most_bytes=min(4 << 20, 2 * shard_tokens)):
+        for batch in slices(batches, most_bytes=min(2 << 20, 2 * shard_tokens)):
             found, offsets = encoder(tokenizer).encode(batch.column(1))
             tokens.append(np.insert(found, offsets[1:], np.uint32(end_id)))
             counts.append(np.diff(offsets) + 1)
@@ -186,7 +186,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(offsets[:-1] + row["part_start"]), pa.array(np.diff(offsets)),
                 pa.array([zlib.crc32(tokens[a:b].data) for a, b in zip(offsets[:-1], offsets[1:])], pa.int64()),
             ], ["part", "doc_id", "start", "n_tokens", "ids_crc32"])
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
 
 def describe_token_files(spark: SparkSession, path: str) -> DataFrame:

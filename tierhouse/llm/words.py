@@ -8,6 +8,7 @@ which is exact as long as every separator is an ASCII character.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -43,12 +44,20 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: int = 1, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``most_bytes`` of text each, or of one row.
+def release_memory() -> None:
+    """Give back to the system what this process has freed.
 
-    Workers live on between tasks, so memory that Arrow no longer uses goes back
-    to the system after every batch.
+    Python workers live on between tasks beside the executor's own heap, and
+    both of their allocators would otherwise keep the largest batch's memory.
     """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim is not None:
+        trim(0)
+
+
+def slices(batches: Iterable[pa.RecordBatch], column: int = 1, most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``most_bytes`` of text each, or of one row."""
     for batch in batches:
         size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         sums = np.concatenate([[0], np.cumsum(size, dtype=np.int64)])
@@ -58,7 +67,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: int = 1, most_bytes: int =
             yield batch.slice(at, to - at)
             at = to
         del batch, size
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
 
 def mix(x: np.ndarray) -> np.ndarray:
