@@ -26,12 +26,18 @@ def resolved_gender(crm_gender: str, erp_gender: str):
         .otherwise(F.coalesce(F.col(erp_gender), F.lit(NOT_AVAILABLE)))
 
 
-def _customer_names(cust: DataFrame) -> dict:
-    if "first_name" in cust.columns:
-        return {"first": "first_name", "last": "last_name", "marital": "marital_status",
-                "gender": "gender", "created": "create_date"}
-    return {"first": "cst_firstname", "last": "cst_lastname", "marital": "cst_marital_status",
-            "gender": "cst_gndr", "created": "cst_create_date"}
+# Silver columns that the file-arrival rules name otherwise -> the batch name.
+BATCH_NAMES = {
+    "first_name": "cst_firstname", "last_name": "cst_lastname", "marital_status": "cst_marital_status",
+    "gender": "cst_gndr", "create_date": "cst_create_date", "cntry": "country",
+    "category_id": "cat_id", "product_key": "prd_key", "product_name": "prd_nm", "cost": "prd_cost",
+    "product_line": "prd_line", "start_date": "prd_start_dt",
+}
+
+
+def batch_named(silver: DataFrame) -> DataFrame:
+    """A silver table of either rule set under the batch column names."""
+    return silver.withColumnsRenamed(BATCH_NAMES)
 
 
 def enrich_customers(cust: DataFrame, demo: DataFrame, loc: DataFrame) -> DataFrame:
@@ -40,15 +46,14 @@ def enrich_customers(cust: DataFrame, demo: DataFrame, loc: DataFrame) -> DataFr
     Every side grows with the customer base, so no side is forced to
     broadcast; AQE decides at run time.
     """
-    n = _customer_names(cust)
-    loc_col = "country" if "country" in loc.columns else "cntry"
+    cust, loc = batch_named(cust), batch_named(loc)
     c = cust.alias("c")
     d = demo.select(F.col("cid").alias("_d_cid"), F.col("bdate").alias("_bdate"), F.col("gen").alias("_gen"))
-    l_ = loc.select(F.col("cid").alias("_l_cid"), F.col(loc_col).alias("_country"))
+    l_ = loc.select(F.col("cid").alias("_l_cid"), F.col("country").alias("_country"))
     return (c.join(d, F.col("c.cst_key") == F.col("_d_cid"), "left")
             .join(l_, F.col("c.cst_key") == F.col("_l_cid"), "left")
             .select(*[F.col(f"c.{x}") for x in cust.columns], "_bdate", "_gen", "_country")
-            .withColumn("_resolved_gender", resolved_gender(n["gender"], "_gen")))
+            .withColumn("_resolved_gender", resolved_gender("cst_gndr", "_gen")))
 
 
 def customer_overview(cust: DataFrame, demo: DataFrame, loc: DataFrame) -> DataFrame:
@@ -61,14 +66,13 @@ def customer_overview(cust: DataFrame, demo: DataFrame, loc: DataFrame) -> DataF
 
 
 def dim_customers_unkeyed(cust: DataFrame, demo: DataFrame, loc: DataFrame) -> DataFrame:
-    n = _customer_names(cust)
     e = enrich_customers(cust, demo, loc)
     return e.select(
         F.col("cst_id").alias("customer_id"), F.col("cst_key").alias("customer_number"),
-        F.col(n["first"]).alias("first_name"), F.col(n["last"]).alias("last_name"),
-        F.col("_country").alias("country"), F.col(n["marital"]).alias("marital_status"),
+        F.col("cst_firstname").alias("first_name"), F.col("cst_lastname").alias("last_name"),
+        F.col("_country").alias("country"), F.col("cst_marital_status").alias("marital_status"),
         F.col("_resolved_gender").alias("gender"), F.col("_bdate").alias("birthdate"),
-        F.col(n["created"]).alias("create_date"))
+        F.col("cst_create_date").alias("create_date"))
 
 
 def dim_customers(cust: DataFrame, demo: DataFrame, loc: DataFrame) -> DataFrame:
@@ -77,17 +81,18 @@ def dim_customers(cust: DataFrame, demo: DataFrame, loc: DataFrame) -> DataFrame
     return surrogate_key(dim_customers_unkeyed(cust, demo, loc), DIM_CUSTOMER_COLUMNS, "customer_key")
 
 
-def dim_products_unkeyed(prod: DataFrame, cats: DataFrame) -> DataFrame:
-    """Current product versions with their category; the category table is a
-    lookup list joined without a hint: AQE broadcasts it while it is small."""
-    current = prod.where(F.col("prd_end_dt").isNull())
+def dim_products_unkeyed(prod: DataFrame, cats: DataFrame, *more: str) -> DataFrame:
+    """Current product versions with their category (and ``more`` columns of
+    theirs); the category table is a lookup list joined without a hint: AQE
+    broadcasts it while it is small."""
+    current = batch_named(prod).where(F.col("prd_end_dt").isNull())
     k = cats.select(F.col("id").alias("_cat_id"), "cat", "subcat", "maintenance")
     return (current.join(k, current["cat_id"] == k["_cat_id"], "left")
             .select(F.col("prd_id").alias("product_id"), F.col("prd_key").alias("product_number"),
                     F.col("prd_nm").alias("product_name"), F.col("cat_id").alias("category_id"),
                     F.col("cat").alias("category"), F.col("subcat").alias("subcategory"),
                     "maintenance", F.col("prd_cost").alias("cost"),
-                    F.col("prd_line").alias("product_line"), F.col("prd_start_dt").alias("start_date")))
+                    F.col("prd_line").alias("product_line"), F.col("prd_start_dt").alias("start_date"), *more))
 
 
 def dim_products(prod: DataFrame, cats: DataFrame) -> DataFrame:
@@ -116,6 +121,16 @@ def fact_sales(sales: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame) -> Da
                     F.col("sls_quantity").alias("quantity"), F.col("sls_price").alias("price")))
 
 
+def sales_with_dimensions(fact: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame) -> DataFrame:
+    """Sales lines with the attributes of their product and customer; a line
+    without a match keeps NULLs."""
+    products = dim_prod.select("product_key", "product_number", "product_name", "category", "subcategory", "product_line", "cost")
+    customers = dim_cust.select("customer_key", "customer_id", "last_name", "marital_status", "gender", "country", "birthdate")
+    return (fact.join(products, "product_key", "left").join(customers, "customer_key", "left")
+            .select("order_number", "order_date", "shipping_date", "due_date", "sales_amount", "quantity", "price",
+                    *products.columns, *customers.columns))
+
+
 def fact_sales_point_in_time(sales: DataFrame, prod: DataFrame) -> DataFrame:
     """Sales matched to the product version valid on the order date.
 

@@ -55,11 +55,20 @@ def _keyed_view_sql(spark: SparkSession, source_sql: str, columns, order, key: s
     return numbered_sql(source_sql, columns, order, key, bucket_sql(bounds, [rows.schema[c] for c in order]))
 
 
+def _silver_source(wh: Warehouse, table: str) -> str:
+    """A silver table as a FROM item with the batch column names."""
+    name = wh.qualified("silver", table)
+    columns = wh.read("silver", table).columns
+    if not set(columns) & set(gold.BATCH_NAMES):
+        return name
+    return "(SELECT " + ", ".join(f"`{c}` AS `{gold.BATCH_NAMES.get(c, c)}`" for c in columns) + f" FROM {name})"
+
+
 def publish_gold_views(spark: SparkSession, wh: Warehouse, rows_per_bucket: int | None = None) -> DataFrame:
     """Define ``dim_customers``, ``dim_products`` and ``fact_sales`` as views
     in the gold layer over the silver tables; the fact reads the two
-    dimension views. Returns each view's current row count."""
-    silver = {t: wh.qualified("silver", t) for t in S.SOURCE_ORDER}
+    dimension views. Silver may follow either rule set. Returns each view's current row count."""
+    silver = {t: _silver_source(wh, t) for t in S.SOURCE_ORDER}
     customers_sql = CUSTOMERS_SQL.format(customers=silver[S.CUSTOMERS], demographics=silver[S.DEMOGRAPHICS],
                                          locations=silver[S.LOCATIONS])
     products_sql = PRODUCTS_SQL.format(products=silver[S.PRODUCTS], categories=silver[S.CATEGORIES])

@@ -88,7 +88,6 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 # widths the raw table declares for its text columns.
 SALES_FIELDS = [f.name for f in RAW_SCHEMAS[SALES].fields]
 SALES_TEXT_WIDTHS = {"sls_ord_num": 50, "sls_prd_key": 50}
-SALES_INT_FIELDS = [c for c in SALES_FIELDS if c not in SALES_TEXT_WIDTHS]
 
 # Declared text widths and integer ranges of the raw customer table, and the
 # columns the silver customer table requires.
