@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tierhouse import jobs
 from tierhouse.plans import learning
 from tierhouse.plans.layers import Layers
+from tierhouse.sources.raw import read_raw
 
 
 def test_ship_delay_beats_mean_on_held_out_lines(spark, mid_dir):
@@ -64,3 +65,20 @@ def test_forecast_recovers_a_linear_series(spark):
         base = {"a": 100.0, "b": 50.0, "c": 10.0}[r.category]
         i = (r.month.year - 2020) * 12 + r.month.month - 1
         assert math.isclose(r.forecast_quantity, base + 5.0 * i, rel_tol=1e-6)
+
+
+def test_repeat_purchase_scores_rank_like_order_counts_and_ignore_the_future(spark, mid_dir):
+    cutoff = dt.date(2026, 1, 1)
+    raw = read_raw(spark, mid_dir, "crm_sales_details")
+    rows = learning.repeat_purchase_scores(raw, cutoff).collect()
+    counts = {r.sls_cust_id: r.n for r in raw.where("length(sls_order_dt) = 8 AND sls_order_dt < 20260101").groupBy("sls_cust_id")
+              .agg(F.countDistinct("sls_ord_num").alias("n")).collect()}
+
+    def ranked_right(score):
+        yes, no = ([score(r) for r in rows if r.ordered_later == later] for later in (True, False))
+        return sum((a > b) + 0.5 * (a == b) for a in yes for b in no) / (len(yes) * len(no))
+
+    assert ranked_right(lambda r: r.score) >= ranked_right(lambda r: counts[r.customer_id]) - 0.03
+    past = {r.customer_id: r.score for r in learning.repeat_purchase_scores(raw.where("sls_order_dt < 20260101"), cutoff).collect()}
+    assert all(math.isclose(past[r.customer_id], r.score, abs_tol=1e-6) for r in rows)
+    assert learning.repeat_purchase_scores(raw.limit(0), cutoff).count() == 0

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tierhouse import jobs
 from tierhouse import schemas as S
 from tierhouse.operators.dedup import keep_latest
-from tierhouse.plans import contacts, merges, pipelines, silver, views
+from tierhouse.plans import contacts, declared, merges, pipelines, silver, stable_keys, views
 from tierhouse.sources.raw import RawTables
 from tierhouse.sources.tables import Warehouse
 
@@ -180,3 +180,56 @@ def test_bucketed_state_merges_replay_safely(spark, odd_dir):
     got_p = wh.read("silver", S.PRODUCTS).drop("dwh_create_date")
     want_p = silver.products(raw[S.PRODUCTS]).drop("dwh_create_date")
     assert sorted(map(tuple, got_p.collect()), key=repr) == sorted(map(tuple, want_p.collect()), key=repr)
+
+
+def test_a_release_shows_all_its_tables_at_once(spark):
+    wh = _wh(spark)
+    for release in (1, 2):
+        for table in ("a", "b"):
+            wh.write_release("gold", table, spark.range(release), release)
+            if release == 2:  # written, not published: readers keep the first release
+                assert [wh.read("gold", t).count() for t in ("a", "b")] == [1, 1]
+        wh.publish_release("gold", ["a", "b"], release)
+    assert [wh.read("gold", t).count() for t in ("a", "b")] == [2, 2]
+
+
+def test_a_crash_before_the_commit_keeps_old_buckets(spark):
+    wh = _wh(spark)
+    wh.bucketed_table("silver", "state", "id long")
+    rows = spark.range(10).withColumn("key_bucket", (F.col("id") % 3).cast("int"))
+    for _ in range(4):
+        wh.overwrite_buckets("silver", "state", rows)
+    # Made-up crash: the new rows of bucket 0 are written, their commit is not.
+    rows.where("key_bucket = 0 AND id > 3").withColumn("version", F.lit(2**62)).write.insertInto(wh.qualified("silver", "state__buckets"))
+    assert sorted(r.id for r in wh.read("silver", "state").collect()) == list(range(10))
+    wh.overwrite_buckets("silver", "state", rows.where("id = 1"))
+    assert sorted(r.id for r in wh.read("silver", "state").collect()) == [0, 1, 2, 3, 5, 6, 8, 9]
+
+
+def test_declared_silver_refuses_rows_and_changed_types(spark):
+    wh = _wh(spark)
+    declared.create_tables(wh)
+    schema = "id string, cat string, subcat string, maintenance string, dwh_create_date timestamp_ntz"
+    rows = spark.createDataFrame([("A", "x", None, "Yes", None), ("B", "y" * 31, "z" * 31, "No", None)], schema)
+    report = {r.column_name: (r.values_refused, r.rows_loaded) for r in declared.refresh_table(rows, S.CATEGORIES, wh).collect()}
+    assert report == {"id": (0, 1), "cat": (1, 1), "subcat": (1, 1), "maintenance": (0, 1)}
+    assert [r[declared.FAULTS] for r in wh.read("silver", f"{S.CATEGORIES}_refused").collect()] == [["cat", "subcat"]]
+    with pytest.raises(TypeError):
+        declared.refresh_table(rows.withColumn("cat", F.lit(1)), S.CATEGORIES, wh)
+    declared.create_tables(wh)
+    assert [r.id for r in wh.read("silver", S.CATEGORIES).collect()] == ["A"]
+    declared.create_tables(wh, reset=True)
+    assert wh.read("silver", S.CATEGORIES).count() == 0
+
+
+def test_surrogate_keys_once_given_never_change(spark, odd_dir):
+    wh = _wh(spark)
+    raw = {t: RawTables(spark, odd_dir)[t] for t in S.SOURCE_ORDER}
+    later = raw | {S.CUSTOMERS: raw[S.CUSTOMERS].where("cst_id % 2 = 1"), S.PRODUCTS: raw[S.PRODUCTS].where("prd_id % 2 = 1")}
+    first, second, third = ({(r.dimension, r.natural_key): r.surrogate_key for r in stable_keys.refresh_gold(rows, wh).collect()}
+                            for rows in (later, raw, raw))
+    assert first.items() <= second.items() and second == third
+    for dimension in ("customers", "products"):
+        keys = sorted(k for (d, _), k in second.items() if d == dimension)
+        assert keys == list(range(1, len(keys) + 1))
+    assert wh.read("gold", "fact_sales").count() >= raw[S.SALES].count()

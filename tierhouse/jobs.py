@@ -8,6 +8,7 @@ back. Every job reads whole tables.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tierhouse import schemas as S
 from tierhouse.operators import baskets, sketches
-from tierhouse.plans import checks, contacts, gold, identity, learning, pipelines, reports, silver, views
+from tierhouse.plans import checks, contacts, declared, gold, identity, learning, pipelines, reports, silver, views
 from tierhouse.plans.layers import Layers
 from tierhouse.session import new_run_dir
 from tierhouse.sources import routing
@@ -140,8 +141,8 @@ def gold_key_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw sales lines tagged with their quality reasons and curated/quarantine zone."""
-    return checks.quarantine_sales(read_raw(spark, source_dir, S.SALES))
+    """Raw sales lines written to a curated and a quarantine zone, with the reasons."""
+    return checks.write_zones(checks.quarantine_sales(read_raw(spark, source_dir, S.SALES)), new_run_dir(spark, "sales-zones"))
 
 
 def sales_date_checks(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -149,6 +150,12 @@ def sales_date_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.sales_date_checks(read_raw(spark, source_dir, S.SALES))
 
 
+def reconcile_sales_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales in the raw, silver and gold layers side by side."""
+    layers = Layers(spark, source_dir)
+    return checks.reconcile_sales_layers(layers.raw[S.SALES], layers.sales, layers.fact_sales)
+
+
 def orphan_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver sales lines whose product or customer has no dimension row."""
     layers = Layers(spark, source_dir)
@@ -246,9 +253,10 @@ def heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stratified_sales_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     """A reproducible one-percent sample of silver sales lines, by order year."""
-    s = Layers(spark, source_dir).sales.drop("dwh_create_date")
-    sample = sketches.bernoulli_sample(s, 0.01, seed=20240101)
-    return sample.select(F.year("sls_order_dt").alias("year"), *s.columns)
+    # Cleansing is row by row and the share is the same in every year, so the raw rows can be drawn.
+    drawn = sketches.bernoulli_sample(read_raw(spark, source_dir, S.SALES), 0.01, seed=20240101)
+    s = silver.sales(drawn, "batch").drop("dwh_create_date")
+    return s.select(F.year("sls_order_dt").alias("year"), *s.columns)
 
 # ---------------------------------------------------------------- contacts
 
@@ -311,6 +319,13 @@ def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     return report.select("table_name", F.col("rows").alias("rows_written"), "status")
 
 
+def refresh_declared_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the silver tables under their declared types and widths; rows that don't fit are set aside."""
+    wh = _warehouse(spark, "declared_silver")
+    declared.create_tables(wh)
+    return declared.refresh(RawTables(spark, source_dir), wh)
+
+
 def build_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load silver, then write and publish the three gold tables together."""
     wh = _warehouse(spark, "gold_build")
@@ -394,6 +409,14 @@ def ship_delay_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return predictions.select("sls_ord_num", "sls_prd_key", "sls_cust_id", "ship_days", "predicted_ship_days")
 
 
+REPEAT_CUTOFF = dt.date(2026, 1, 1)
+
+
+def repeat_purchase_model(spark: SparkSession, source_dir: str, cutoff: dt.date = REPEAT_CUTOFF) -> DataFrame:
+    """Each customer's learned chance of ordering again on or after a date."""
+    return learning.repeat_purchase_scores(read_raw(spark, source_dir, S.SALES), cutoff)
+
+
 def monthly_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Next three months of quantity per product category."""
     layers = Layers(spark, source_dir)

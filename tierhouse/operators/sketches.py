@@ -75,10 +75,13 @@ def frequent_items(df: DataFrame, item: str, min_share: float, name: str = "shar
             .select(item, (F.col("_n") / F.lit(float(total))).alias(name)))
 
 
-def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each row independently with probability ``fraction``.
+def bernoulli_sample(files: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Keep each row of a file-based table independently with probability ``fraction``.
 
-    Exact repeats are drawn separately; the same seed over the same input
-    layout gives the same sample.
+    The draw hashes the seed with the row's file and its position there, so
+    exact repeats are drawn separately and the same seed gives the same rows
+    however Spark splits the files. ``files`` must come straight from the
+    reader, before any join or aggregate.
     """
-    return df.where(F.rand(seed) < F.lit(fraction))
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index")), F.lit(1 << 32))
+    return files.where(draw < int(fraction * (1 << 32)))

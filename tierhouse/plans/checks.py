@@ -7,10 +7,10 @@ key holding a third of the rows costs the same as any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.cleanse import usable_int_date
+from tierhouse.functions.cleanse import parse_int_date, usable_int_date
 from tierhouse.operators.keys import key_violations
 from tierhouse import schemas as S
 from tierhouse.operators.quality import INT32, conform_schema, quarantine_split, rule_counts
@@ -70,6 +70,33 @@ def quarantine_sales(raw_sales: DataFrame) -> DataFrame:
     return quarantine_split(raw_sales, sales_rules())
 
 
+def write_zones(tagged: DataFrame, folder: str) -> DataFrame:
+    """Write rows tagged with their ``zone`` to one subfolder per zone of the
+    new ``folder``, in one pass, and return both zones as written."""
+    tagged.write.partitionBy("zone").parquet(folder)
+    return tagged.sparkSession.read.schema(tagged.schema).parquet(folder).select(*tagged.columns)
+
+
+def reconcile_sales_layers(raw_sales: DataFrame, silver_sales: DataFrame, fact_sales: DataFrame) -> DataFrame:
+    """Per order month (NULL: no order date): lines and revenue in the raw,
+    silver and gold layers, and the lines that repeated dimension rows add.
+
+    Each layer is reduced to months before the three are put together.
+    """
+    def monthly(df: DataFrame, date: Column, amount: str, **sums: str) -> DataFrame:
+        by_month = df.groupBy(F.trunc(date, "month").alias("order_month")).agg(
+            F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum(F.col(amount).cast("long")), F.lit(0)).alias("amount"))
+        names = ("raw_lines", "fact_lines", "raw_sales", "silver_sales", "fact_sales")
+        return by_month.select("order_month", *[(F.col(sums[n]) if n in sums else F.lit(0)).cast("long").alias(n) for n in names])
+
+    parts = (monthly(raw_sales, parse_int_date("sls_order_dt"), "sls_sales", raw_lines="lines", raw_sales="amount")
+             .unionByName(monthly(silver_sales, F.col("sls_order_dt"), "sls_sales", silver_sales="amount"))
+             .unionByName(monthly(fact_sales, F.col("order_date"), "sales_amount", fact_lines="lines", fact_sales="amount")))
+    total = parts.groupBy("order_month").agg(*[F.sum(c).alias(c) for c in parts.columns[1:]])
+    return total.select("order_month", "raw_lines", "fact_lines", (F.col("fact_lines") - F.col("raw_lines")).alias("extra_lines"),
+                        "raw_sales", "silver_sales", "fact_sales")
+
+
 def sales_date_rules():
     order, ship, due, ok_order, ok_ship, ok_due = _date_rules()
     # Usable yyyyMMdd integers compare in date order.

@@ -1,90 +1,2 @@
--- Exported sales fact, as read back: silver sales with product and customer natural keys swapped for surrogate keys.
-WITH c AS (
-  SELECT cst_id, cst_key,
-         trim(cst_firstname, ' ') AS cst_firstname,
-         trim(cst_lastname, ' ') AS cst_lastname,
-         CASE upper(trim(cst_marital_status, ' ')) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married' ELSE 'n/a' END AS cst_marital_status,
-         CASE upper(trim(cst_gndr, ' ')) WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male' ELSE 'n/a' END AS cst_gndr,
-         cst_create_date
-  FROM (
-    SELECT *, row_number() OVER (
-        PARTITION BY cst_id
-        ORDER BY cst_create_date DESC NULLS LAST, cst_key ASC NULLS FIRST, cst_firstname ASC NULLS FIRST,
-                 cst_lastname ASC NULLS FIRST, cst_marital_status ASC NULLS FIRST, cst_gndr ASC NULLS FIRST) AS rn
-    FROM crm_cust_info WHERE cst_id IS NOT NULL
-  ) WHERE rn = 1
-),
-d AS (
-  SELECT CASE WHEN starts_with(cid, 'NAS') THEN substring(cid, 4) ELSE cid END AS cid,
-         CASE WHEN bdate > DATE '2026-12-31' THEN NULL ELSE bdate END AS bdate,
-         CASE WHEN upper(trim(gen, ' ')) IN ('F', 'FEMALE') THEN 'Female'
-              WHEN upper(trim(gen, ' ')) IN ('M', 'MALE') THEN 'Male' ELSE 'n/a' END AS gen
-  FROM erp_cust_az12
-),
-l AS (
-  SELECT replace(cid, '-', '') AS cid,
-         CASE WHEN country IS NULL OR trim(country, ' ') = '' THEN 'n/a'
-              WHEN trim(country, ' ') = 'DE' THEN 'Germany'
-              WHEN trim(country, ' ') IN ('US', 'USA') THEN 'United States'
-              ELSE trim(country, ' ') END AS country
-  FROM erp_loc_a101
-),
-dc AS (
-  SELECT c.cst_id AS customer_id, c.cst_key AS customer_number, c.cst_firstname AS first_name, c.cst_lastname AS last_name,
-         l.country, c.cst_marital_status AS marital_status,
-         CASE WHEN c.cst_gndr <> 'n/a' THEN c.cst_gndr ELSE coalesce(d.gen, 'n/a') END AS gender,
-         d.bdate AS birthdate, c.cst_create_date AS create_date
-  FROM c LEFT JOIN d ON d.cid = c.cst_key LEFT JOIN l ON l.cid = c.cst_key
-),
-dimc AS (
-  SELECT row_number() OVER (ORDER BY customer_id NULLS FIRST, customer_number NULLS FIRST, first_name NULLS FIRST,
-           last_name NULLS FIRST, country NULLS FIRST, marital_status NULLS FIRST, gender NULLS FIRST,
-           birthdate NULLS FIRST, create_date NULLS FIRST) AS customer_key, *
-  FROM dc
-),
-p AS (
-  SELECT prd_id,
-         replace(substring(prd_key, 1, 5), '-', '_') AS cat_id,
-         substring(prd_key, 7) AS prd_key,
-         prd_nm,
-         coalesce(prd_cost, 0)::DECIMAL(18,0) AS prd_cost,
-         CASE upper(trim(prd_line, ' ')) WHEN 'M' THEN 'Mountain' WHEN 'R' THEN 'Road'
-              WHEN 'S' THEN 'Other Sales' WHEN 'T' THEN 'Touring' ELSE 'n/a' END AS prd_line,
-         prd_start_dt,
-         (lead(prd_start_dt) OVER (PARTITION BY prd_key ORDER BY prd_start_dt ASC NULLS FIRST, prd_id) - 1) AS prd_end_dt
-  FROM crm_prd_info
-),
-k AS (
-  SELECT id, cat, subcat, maintenance FROM erp_px_cat_g1v2
-),
-dp AS (
-  SELECT p.prd_id AS product_id, p.prd_key AS product_number, p.prd_nm AS product_name, p.cat_id AS category_id,
-         k.cat AS category, k.subcat AS subcategory, k.maintenance, p.prd_cost AS cost, p.prd_line AS product_line,
-         p.prd_start_dt AS start_date
-  FROM p LEFT JOIN k ON k.id = p.cat_id WHERE p.prd_end_dt IS NULL
-),
-dimp AS (
-  SELECT row_number() OVER (ORDER BY start_date NULLS FIRST, product_number NULLS FIRST, product_id NULLS FIRST,
-           product_name NULLS FIRST, category_id NULLS FIRST, category NULLS FIRST, subcategory NULLS FIRST,
-           maintenance NULLS FIRST, cost NULLS FIRST, product_line NULLS FIRST) AS product_key, *
-  FROM dp
-),
-s AS (
-  SELECT sls_ord_num, sls_prd_key, sls_cust_id,
-         CASE WHEN sls_order_dt IS NULL OR sls_order_dt = 0 OR length(sls_order_dt::VARCHAR) <> 8 THEN NULL
-              ELSE strptime(sls_order_dt::VARCHAR, '%Y%m%d')::DATE END AS sls_order_dt,
-         CASE WHEN sls_ship_dt IS NULL OR sls_ship_dt = 0 OR length(sls_ship_dt::VARCHAR) <> 8 THEN NULL
-              ELSE strptime(sls_ship_dt::VARCHAR, '%Y%m%d')::DATE END AS sls_ship_dt,
-         CASE WHEN sls_due_dt IS NULL OR sls_due_dt = 0 OR length(sls_due_dt::VARCHAR) <> 8 THEN NULL
-              ELSE strptime(sls_due_dt::VARCHAR, '%Y%m%d')::DATE END AS sls_due_dt,
-         CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales <> sls_quantity * abs(sls_price)
-              THEN sls_quantity * abs(sls_price) ELSE sls_sales END::INTEGER AS sls_sales,
-         sls_quantity,
-         CASE WHEN sls_price IS NULL OR sls_price <= 0 THEN sls_sales // nullif(sls_quantity, 0)
-              ELSE sls_price END::INTEGER AS sls_price
-  FROM crm_sales_details
-)
-SELECT s.sls_ord_num AS order_number, dimp.product_key, dimc.customer_key, s.sls_order_dt AS order_date,
-       s.sls_ship_dt AS shipping_date, s.sls_due_dt AS due_date, s.sls_sales AS sales_amount,
-       s.sls_quantity AS quantity, s.sls_price AS price
-FROM s LEFT JOIN dimp ON dimp.product_number = s.sls_prd_key LEFT JOIN dimc ON dimc.customer_id = s.sls_cust_id
+-- The exported sales fact, as read back.
+SELECT * FROM <<fact_sales>>

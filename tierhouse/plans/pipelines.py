@@ -126,26 +126,21 @@ GOLD_TABLES = ["dim_customers", "dim_products", "fact_sales"]
 
 
 def build_gold(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """Write the two dimensions and the fact as one unit.
+    """Write the two dimensions and the fact as one release.
 
-    All three versions are written first and published together; the fact
-    is built from the dimension versions just written, so it always carries
-    their keys. If any write fails, the previously published gold stays.
+    The fact is built from the dimensions just written, so it always carries
+    their keys, and readers see all three change at once. If any write fails,
+    the previously published gold stays.
     """
     s = WarehouseTables(wh, "silver")
-    versions, rows = {}, {}
-    obs = {t: Observation(f"gold_{t}") for t in GOLD_TABLES}
-
-    def write(table: str, df: DataFrame) -> DataFrame:
-        versions[table] = wh.write_version("gold", table, df.observe(obs[table], F.count(F.lit(1)).alias("rows")))
-        rows[table] = int(obs[table].get["rows"])
-        return spark.table(versions[table])
-
-    dim_c = write("dim_customers", gold.dim_customers(s[S.CUSTOMERS], s[S.DEMOGRAPHICS], s[S.LOCATIONS]))
-    dim_p = write("dim_products", gold.dim_products(s[S.PRODUCTS], s[S.CATEGORIES]))
-    write("fact_sales", gold.fact_sales(s[S.SALES], dim_p, dim_c))
-    wh.publish("gold", versions)
-    return spark.createDataFrame([(t, rows[t]) for t in GOLD_TABLES], "table_name string, rows_written long")
+    release = time.time_ns()
+    dim_c = wh.write_release("gold", "dim_customers", gold.dim_customers(s[S.CUSTOMERS], s[S.DEMOGRAPHICS], s[S.LOCATIONS]), release)
+    dim_p = wh.write_release("gold", "dim_products", gold.dim_products(s[S.PRODUCTS], s[S.CATEGORIES]), release)
+    fact = wh.write_release("gold", "fact_sales", gold.fact_sales(s[S.SALES], dim_p, dim_c), release)
+    wh.publish_release("gold", GOLD_TABLES, release)
+    # Row counts come from the Parquet footers.
+    rows = [(table, df.count()) for table, df in zip(GOLD_TABLES, (dim_c, dim_p, fact))]
+    return spark.createDataFrame(rows, "table_name string, rows_written long")
 
 
 CSV_TEXT = {"header": "true", "dateFormat": "yyyy-MM-dd", "escape": '"', "ignoreLeadingWhiteSpace": "false",

@@ -14,8 +14,10 @@ from __future__ import annotations
 import logging
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +31,7 @@ class Warehouse:
         self.name = name
         self._current: dict[tuple[str, str], str] = {}
         self._made: set[str] = set()
+        self._bucket_versions: dict[tuple[str, str, int], list[int]] = {}
         for layer in LAYERS:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` "
                       f"LOCATION '{self.root}/{layer}'")
@@ -59,23 +62,25 @@ class Warehouse:
             self._made.discard(previous)
         return self.read(layer, table)
 
-    def write_version(self, layer: str, table: str, df: DataFrame) -> str:
-        """Write a new version without publishing it; see :meth:`publish`."""
-        target = self.qualified(layer, self._new_version(table))
-        df.write.format("parquet").saveAsTable(target)
-        self._made.add(target)
-        return target
-
-    def publish(self, layer: str, versions: dict[str, str]) -> None:
-        """Point each table's view at its new version, after all were written."""
-        for table, target in versions.items():
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, table)} AS SELECT * FROM {target}")
-        for table, target in versions.items():
-            previous = self._current.get((layer, table))
-            self._current[(layer, table)] = target
-            if previous and previous in self._made:
-                self.spark.sql(f"DROP TABLE IF EXISTS {previous}")
-                self._made.discard(previous)
+    def write_release(self, layer: str, table: str, df: DataFrame, release: int) -> DataFrame:
+        """Write ``table`` as part of a release, unseen by its readers until
+        :meth:`publish_release`; returns the rows as written."""
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        self.batch_table(layer, f"{table}__releases", columns)
+        self.write_batch(layer, f"{table}__releases", df, release)
+        return self.read(layer, f"{table}__releases").where(F.col("batch_id") == release).drop("batch_id")
+
+    def publish_release(self, layer: str, tables: Sequence[str], release: int) -> None:
+        """Show the release's tables to readers, all at once: their views
+        follow one pointer, which a single small write moves. Earlier
+        releases stay, as partitions of ``<table>__releases``."""
+        pointer = self.batch_table(layer, "published_releases", "tables string")
+        for table in tables:
+            source = self.qualified(layer, f"{table}__releases")
+            columns = ", ".join(f"`{c}`" for c in self.spark.table(source).columns if c != "batch_id")
+            self.publish_sql_view(layer, table, f"SELECT {columns} FROM {source} "
+                                                f"WHERE batch_id = (SELECT max(batch_id) FROM {pointer})")
+        self.write_batch(layer, "published_releases", self.spark.createDataFrame([(", ".join(tables),)], "tables string").coalesce(1), release)
 
     def publish_sql_view(self, layer: str, name: str, sql: str) -> None:
         """Expose a SQL query as a live view: nothing is copied, the text is
@@ -129,30 +134,52 @@ class Warehouse:
             session.catalog.dropTempView(view)
 
     def bucketed_table(self, layer: str, table: str, schema: str, buckets_column: str = "key_bucket") -> str:
-        """Create (once) a state table partitioned by a hash bucket of its key;
-        ``schema`` is a DDL column list without the bucket column."""
+        """Create (once) a state table kept in hash buckets of its key;
+        ``schema`` is a DDL column list without the bucket column.
+
+        Each write of a bucket is a partition of its own. The table is a view
+        of the newest committed write of every bucket; its filter is on
+        partition columns alone, so older writes are never scanned.
+        """
         name = self.qualified(layer, table)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}, {buckets_column} INT) "
-                       f"USING parquet PARTITIONED BY ({buckets_column})")
+        rows, commits = self.qualified(layer, f"{table}__buckets"), self.qualified(layer, f"{table}__commits")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {rows} ({schema}, {buckets_column} INT, version BIGINT) "
+                       f"USING parquet PARTITIONED BY ({buckets_column}, version)")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {commits} (bucket INT, version BIGINT) USING parquet")
+        columns = ", ".join(f"`{c}`" for c in self.spark.table(rows).columns if c != "version")
+        newest = f"SELECT collect_list(concat(bucket, '/', version)) FROM (SELECT bucket, max(version) AS version FROM {commits} GROUP BY bucket)"
+        self.publish_sql_view(layer, table, f"SELECT {columns} FROM {rows} "
+                                            f"WHERE array_contains(({newest}), concat({buckets_column}, '/', version))")
         return name
 
     def overwrite_buckets(self, layer: str, table: str, df: DataFrame, buckets_column: str = "key_bucket") -> None:
-        """Replace exactly the bucket partitions present in ``df``.
+        """Replace exactly the buckets present in ``df``.
 
-        ``df`` is checkpointed first: it may read the partitions it replaces.
-        Other buckets are not touched, so the cost follows the batch, not the
-        table.
+        The new buckets are written beside the old ones and then committed by
+        one small write, so a crash at any point leaves the old contents
+        whole. Other buckets are not touched: the cost follows the batch, not
+        the table. Of the writes made in this run, those superseded before
+        the last commit are dropped.
         """
         session = df.sparkSession
-        name = self.qualified(layer, table)
-        columns = [c for c in session.table(name).columns]
-        pinned = df.select(*columns).checkpoint(eager=True)
-        previous = session.conf.get("spark.sql.sources.partitionOverwriteMode")
-        session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            pinned.write.insertInto(name, overwrite=True)
-        finally:
-            session.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        version = time.time_ns()
+        rows = f"{table}__buckets"
+        columns = [c for c in session.table(self.qualified(layer, rows)).columns if c != "version"]
+        df.select(*columns, F.lit(version).alias("version")).write.insertInto(self.qualified(layer, rows))
+        written = session.table(self.qualified(layer, rows)).where(F.col("version") == version)
+        # One row per bucket, in one file: the commit happens whole or not at all.
+        commit = written.select(F.col(buckets_column).alias("bucket"), "version").distinct().coalesce(1).persist()
+        commit.write.insertInto(self.qualified(layer, f"{table}__commits"))
+        self._drop_superseded(layer, rows, buckets_column, [r.bucket for r in commit.collect()], version)
+        commit.unpersist()
+
+    def _drop_superseded(self, layer: str, rows: str, buckets_column: str, buckets: list[int], version: int) -> None:
+        for bucket in buckets:
+            made = self._bucket_versions.setdefault((layer, rows, bucket), [])
+            made.append(version)
+            while len(made) > 2:  # the last but one may still be read
+                self.spark.sql(f"ALTER TABLE {self.qualified(layer, rows)} DROP IF EXISTS "
+                               f"PARTITION ({buckets_column} = {bucket}, version = {made.pop(0)})")
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
