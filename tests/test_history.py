@@ -19,11 +19,11 @@ def _rows(spark):
     return spark.createDataFrame(data, "id long, k string, start date, v long")
 
 
-@pytest.mark.parametrize("rows_per_bucket", [None, 30])
-def test_neighbours_match_windows(spark, rows_per_bucket):
+@pytest.mark.parametrize("partitions", [None, 1, 12])
+def test_neighbours_match_windows(spark, partitions):
     df = _rows(spark)
     got = with_neighbours(df, "k", ["start", "id"], ["v"], want_next=True, want_prev=True,
-                          rows_per_bucket=rows_per_bucket)
+                          partitions=partitions)
     w = Window.partitionBy("k").orderBy(F.col("start").asc_nulls_first(), "id")
     want = df.select("id", F.lead("v").over(w).alias("n"), F.lag("v").over(w).alias("p"),
                      F.lead("id").over(w).isNotNull().alias("hn"), F.lag("id").over(w).isNotNull().alias("hp"))
@@ -33,6 +33,6 @@ def test_neighbours_match_windows(spark, rows_per_bucket):
 
 def test_bucketed_intervals_match(spark):
     df = _rows(spark).withColumn("end", F.lit(None).cast("date"))
-    a = close_intervals(df, "k", "start", "end", ["id"], rows_per_bucket=25)
+    a = close_intervals(df, "k", "start", "end", ["id"], partitions=12)
     b = close_intervals(df, "k", "start", "end", ["id"])
     assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)

@@ -14,11 +14,11 @@ def _rows(spark):
     return spark.createDataFrame(data, "a int, b string, c int")
 
 
-@pytest.mark.parametrize("rows_per_bucket", [1_000_000, 40, 7])
-def test_matches_global_row_number(spark, rows_per_bucket):
+@pytest.mark.parametrize("partitions", [None, 1, 8, 43])
+def test_matches_global_row_number(spark, partitions):
     df = _rows(spark)
     order = ["a", "b", "c"]
-    got = surrogate_key(df, order, "k", rows_per_bucket=rows_per_bucket)
+    got = surrogate_key(df, order, "k", partitions=partitions)
     w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order])
     want = df.withColumn("k", F.row_number().over(w))
     assert sorted(got.select("k", *order).collect()) == sorted(want.select("k", *order).collect())
@@ -35,13 +35,13 @@ def test_sql_numbering_matches(spark):
     sql = numbered_sql("SELECT * FROM key_rows", ["a", "b", "c"], order, "k",
                        bucket_sql(bounds, [df.schema[c] for c in order]))
     got = spark.sql(sql)
-    want = surrogate_key(df, order, "k", rows_per_bucket=1_000_000)
+    want = surrogate_key(df, order, "k")
     assert sorted(got.collect()) == sorted(want.collect())
 
 
 def test_plan_has_no_single_partition_exchange(spark, capsys):
     df = _rows(spark)
-    keyed = surrogate_key(df, ["a", "b", "c"], "k", rows_per_bucket=40)
+    keyed = surrogate_key(df, ["a", "b", "c"], "k", partitions=8)
     keyed.explain()
     plan = capsys.readouterr().out
     # Only the per-bucket offsets (one row per bucket) may be numbered in one partition.
@@ -56,5 +56,5 @@ def test_many_buckets_on_dimension_rows(spark, odd_dir):
     layers = Layers(spark, odd_dir)
     rows = gold.dim_products_unkeyed(layers.products, layers.categories)
     one = surrogate_key(rows, PRODUCT_ORDER, "k")
-    many = surrogate_key(rows, PRODUCT_ORDER, "k", rows_per_bucket=15)
+    many = surrogate_key(rows, PRODUCT_ORDER, "k", partitions=20)
     assert sorted(map(tuple, one.collect()), key=repr) == sorted(map(tuple, many.collect()), key=repr)

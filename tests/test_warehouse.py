@@ -69,6 +69,21 @@ def test_batch_replay_adds_nothing(spark):
     assert wh.read("bronze", "b").count() == 6
 
 
+def test_batches_written_in_one_pass_replace_only_themselves(spark):
+    wh = _wh(spark)
+    wh.batch_table("bronze", "rows", "v long")
+    wh.write_batches("bronze", "rows", spark.sql("select id as v, id % 3 as batch_id from range(9)"))
+    wh.write_batches("bronze", "rows", spark.sql("select 100 + id as v, 1L as batch_id from range(2)"))
+    assert sorted(map(tuple, wh.read("bronze", "rows").collect())) == [(0, 0), (2, 2), (3, 0), (5, 2), (6, 0), (8, 2), (100, 1), (101, 1)]
+
+
+def test_a_state_table_keeps_its_number_of_buckets(spark):
+    wh = _wh(spark)
+    wh.bucketed_table("silver", "state", "id long", buckets=7)
+    wh.bucketed_table("silver", "state", "id long")
+    assert wh.bucket_count("silver", "state") == 7
+
+
 def test_merges_are_idempotent_and_match_full_build(spark, small_dir):
     raw = RawTables(spark, small_dir)[S.CUSTOMERS]
     state = silver.latest_customers(raw.where(F.col("cst_create_date") < dt.date(2020, 1, 1)))

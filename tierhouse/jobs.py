@@ -137,7 +137,8 @@ def drill_down_suspect_customers(spark: SparkSession, source_dir: str) -> DataFr
 def gold_key_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Natural keys that repeat or are missing in the gold dimensions."""
     layers = Layers(spark, source_dir)
-    return checks.gold_key_checks(layers.dim_customers, layers.dim_products)
+    return checks.gold_key_checks(gold.dim_customers_unkeyed(layers.customers, layers.demographics, layers.locations),
+                                  gold.dim_products_unkeyed(layers.products, layers.categories))
 
 
 def quarantine_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -159,7 +160,8 @@ def reconcile_sales_layers(spark: SparkSession, source_dir: str) -> DataFrame:
 def orphan_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver sales lines whose product or customer has no dimension row."""
     layers = Layers(spark, source_dir)
-    return checks.orphan_sales(layers.sales, layers.dim_products, layers.dim_customers)
+    return checks.orphan_sales(layers.sales, gold.dim_products_unkeyed(layers.products, layers.categories),
+                               gold.dim_customers_unkeyed(layers.customers, layers.demographics, layers.locations))
 
 
 def conform_customer_schema(spark: SparkSession, source_dir: str) -> DataFrame:

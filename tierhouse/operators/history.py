@@ -1,12 +1,11 @@
 """Version histories: next and previous rows of the same key.
 
 ``with_neighbours`` returns, for every row, values of the next and/or
-previous row of the same key in a total order. The input is cut into range buckets along
-``(key, order...)`` (boundaries from a bounded sample, see
-:mod:`tierhouse.operators.keys`), so a key that holds a third of all rows is
-spread over many buckets and tasks: each bucket is ordered by a window, and
-the rows at a bucket's edge take their neighbour from the first or last row
-of the adjacent bucket (one row per bucket, broadcast).
+previous row of the same key in a total order. Rows are range-partitioned along
+``(key, order...)`` (see :func:`tierhouse.operators.keys.in_order`), so a key that
+holds a third of all rows is spread over many partitions and tasks. Rows at a
+partition's edge take their neighbour from the first or last row of the adjacent
+one (one row per partition, broadcast).
 """
 
 from __future__ import annotations
@@ -16,43 +15,33 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierhouse.operators.keys import BUCKET, bucket_bounds, bucket_column
+from tierhouse.operators.keys import PARTITION, PLACE, in_order
 
 KEY = "_nk"
 
 
-def _order_cols(order: Sequence[str]) -> list[Column]:
-    return [F.col(c).asc_nulls_first() for c in order]
-
-
 def with_neighbours(df: DataFrame, key: "str | Column", order: Sequence[str], values: Sequence[str],
                     want_next: bool = True, want_prev: bool = False,
-                    rows_per_bucket: int | None = None) -> DataFrame:
+                    partitions: int | None = None) -> DataFrame:
     """Add ``_next_<v>`` / ``_prev_<v>`` for each ``v`` in ``values`` plus
     ``_has_next`` / ``_has_prev``. ``order`` (ascending, NULLs first) must
     order rows of a key totally, or tied rows must agree on ``values``.
     NULL keys form one group."""
     key_col = F.col(key) if isinstance(key, str) else key
     cols = df.columns
-    base = df.withColumn(KEY, key_col)
+    rows = in_order(df.withColumn(KEY, key_col), [KEY, *order], partitions)
     payload = F.struct(F.col(KEY).alias("k"), *[F.col(v).alias(v) for v in values])
-    kwargs = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
-    sort_cols = [KEY] + list(order)
-    bounds = bucket_bounds(base, sort_cols, **kwargs)
-    tagged = base.withColumn(BUCKET, bucket_column(bounds, [base.schema[c] for c in sort_cols]))
-    w = Window.partitionBy(BUCKET).orderBy(*_order_cols(sort_cols))
-    edge_key = F.struct(*[F.col(c) for c in sort_cols], payload.alias("p"))
-    # One row per bucket: its first and last row, and those of its neighbours.
-    edges = tagged.groupBy(BUCKET).agg(F.min(edge_key).alias("_first"), F.max(edge_key).alias("_last"))
-    ew = Window.orderBy(BUCKET)
-    edges = edges.select(BUCKET, F.lead("_first.p").over(ew).alias("_next_first"),
-                         F.lag("_last.p").over(ew).alias("_prev_last"))
-    out = tagged
+    w = Window.partitionBy(PARTITION).orderBy(PLACE)
+    # One row per partition: what its neighbours hold next to it.
+    edges = rows.groupBy(PARTITION).agg(F.min_by(payload, PLACE).alias("_first"), F.max_by(payload, PLACE).alias("_last"))
+    ew = Window.orderBy(PARTITION)
+    edges = edges.select(PARTITION, F.lead("_first").over(ew).alias("_next_first"), F.lag("_last").over(ew).alias("_prev_last"))
+    out = rows
     if want_next:
         out = out.withColumn("_nx_in", F.lead(payload).over(w))
     if want_prev:
         out = out.withColumn("_pv_in", F.lag(payload).over(w))
-    out = out.join(F.broadcast(edges), BUCKET)
+    out = out.join(F.broadcast(edges), PARTITION)
     if want_next:
         out = out.withColumn("_nx", F.coalesce(F.col("_nx_in"), F.col("_next_first")))
     if want_prev:
@@ -72,9 +61,9 @@ def _finish(out: DataFrame, cols, values, want_next, want_prev) -> DataFrame:
 
 
 def close_intervals(df: DataFrame, key: "str | Column", start: str, end: str,
-                    tiebreak: Sequence[str], rows_per_bucket: int | None = None) -> DataFrame:
+                    tiebreak: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Replace ``end`` by the next version's start minus one day (NULL for
     the last version); versions order by start (NULLs first), then
     ``tiebreak``. The source end date is discarded."""
-    n = with_neighbours(df, key, [start, *tiebreak], [start], rows_per_bucket=rows_per_bucket)
+    n = with_neighbours(df, key, [start, *tiebreak], [start], partitions=partitions)
     return n.withColumn(end, F.date_sub(F.col(f"_next_{start}"), 1)).drop(f"_next_{start}", "_has_next")

@@ -2,11 +2,13 @@
 
 ``surrogate_key`` numbers every row 1..N in a total order without the
 single-partition exchange that ``row_number().over(Window.orderBy(...))``
-plans. Rows are cut into range buckets by a few sampled boundary tuples
-(compared as structs, so multi-column orders and NULLs-first work), each
-bucket is numbered by a window partitioned by bucket, and a running total of
-the bucket sizes (one row per bucket, a proven bound) is broadcast as the
-offset. The plan is deterministic, so it can also back a live view.
+plans. Rows are range-partitioned and sorted by Spark and written once; a
+running total of the partition sizes (one row per partition) is broadcast as
+the offset.
+
+A live view can't write anything, so its SQL text cuts the rows into range
+buckets by a few boundary tuples sampled when the view is published
+(``bucket_bounds``, ``bucket_sql``, ``numbered_sql``). The keys are the same.
 """
 
 from __future__ import annotations
@@ -14,22 +16,19 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierhouse.session import shared_dir
+from tierhouse.session import write_once
 
+PARTITION, PLACE = "_range", "_place"
 BUCKET = "_key_bucket"
 ROWS_PER_BUCKET = 250_000
 MAX_BUCKETS = 4096
 SAMPLES_PER_BUCKET = 32
 
 
-def _literal_struct(row, fields: Sequence[T.StructField]) -> Column:
-    return F.struct(*[F.lit(row[i]).cast(f.dataType).alias(f.name) for i, f in enumerate(fields)])
-
-
 def _tree(bounds: list, test, leaf):
     """A balanced tree over bucket ids: log2(#bounds) tests per row."""
     def build(lo: int, hi: int):
@@ -68,15 +67,6 @@ def bucket_bounds(df: DataFrame, order_cols: Sequence[str], rows_per_bucket: int
     return picks
 
 
-def bucket_column(bounds: list, fields: Sequence[T.StructField]) -> Column:
-    """Bucket id of each row for ``bounds`` (see :func:`bucket_bounds`)."""
-    if not bounds:
-        return F.lit(0)
-    key = F.struct(*[F.col(f.name) for f in fields])
-    return _tree(bounds, lambda b, lo, hi: F.when(key < _literal_struct(b, fields), lo).otherwise(hi),
-                 lambda i: F.lit(i))
-
-
 def sql_literal(value, dtype: T.DataType) -> str:
     """A Spark SQL literal of ``value`` typed as ``dtype``."""
     type_name = dtype.simpleString()
@@ -94,7 +84,7 @@ def sql_literal(value, dtype: T.DataType) -> str:
 
 
 def bucket_sql(bounds: list, fields: Sequence[T.StructField]) -> str:
-    """SQL text of :func:`bucket_column`, for views defined in SQL."""
+    """SQL text of each row's bucket id for ``bounds`` (see :func:`bucket_bounds`)."""
     if not bounds:
         return "0"
     key = "named_struct(" + ", ".join(f"'{f.name}', `{f.name}`" for f in fields) + ")"
@@ -105,16 +95,9 @@ def bucket_sql(bounds: list, fields: Sequence[T.StructField]) -> str:
     return _tree(bounds, lambda b, lo, hi: f"CASE WHEN {key} < {lit(b)} THEN {lo} ELSE {hi} END", str)
 
 
-def range_buckets(df: DataFrame, order_cols: Sequence[str], rows_per_bucket: int = ROWS_PER_BUCKET,
-                  max_buckets: int = MAX_BUCKETS, seed: int = 7) -> Column:
-    """A bucket id that never decreases along ``order_cols``."""
-    bounds = bucket_bounds(df, order_cols, rows_per_bucket, max_buckets, seed)
-    return bucket_column(bounds, [df.schema[c] for c in order_cols])
-
-
 def numbered_sql(source_sql: str, columns: Sequence[str], order_cols: Sequence[str], name: str,
                  bucket_expr: str) -> str:
-    """SQL of :func:`surrogate_key` over ``source_sql`` for a live view."""
+    """SQL that numbers ``source_sql`` as :func:`surrogate_key` does, for a live view."""
     cols = ", ".join(f"`{c}`" for c in columns)
     order = ", ".join(f"`{c}` ASC NULLS FIRST" for c in order_cols)
     return (
@@ -128,34 +111,34 @@ def numbered_sql(source_sql: str, columns: Sequence[str], order_cols: Sequence[s
         f"FROM _b JOIN _offsets ON _b.{BUCKET} = _offsets.{BUCKET}")
 
 
-def surrogate_key(df: DataFrame, order_cols: Sequence[str], name: str,
-                  rows_per_bucket: int = ROWS_PER_BUCKET, max_buckets: int = MAX_BUCKETS,
-                  materialize: bool = True) -> DataFrame:
+def in_order(df: DataFrame, order_cols: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """``df`` written once in the given order (ascending, NULLs first), with
+    each row's range partition as ``PARTITION`` and its place there, from 0,
+    as ``PLACE``.
+
+    Spark samples the ranges, so their size follows the number of shuffle
+    partitions however many rows there are and however hot a leading key
+    is. Rows equal in every order column share a range.
+    """
+    order = [F.col(c).asc_nulls_first() for c in order_cols]
+    ranged = df.repartitionByRange(*([partitions] if partitions else []), *order).sortWithinPartitions(*order)
+    # These ids hold the partition in their upper bits and a running number in the lower 33.
+    rows = write_once(ranged.withColumn(PLACE, F.monotonically_increasing_id()), "ordered")
+    return rows.withColumns({PARTITION: F.shiftright(PLACE, 33), PLACE: F.col(PLACE).bitwiseAND(F.lit((1 << 33) - 1))})
+
+
+def surrogate_key(df: DataFrame, order_cols: Sequence[str], name: str, partitions: int | None = None) -> DataFrame:
     """Prepend ``name``: 1..N by ``order_cols`` ascending, NULLs first.
 
     Rows equal in every order column are interchangeable, so include all
     output columns in ``order_cols`` for a fully determined numbering.
-
-    With ``materialize`` the input is first checkpointed to the shared
-    checkpoint folder, so the count, the boundary sample and the numbering
-    read it once each instead of recomputing its plan three times.
     """
-    if materialize:
-        shared_dir(df.sparkSession)
-        df = df.checkpoint(eager=True)
-    bounds = bucket_bounds(df, order_cols, rows_per_bucket, max_buckets)
-    order = [F.col(c).asc_nulls_first() for c in order_cols]
-    tagged = df.withColumn(BUCKET, bucket_column(bounds, [df.schema[c] for c in order_cols]))
-    sizes = tagged.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_rows"))
-    # One row per bucket (at most max_buckets): safe to number in one task.
-    offsets = sizes.select(
-        BUCKET,
-        F.coalesce(F.sum("_rows").over(Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(BUCKET).orderBy(*order)
-    numbered = tagged.withColumn("_rn", F.row_number().over(within))
-    return (numbered.join(F.broadcast(offsets), BUCKET)
-            .select((F.col("_offset") + F.col("_rn")).cast("long").alias(name), *df.columns))
+    rows = in_order(df, order_cols, partitions)
+    sizes = rows.groupBy(PARTITION).agg(F.count(F.lit(1)).alias("_rows"))
+    before = F.sum("_rows").over(Window.orderBy(PARTITION).rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select(PARTITION, F.coalesce(before, F.lit(0)).alias("_offset"))  # one row per partition
+    return (rows.join(F.broadcast(offsets), PARTITION)
+            .select((F.col("_offset") + F.col(PLACE) + 1).cast("long").alias(name), *df.columns))
 
 
 def key_violations(df: DataFrame, keys: Sequence[str], count_name: str = "row_count") -> DataFrame:

@@ -16,6 +16,8 @@ from tierhouse import schemas as S
 from tierhouse.operators.dedup import keep_latest
 from tierhouse.operators.history import close_intervals
 from tierhouse.plans import silver
+from tierhouse.profiles import get_profile
+from tierhouse.sources.tables import BUCKETS
 
 
 def merge_latest_customers(state: DataFrame, newer_raw: DataFrame) -> DataFrame:
@@ -45,29 +47,28 @@ def merge_product_history(history: DataFrame, new_raw: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- bucketed state tables
 
-STATE_BUCKETS = 64
 BUCKET_COL = "key_bucket"
 CUSTOMER_STATE = "crm_cust_info_state"
 PRODUCT_HISTORY = "crm_prd_info_history"
 SILVER_CUSTOMER_COLUMNS = ["cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
 
 
-def key_bucket(key: str, buckets: int = STATE_BUCKETS):
+def key_bucket(key: str, buckets: int):
     """Hash bucket of a key (NULL keys share one bucket)."""
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
 def _touched(df: DataFrame) -> list:
-    return [r[0] for r in df.select(BUCKET_COL).distinct().collect()]  # at most STATE_BUCKETS ids
+    return [r[0] for r in df.select(BUCKET_COL).distinct().collect()]  # one id per bucket of the table
 
 
 def merge_into_state(wh, layer: str, table: str, batch: DataFrame, key: str, order,
-                     derive=None, buckets: int = STATE_BUCKETS) -> None:
+                     derive=None) -> None:
     """Merge ``batch`` into the bucketed state table by ``key``, keeping the
     best row per key by ``order``. Only the buckets the batch touches are
     read (partition pruning) and overwritten, so the cost follows the batch.
     ``derive`` adds derived columns to the merged rows before writing."""
-    best = keep_latest(batch, [key], order).withColumn(BUCKET_COL, key_bucket(key, buckets))
+    best = keep_latest(batch, [key], order).withColumn(BUCKET_COL, key_bucket(key, wh.bucket_count(layer, table)))
     touched = _touched(best)
     if not touched:
         return
@@ -85,15 +86,14 @@ def _customer_state_ddl() -> str:
 
 
 def _with_silver_customer_columns(rows: DataFrame) -> DataFrame:
-    cleaned = silver.cleanse_customers(rows.drop(BUCKET_COL), "batch")
-    return rows.join(cleaned.select("cst_id", *[F.col(c).alias(f"silver_{c}") for c in SILVER_CUSTOMER_COLUMNS],
-                                    "dwh_create_date"), "cst_id")
+    values = silver.cleansed_customer_values(get_profile("batch"))
+    return silver.stamp_load_time(rows.withColumns({f"silver_{c}": v for c, v in zip(SILVER_CUSTOMER_COLUMNS, values)}))
 
 
-def prepare_customer_state(wh, layer: str = "silver") -> None:
+def prepare_customer_state(wh, layer: str = "silver", buckets: int = BUCKETS) -> None:
     """Create the bucketed customer state (raw values for tie-breaks plus
     cleansed values) and publish the silver customer table as a view of it."""
-    wh.bucketed_table(layer, CUSTOMER_STATE, _customer_state_ddl(), BUCKET_COL)
+    wh.bucketed_table(layer, CUSTOMER_STATE, _customer_state_ddl(), BUCKET_COL, buckets)
     state = wh.qualified(layer, CUSTOMER_STATE)
     wh.publish_sql_view(layer, S.CUSTOMERS,
                         f"SELECT cst_id, cst_key, silver_cst_firstname AS cst_firstname, "
@@ -114,10 +114,10 @@ HISTORY_DDL = ("prd_id bigint, cat_id string, prd_key string, prd_nm string, prd
 HISTORY_COLUMNS = ["prd_id", "cat_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_start_dt", "prd_end_dt"]
 
 
-def prepare_product_history(wh, layer: str = "silver") -> None:
+def prepare_product_history(wh, layer: str = "silver", buckets: int = BUCKETS) -> None:
     """Create the bucketed product history (bucketed by the whole source key)
     and publish the silver product table as a view of it."""
-    wh.bucketed_table(layer, PRODUCT_HISTORY, HISTORY_DDL, BUCKET_COL)
+    wh.bucketed_table(layer, PRODUCT_HISTORY, HISTORY_DDL, BUCKET_COL, buckets)
     wh.publish_sql_view(layer, S.PRODUCTS, f"SELECT {', '.join(HISTORY_COLUMNS)}, dwh_create_date "
                                            f"FROM {wh.qualified(layer, PRODUCT_HISTORY)}")
 
@@ -125,13 +125,14 @@ def prepare_product_history(wh, layer: str = "silver") -> None:
 def merge_products_into_history(wh, new_raw: DataFrame, layer: str = "silver") -> None:
     """Merge new product versions into the history: only the buckets of the
     source keys that received versions are read, re-closed and rewritten."""
+    bucket = key_bucket("_source_key", wh.bucket_count(layer, PRODUCT_HISTORY))
     new_keys = (new_raw.select(F.col("prd_key").alias("_source_key")).distinct()
-                .withColumn(BUCKET_COL, key_bucket("_source_key")))
+                .withColumn(BUCKET_COL, bucket))
     touched = _touched(new_keys)
     if not touched:
         return
     history = (wh.read(layer, PRODUCT_HISTORY).where(F.col(BUCKET_COL).isin(touched))
                .select(*HISTORY_COLUMNS, "_source_key"))
     merged = merge_product_history(history, new_raw)
-    stamped = silver.stamp_load_time(merged).withColumn(BUCKET_COL, key_bucket("_source_key"))
+    stamped = silver.stamp_load_time(merged).withColumn(BUCKET_COL, bucket)
     wh.overwrite_buckets(layer, PRODUCT_HISTORY, stamped, BUCKET_COL)

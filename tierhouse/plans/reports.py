@@ -36,10 +36,13 @@ def monthly_sales_by_category(fact: DataFrame, dim_products: DataFrame) -> DataF
 
 def sales_by_country_year(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
     f = _with_customer(fact.where(F.col("order_date").isNotNull()), dim_customers, "country")
-    return (f.groupBy(F.year("order_date").alias("year"), "country")
+    # Two distinct counts copy every row they see, so lines are first summed per order.
+    orders = (f.groupBy(F.year("order_date").alias("year"), "country", "customer_key", "order_number")
+              .agg(F.sum("sales_amount").alias("amount")))
+    return (orders.groupBy("year", "country")
             .agg(F.countDistinct("order_number").alias("orders"),
                  F.countDistinct("customer_key").alias("customers"),
-                 F.sum("sales_amount").cast("long").alias("revenue")))
+                 F.sum("amount").cast("long").alias("revenue")))
 
 
 def top_products_per_category(fact: DataFrame, dim_products: DataFrame, top: int = 5) -> DataFrame:

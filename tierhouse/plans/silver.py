@@ -55,20 +55,24 @@ def customers(raw: DataFrame, profile: "str | Profile" = "batch", at=None) -> Da
     return cleanse_customers(latest_customers(raw, p.drop_null_customer_ids), p, at)
 
 
+def cleansed_customer_values(p: Profile) -> list:
+    """First name, last name, marital status and gender of raw customer rows, trimmed and decoded."""
+    trim = trimmer(p.trim)
+    return [trim("cst_firstname"), trim("cst_lastname"),
+            decode_codes("cst_marital_status", p.marital_status_codes, p.customer_default, trim),
+            decode_codes("cst_gndr", p.customer_gender_codes, p.customer_default, trim)]
+
+
 def cleanse_customers(latest: DataFrame, profile: "str | Profile" = "batch", at=None) -> DataFrame:
     """Trim names and decode codes of already-deduplicated customer rows."""
     p = get_profile(profile)
-    trim = trimmer(p.trim)
     names = (("first_name", "last_name", "marital_status", "gender", "create_date")
              if p.business_names else
              ("cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr", "cst_create_date"))
     out = latest.select(
         F.col("cst_id").cast("long").alias("cst_id"),
         F.col("cst_key"),
-        trim("cst_firstname").alias(names[0]),
-        trim("cst_lastname").alias(names[1]),
-        decode_codes("cst_marital_status", p.marital_status_codes, p.customer_default, trim).alias(names[2]),
-        decode_codes("cst_gndr", p.customer_gender_codes, p.customer_default, trim).alias(names[3]),
+        *(value.alias(name) for value, name in zip(cleansed_customer_values(p), names)),
         F.col("cst_create_date").alias(names[4]),
     )
     return stamp_load_time(out, at)

@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 log = logging.getLogger(__name__)
 
 LAYERS = ("bronze", "silver", "gold")
+#: Hash buckets of a state table unless its creator asks for more. A merge rewrites whole
+#: buckets, so a table of many terabytes wants thousands.
+BUCKETS = 64
 
 
 class Warehouse:
@@ -111,10 +114,11 @@ class Warehouse:
 
     def batch_table(self, layer: str, table: str, schema: str) -> str:
         """Create (once) a table partitioned by ``batch_id`` for idempotent
-        appends; ``schema`` is a DDL column list without ``batch_id``."""
+        appends; ``schema`` is a DDL column list without ``batch_id``. Overwrites
+        replace only the batches they hold."""
         name = self.qualified(layer, table)
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}, batch_id BIGINT) "
-                       f"USING parquet PARTITIONED BY (batch_id)")
+                       f"USING parquet OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (batch_id)")
         return name
 
     def write_batch(self, layer: str, table: str, df: DataFrame, batch_id: int) -> None:
@@ -133,9 +137,17 @@ class Warehouse:
         finally:
             session.catalog.dropTempView(view)
 
-    def bucketed_table(self, layer: str, table: str, schema: str, buckets_column: str = "key_bucket") -> str:
+    def write_batches(self, layer: str, table: str, df: DataFrame) -> None:
+        """Write all batches of ``df`` (its column ``batch_id``) in one pass;
+        each replaces its earlier write, and other batches stay."""
+        name = self.qualified(layer, table)
+        df.select(*self.spark.table(name).columns).write.mode("overwrite").insertInto(name)
+
+    def bucketed_table(self, layer: str, table: str, schema: str, buckets_column: str = "key_bucket",
+                       buckets: int = BUCKETS) -> str:
         """Create (once) a state table kept in hash buckets of its key;
-        ``schema`` is a DDL column list without the bucket column.
+        ``schema`` is a DDL column list without the bucket column. The table
+        keeps the number of buckets it was created with.
 
         Each write of a bucket is a partition of its own. The table is a view
         of the newest committed write of every bucket; its filter is on
@@ -144,7 +156,7 @@ class Warehouse:
         name = self.qualified(layer, table)
         rows, commits = self.qualified(layer, f"{table}__buckets"), self.qualified(layer, f"{table}__commits")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {rows} ({schema}, {buckets_column} INT, version BIGINT) "
-                       f"USING parquet PARTITIONED BY ({buckets_column}, version)")
+                       f"USING parquet PARTITIONED BY ({buckets_column}, version) TBLPROPERTIES ('buckets' = '{buckets}')")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {commits} (bucket INT, version BIGINT) USING parquet")
         columns = ", ".join(f"`{c}`" for c in self.spark.table(rows).columns if c != "version")
         newest = f"SELECT collect_list(concat(bucket, '/', version)) FROM (SELECT bucket, max(version) AS version FROM {commits} GROUP BY bucket)"
@@ -152,6 +164,11 @@ class Warehouse:
                                             f"WHERE array_contains(({newest}), concat({buckets_column}, '/', version))")
         return name
 
+    def bucket_count(self, layer: str, table: str) -> int:
+        """How many hash buckets a state table was created with."""
+        found = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(layer, f'{table}__buckets')} ('buckets')")
+        return int(found.first()["value"])
+
     def overwrite_buckets(self, layer: str, table: str, df: DataFrame, buckets_column: str = "key_bucket") -> None:
         """Replace exactly the buckets present in ``df``.
 
