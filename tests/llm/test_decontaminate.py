@@ -3,7 +3,7 @@ import re
 
 import numpy as np
 
-from tierhouse.llm.decontaminate import benchmark_overlap, index_documents
+from tierhouse.llm.decontaminate import benchmark_overlap, drop_contaminated, index_documents
 from tierhouse.llm.phrase_index import suffix_order
 from tierhouse.llm.wavelet import WaveletMatrix
 
@@ -52,6 +52,16 @@ def test_matches_brute_force(spark):
     assert benchmark_overlap(index_documents(frame.limit(0)), bench).collect() == []
 
 
+def test_only_contaminated_rows_are_dropped(spark):
+    """Made-up rows that lack an id or share one with a contaminated row."""
+    passage = "one two three four five six seven eight nine ten"
+    rows = [(None, f"so {passage} then"), (None, "clean"), (None, None), (4, passage), (4, "also clean"), (5, ""), (4, passage)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = drop_contaminated(docs, spark.createDataFrame([(1, passage)], "item_id long, text string"))
+    assert left.columns == docs.columns
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([(None, "clean"), (None, None), (4, "also clean"), (5, "")], key=str)
+
+
 def test_suffix_order_and_wavelet_matrix():
     rng = np.random.default_rng(2)
     for top in (2, 5, 1000):

@@ -179,9 +179,10 @@ def benchmark_overlap(index: DataFrame, items: DataFrame, window: int = WINDOW,
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` without those that hold any window of a benchmark item. Rows that share an
-    id, a null one included, go together."""
-    found = benchmark_overlap(index_documents(docs, id_col=id_col), items, window)
-    hit = found.where(F.size("spans") > 0).select(F.col("doc_id").alias("_hit")).distinct()
-    return docs.join(hit, docs[id_col].eqNullSafe(hit["_hit"]), "left_anti")
+def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW, text_col: str = "text") -> DataFrame:
+    """``docs`` without those that hold any window of a benchmark item. Only a row's own
+    text decides: rows are found again by its hash, so missing and repeated ids do no harm."""
+    key = F.xxhash64(F.col(text_col).cast("string"))
+    index = index_documents(docs.select(key.alias("key"), F.col(text_col).alias("text")), id_col="key")
+    hit = benchmark_overlap(index, items, window).where(F.size("spans") > 0).select(F.col("doc_id").alias("_hit")).distinct()
+    return docs.join(hit, key == hit["_hit"], "left_anti")
