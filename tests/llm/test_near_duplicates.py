@@ -74,6 +74,18 @@ def test_null_ids_and_empty_table(spark):
     assert near.near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Made-up rows that repeat an id, with the same text and with another, or have none."""
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcd")
+    rows = [(5, a), (5, b), (3, a), (7, c), (7, c), (None, c), (None, d), (None, d), (None, d + " end"), (None, ""), (None, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = near.drop_near_duplicates(docs)
+    assert left.columns == docs.columns
+    got = [(r.doc_id, (r.text or "").removesuffix(" end")) for r in left.collect()]
+    assert sorted(got, key=str) == sorted([(5, b), (3, a), (7, c), (None, d), (None, ""), (None, ""), (8, "")], key=str)
+    assert near.drop_near_duplicates(docs.limit(0)).collect() == []
+
+
 def test_sketch_fills_every_bin_and_estimates_similarity():
     rng = np.random.default_rng(1)
     pool = rng.integers(0, 2**63, 3000, dtype=np.uint64)

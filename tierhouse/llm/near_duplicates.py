@@ -205,7 +205,18 @@ def near_duplicates(docs: DataFrame, threshold_pct: int = 85, shingle: int = SHI
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` without the rows whose near-duplicate group has a smaller id."""
-    dropped = near_duplicates(docs, **options).where("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs[options.get("id_col", "doc_id")] == dropped["_dropped"], "left_anti")
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+    """``docs`` with exactly one row of each near-duplicate group: that of the smallest id,
+    or one without an id where no row of the group has any.
+
+    Rows are told apart by a key of their own, written with them once, so rows that
+    repeat an id or have none are compared like all others.
+    """
+    keyed = write_once(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-rows")
+    copies = write_once(near_duplicates(keyed, id_col="_row", **options).where("not kept")
+                        .select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_group")), "copies")
+    members = (copies.union(copies.select("_group", "_group").distinct())
+               .join(keyed.select("_row", F.col(id_col).alias("_id")), "_row"))
+    stay = members.groupBy("_group").agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_row"))["_row"].alias("_row"))
+    dropped = members.join(stay.select("_row"), "_row", "left_anti").select(F.col("_row").alias("_dropped"))
+    return keyed.join(dropped, F.col("_row") == F.col("_dropped"), "left_anti").drop("_row")
