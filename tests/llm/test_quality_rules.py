@@ -45,3 +45,14 @@ def test_noise_is_far_from_every_language(spark):
     assert all(kept[i] == (False, False) for i in (100, 101, 102))
     assert all(kept[i] == (True, False) for i in (200, 201, 202, 203))
     assert judge_quality(docs.limit(0)).collect() == []
+
+
+def test_noise_is_no_reference_for_itself(spark):
+    """Made-up noise, enough of it to be a reference, without a label or under one of its own."""
+    rng = random.Random(3)
+    words = "the of and to in that is was house water river stone garden walks slowly under bright old trees".split()
+    text = lambda end: " ".join(rng.choice(words) + end for _ in range(300))
+    rows = [(i, text(""), "en") for i in range(40)] + [(100 + i, text("$$$"), (None, "unknown", "xx")[i % 3]) for i in range(90)]
+    rows += [(300 + i, " ".join(rng.choice(["και", "το", "νερό", "σπίτι", "δέντρο"]) for _ in range(300)), None if i % 2 else "el") for i in range(40)]
+    kept = {r.doc_id: r.kept for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert all(k == (not 100 <= i < 300) for i, k in kept.items())

@@ -41,6 +41,11 @@ LEAST_BYTES, LEAST_WORDS_JUDGED = 200, 60
 FARTHEST_CHARACTERS, FARTHEST_WORDS = (0.2, 2.0), (0.2, 1.2)
 #: A language with less text than this gives no reference.
 LEAST_REFERENCE_BYTES = 20_000
+#: Running text, leaving out spaces: least share of lower case and letters beyond ASCII, most of symbols.
+LEAST_LETTERS, MOST_SYMBOLS = 0.8, 0.05
+#: Labels that name no language, and the least share of common words that texts under them need.
+NO_LANGUAGE = {"", "unknown", "und", "unk", "none", "null", "n/a", "zxx", "mul", "mis"}
+LEAST_COMMON = 0.15
 
 
 def _kind_table() -> np.ndarray:
@@ -118,6 +123,19 @@ def distance(counts: np.ndarray, references: np.ndarray) -> np.ndarray:
     return best
 
 
+def reads_like_language(label: str | None, kinds: np.ndarray, common: np.ndarray) -> bool:
+    """Whether the summed histograms of a label can serve as a reference.
+
+    They must be running text. Without the name of a language they must also have its
+    common words, or be in a script to which the listed words don't apply.
+    """
+    printed = max(kinds[2:].sum(), 1)
+    if kinds[2] + kinds[8] < LEAST_LETTERS * printed or kinds[7] > MOST_SYMBOLS * printed:
+        return False
+    named = (label or "").strip().lower() not in NO_LANGUAGE
+    return bool(named or kinds[8] > printed / 2 or common[:-1].sum() >= LEAST_COMMON * common.sum())
+
+
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         m = measure(batch.column(1))
@@ -149,8 +167,8 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``base_failed``: fewer than 20 words, or more than 30% of the words in repeated
     eight-word windows. ``kept``: the base rules hold and the text is near some language's
     reference by characters and by common words, as far as it is long enough to
-    tell. References are summed over all rows; a row's own language label is not trusted,
-    so null and wrong labels do no harm. Null and empty texts have no words and fail.
+    tell. References are summed over the rows of each label, and only sums that read like a
+    language themselves count, so noise under a label of its own or none is no reference. Null and empty texts have no words and fail.
     """
     ship_package(docs.sparkSession)
     sums = ", ".join(f"{k} long" for k in FEATURES)
@@ -161,8 +179,10 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     totals = measured.groupBy("lang").agg(*(F.sum(F.col(k)[i]).alias(f"{k}{i}") for k, n in widths.items() for i in range(n)))
     enough = sum(F.col(f"kinds{i}") for i in range(KINDS)) >= LEAST_REFERENCE_BYTES
     rows = totals.where(enough).collect()  # one row per language
-    references = {k: np.array([[r[f"{k}{i}"] for i in range(n)] for r in rows], float).reshape(len(rows), n) for k, n in widths.items()}
-    if not rows:  # too little text to know any language: nothing can be called far from it
+    sums_of = lambda r: {k: np.array([r[f"{k}{i}"] for i in range(n)], float) for k, n in widths.items()}
+    found = [x for r in rows if reads_like_language(r["lang"], **(x := sums_of(r)))]
+    references = {k: np.array([x[k] for x in found]) for k in widths}
+    if not found:  # too little text to know any language: nothing can be called far from it
         judged = measured.select("doc_id", *FEATURES, F.lit(0.0).alias("character_distance"), F.lit(0.0).alias("word_distance"), F.lit(0).cast("long").alias("n_bytes"))
     else:
         judged = measured.mapInArrow(_judge(references), f"doc_id long, {sums}, character_distance double, word_distance double, n_bytes long")
