@@ -20,6 +20,23 @@ def test_page_without_an_article():
     assert main_text(page) == f"Title {LONG} Short. {LONG}"
 
 
+def test_article_inside_a_suspected_wrapper():
+    """Made-up pages whose wrapper looks like boilerplate by its class or name."""
+    menu, comments = "<nav>Home</nav>", f"<div id=comments><article>{LONG}</article></div>"
+    for wrapper in ('div class="has-sidebar"', "form", 'div class="no-comments"'):
+        assert main_text(f"<{wrapper}>{menu}<article><h1>Title</h1><p>{LONG}</p></article>") == f"Title {LONG}"
+    assert main_text(f"<div class='has-sidebar'><article>Short.</article>{comments}</div>") == "Short."
+    assert main_text(f"<article>Short.</article>{comments}") == "Short." and main_text(f"<div>{LONG}</div>{comments}") == LONG
+    assert main_text(f"<div hidden><article>{LONG}</article></div><nav><article>{LONG}</article></nav>") == ""
+
+
+def test_language_without_known_words():
+    """Made-up pages without an article in Polish and Chinese."""
+    polish = "Rzeka płynie przez stare miasto, gdzie wczoraj wieczorem wielu mieszkańców oglądało piękny zachód słońca nad mostem kamiennym."
+    for text in (polish, "河水流过古老的城市" * 12):
+        assert main_text(f"<nav>Menu</nav><div>{text}</div><div>{text}</div><footer>x</footer>") == f"{text} {text}"
+
+
 def test_odd_pages(spark):
     assert main_text("<article>That it.</article>") == "That it."
     assert main_text("<p>a < b") == "" and main_text("<script>x") == "" and main_text("<" * 20_000) == ""

@@ -40,9 +40,16 @@ CUES = set("ad ads advert advertisement adverts advertising banner breadcrumb br
            "disqus footer menu modal nav navbar navigation newsletter notice notices popup promo promoted promotion related replies reply search share sharing "
            "sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 ARTICLE = {"article", "main"}
+#: Of these, the ones that often hold small articles of their own.
+OTHERS = set("comment comments disqus related replies reply".split())
+#: How sure it is that an element holds no main text: its name or class may only speak of
+#: the layout, as in "has-sidebar"; it may hold other articles; or it is certain.
+SUSPECTED, OTHER_ARTICLES, CERTAIN = 1, 2, 3
 
 STOP_WORDS = frozenset(COMMON_WORDS)
 LONG_WORDS, MOST_LINKS, LEAST_STOP_WORDS = 15, 0.5, 0.15
+#: So many letters are long too, where no spaces part the words.
+LONG_CHARS = 100
 
 
 @dataclass
@@ -53,24 +60,29 @@ class Block:
     linked: int = 0
 
 
-def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in ASIDE and not (tag == "header" and in_article):
-        return True
+def _aside(tag: str, attributes: str, in_article: bool) -> int:
+    """0 for an element that may hold main text, or how sure it is that it does not."""
+    sure = SUSPECTED if tag == "form" else 0
+    if tag in ASIDE and tag != "form" and not (tag == "header" and in_article):
+        return CERTAIN
     if attributes and tag not in ("html", "body"):
         for name, value in ATTRIBUTE.findall(attributes):
             name, value = name.lower(), value.strip("\"'").lower()
             if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value):
-                return True
-            if name in ("class", "id", "role") and tag not in ARTICLE and not CUES.isdisjoint(re.split(r"[^a-z]+", value)):
-                return True
-    return False
+                return CERTAIN
+            if name in ("class", "id", "role") and tag not in ARTICLE and (cues := CUES.intersection(re.split(r"[^a-z]+", value))):
+                sure = max(sure, SUSPECTED if cues.isdisjoint(OTHERS) else OTHER_ARTICLES)
+    return sure
+
 
+def blocks(page: str, lifted: int = 0) -> list[Block]:
+    """The text blocks of a page in order. Missing end tags close with their parent.
 
-def blocks(page: str) -> list[Block]:
-    """The text blocks of a page in order. Missing end tags close with their parent."""
+    An article starts as text again inside elements that are no surer than ``lifted``.
+    """
     out = [Block(0, False)]
-    stack: list[tuple[str, int, bool]] = []  # open elements that matter: tag, section, aside
-    section, aside, sections, links, at = 0, False, 0, 0, 0
+    stack: list[tuple[str, int, int]] = []  # open elements that matter: tag, section, aside
+    section, aside, sections, links, at = 0, 0, 0, 0, 0
 
     def text(upto: int) -> None:
         if upto > at:
@@ -96,7 +108,8 @@ def blocks(page: str) -> list[Block]:
             if depth is not None:
                 del stack[depth:]
         elif tag not in VOID:
-            inner = aside or _is_aside(tag, m[3], section > 0)
+            outer = 0 if tag in ARTICLE and not section and aside <= lifted else aside
+            inner = max(outer, _aside(tag, m[3], section > 0))
             if tag in ARTICLE and not section:
                 sections += 1
                 stack.append((tag, sections, inner))
@@ -104,12 +117,12 @@ def blocks(page: str) -> list[Block]:
                 stack.append((tag, section, inner))
             elif inner and not aside:
                 stack.append((tag, section, inner))
-        section, aside = stack[-1][1:] if stack else (0, False)
+        section, aside = stack[-1][1:] if stack else (0, 0)
         if tag in BLOCKS:
             links = 0 if tag != "br" else links
-            out.append(Block(section, aside))
-        elif out[-1].aside != aside:
-            out.append(Block(section, aside))
+            out.append(Block(section, aside > 0))
+        elif out[-1].aside != (aside > 0):
+            out.append(Block(section, aside > 0))
     text(len(page))
     return out
 
@@ -123,7 +136,7 @@ def first_pass(block: Block, text: str) -> bool | None:
         return None
     if sum(w in STOP_WORDS for w in words) >= LEAST_STOP_WORDS * len(words):
         return True
-    return None if block.section else False
+    return None
 
 
 def second_pass(found: list[tuple[int, bool | None]]) -> list[bool]:
@@ -156,10 +169,21 @@ def second_pass(found: list[tuple[int, bool | None]]) -> list[bool]:
 
 
 def main_text(page: str) -> str:
-    """Main text with character references decoded and white space joined; '' if there is none."""
-    found = [(b, t) for b in blocks(page) if (t := " ".join(html.unescape("".join(b.parts)).split()))]
-    keep = second_pass([(b.section, first_pass(b, t)) for b, t in found])
-    return " ".join(t for (_, t), k in zip(found, keep) if k)
+    """Main text with character references decoded and white space joined; '' if there is none.
+
+    Where no article stands free, the page may lie in a wrapper that only looks like
+    boilerplate, so articles inside suspected elements count, the likeliest first.
+    """
+    for lifted in (0, SUSPECTED, OTHER_ARTICLES):
+        found = [(b, t) for b in blocks(page, lifted) if (t := " ".join(html.unescape("".join(b.parts)).split()))]
+        labels = [first_pass(b, t) for b, t in found]
+        if True not in labels:  # a language without known function words: long blocks are text
+            labels = [True if x is None and (len(t.split()) >= LONG_WORDS or sum(map(str.isalpha, t)) >= LONG_CHARS) else x for x, (_, t) in zip(labels, found)]
+        keep = second_pass([(b.section, x) for (b, _), x in zip(found, labels)])
+        text = " ".join(t for (_, t), k in zip(found, keep) if k)
+        if text and (lifted or any(b.section and k for (b, _), k in zip(found, keep))):
+            break
+    return text
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
