@@ -1,8 +1,8 @@
 """One callable per text job: ``job(spark, source_dir) -> DataFrame``.
 
 ``source_dir`` holds the tables ``documents`` (doc_id, text, lang, source,
-n_chars), ``benchmark`` (item_id, text), ``labels`` (doc_id, toxic) and ``pages``
-(page_id, url, html) as ``<table>.parquet``. Every job covers the whole table and the
+n_chars), ``benchmark`` (item_id, text), ``labels`` (doc_id, quality, toxic), ``pages``
+(page_id, url, html) and ``embeddings`` (vec_id, embedding) as ``<table>.parquet``. Every job covers the whole table and the
 whole of each text. Vocabulary files are read from ``tokenizer_dir``, by default the
 folder that the environment variable TOKENIZER_DIR names.
 """
@@ -14,8 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.llm import (decontaminate, main_text, near_duplicates, personal_data, quality_rules, secrets, source_mixing,
-                           token_counts, token_files, toxicity)
+from tierhouse.llm import (conversations, decontaminate, filter_audit, main_text, near_duplicates, nearest_vectors, personal_data,
+                           quality_rules, secrets, source_mixing, token_counts, token_files, toxicity)
 from tierhouse.llm.spans import listed, of_kinds
 from tierhouse.llm.tables import read_table
 
@@ -90,3 +90,21 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     labels = read_table(spark, source_dir, "labels")
     scored = toxicity.score_toxicity(read_table(spark, source_dir, "documents"), labels.where(~toxicity.held_out("doc_id")))
     return scored.select("doc_id", toxicity.held_out("doc_id").alias("held_out"), "score", "predicted")
+
+
+def vector_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth one, by inner product."""
+    return nearest_vectors.nearest_vectors(read_table(spark, source_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def filter_order_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each of five quality filters removes from each source, at every step of every order they can run in."""
+    judged = filter_audit.failed_filters(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels"))
+    return filter_audit.fold_orders(judged)
+
+
+def conversation_repairs(turns: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """Faults and cheapest repair of each conversation, with a digest of the repaired transcript."""
+    lines = F.array_join(F.transform("repaired", lambda t: F.concat(t["role"], F.lit(":"), t["text"])), "\n")
+    return conversations.repair_conversations(turns, ids).select(
+        "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit", F.sha2(lines, 256).alias("repaired_sha256"))
