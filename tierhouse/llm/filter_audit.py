@@ -46,13 +46,13 @@ def failed_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:
     bits = sum((F.when(fails, 1 << FILTERS.index(k)).otherwise(0) for k, fails in text_failures(text).items()), F.lit(0))
     slim = write_once(docs.select("doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("part"),
                                   bits.alias("failed"), F.unhex(F.sha2(text, 256)).alias("digest")), "filter-audit")
-    repeated = (slim.groupBy(F.col("digest").alias("same")).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-                .where("first_id < last_id").drop("last_id"))
+    # The row that every other one with its text repeats. Joined by text and id, no large group of copies meets in one task.
+    firsts = slim.groupBy(F.col("digest").alias("same")).agg(F.min("doc_id").alias("first_id")).where("first_id is not null")
     marks = labels.groupBy(F.col("doc_id").alias("marked")).agg(
         F.max(F.coalesce(F.col("quality") == 1, F.lit(False)).cast("long")).alias("good"),
         F.max(F.coalesce(F.col("toxic") == 1, F.lit(False)).cast("long")).alias("toxic"))
-    copy = F.coalesce(F.col("doc_id") > F.col("first_id"), F.lit(False))
-    return (slim.join(repeated, F.col("digest") == F.col("same"), "left").join(marks, F.col("doc_id") == F.col("marked"), "left")
+    copy = F.col("doc_id").isNotNull() & F.col("first_id").isNull()
+    return (slim.join(firsts, (F.col("digest") == F.col("same")) & (F.col("doc_id") == F.col("first_id")), "left").join(marks, F.col("doc_id") == F.col("marked"), "left")
             .select("part", (F.col("failed") + F.when(copy, 1 << FILTERS.index("E")).otherwise(0)).alias("failed"),
                     *(F.coalesce(c, F.lit(0)).alias(c) for c in ("good", "toxic"))))
 
