@@ -56,6 +56,16 @@ def check_types(rows: DataFrame, table: str) -> None:
             raise TypeError(f"{table}.{column} is declared {_sql_type(rule)} but arrives as {found and found.simpleString()}")
 
 
+def check_source(raw: DataFrame, table: str) -> None:
+    """Raise when a raw column is missing or has changed its kind (text, date or whole number),
+    before any rule casts it."""
+    kind = lambda t: "number" if isinstance(t, T.IntegralType) or isinstance(t, T.DecimalType) and t.scale == 0 else t.simpleString()
+    for field in S.RAW_SCHEMAS[table].fields:
+        found = raw.schema[field.name].dataType if field.name in raw.columns else None
+        if found is None or kind(found) != kind(field.dataType):
+            raise TypeError(f"{table}.{field.name} is declared {field.dataType.simpleString()} but arrives as {found and found.simpleString()}")
+
+
 def over_limit(column: str, rule: "int | str") -> Column:
     if rule == "date":
         return F.lit(False)
@@ -86,6 +96,10 @@ def refresh(bronze, wh: Warehouse, as_of=None) -> DataFrame:
     by the batch rules; one report row per declared column."""
     report = None
     for table in S.SOURCE_ORDER:
-        part = refresh_table(SILVER_MODELS[table](bronze, "batch", as_of), table, wh)
+        raw = bronze[table]
+        check_source(raw, table)
+        if table == S.SALES:  # a repaired amount may need more than 32 bits; its row is then refused
+            raw = raw.withColumns({c: F.col(c).cast("long") for c in ("sls_sales", "sls_quantity", "sls_price")})
+        part = refresh_table(SILVER_MODELS[table]({table: raw}, "batch", as_of), table, wh)
         report = part if report is None else report.unionByName(part)
     return report

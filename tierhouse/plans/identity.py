@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.cleanse import strip_prefix, strip_separator
 from tierhouse.operators.graph import connected_components
+from tierhouse.operators.similar import one_edit_apart
 
 
 def _node(prefix: str, value: Column) -> Column:
@@ -24,6 +25,13 @@ def _email(c: str) -> Column:
     return F.when(e.contains("@"), e)
 
 
+def match_misspelt_customers(erp: DataFrame, crm: DataFrame) -> DataFrame:
+    """``erp_number, customer_number``: for each ERP number that no CRM customer has, all
+    CRM numbers one mistyped, missing or surplus character away."""
+    unknown = erp.select("erp_number").join(crm, F.col("erp_number") == F.col("customer_number"), "left_anti")
+    return one_edit_apart(unknown, "erp_number", crm, "customer_number")
+
+
 def identity_clusters(customers: DataFrame, demographics: DataFrame, locations: DataFrame,
                       contacts: DataFrame) -> DataFrame:
     crm = customers.select(_node("id:", F.col("cst_id").cast("string")).alias("a"),

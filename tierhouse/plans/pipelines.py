@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -157,8 +158,8 @@ def export_csv(df: DataFrame, folder: str) -> str:
 
 def read_export(spark: SparkSession, folder: str, schema) -> DataFrame:
     """What :func:`export_csv` wrote, typed as ``schema``."""
-    # An empty field reads as this name for NULL, which no exported text can be.
-    return spark.read.schema(schema).options(**CSV_TEXT, multiLine="true", nullValue="\x00NULL", emptyValue="").csv(folder)
+    # What an empty field reads as; drawn after the export, so no exported text is equal to it.
+    return spark.read.schema(schema).options(**CSV_TEXT, multiLine="true", nullValue=uuid.uuid4().hex, emptyValue="").csv(folder)
 
 
 def refresh_warehouse(spark: SparkSession, extracts: Mapping[str, str], wh: Warehouse) -> DataFrame:

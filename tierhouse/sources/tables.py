@@ -5,8 +5,9 @@ folder. A table is published as a view over its latest *version* (a Parquet
 table written in full): writing a new version never touches the one being
 read, so a failed rebuild leaves the previous contents readable and
 unchanged, and readers switch atomically when the view is repointed.
-Versions superseded in the same run are dropped; nothing made by an earlier
-run, and no path given by a caller, is ever deleted.
+The version before the current one stays, for queries that still read it. Older
+ones made in the same run are dropped; nothing made by an earlier run, and no path
+given by a caller, is ever deleted.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ class Warehouse:
         self.name = name
         self._current: dict[tuple[str, str], str] = {}
         self._made: set[str] = set()
+        self._versions: dict[tuple[str, str], list[str]] = {}
         self._bucket_versions: dict[tuple[str, str, int], list[int]] = {}
         for layer in LAYERS:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` "
@@ -58,11 +60,13 @@ class Warehouse:
         writer.saveAsTable(target)
         self._made.add(target)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, table)} AS SELECT * FROM {target}")
-        previous = self._current.get((layer, table))
         self._current[(layer, table)] = target
-        if previous and previous in self._made:
-            self.spark.sql(f"DROP TABLE IF EXISTS {previous}")
-            self._made.discard(previous)
+        versions = self._versions.setdefault((layer, table), [])
+        versions.append(target)
+        while len(versions) > 2:  # the last but one may still be read
+            superseded = versions.pop(0)
+            self.spark.sql(f"DROP TABLE IF EXISTS {superseded}")
+            self._made.discard(superseded)
         return self.read(layer, table)
 
     def write_release(self, layer: str, table: str, df: DataFrame, release: int) -> DataFrame:
