@@ -4,7 +4,7 @@ import re
 import numpy as np
 
 from tierhouse.llm.decontaminate import benchmark_overlap, drop_contaminated, index_documents
-from tierhouse.llm.phrase_index import suffix_order
+from tierhouse.llm.phrase_index import PhraseIndex, suffix_order
 from tierhouse.llm.wavelet import WaveletMatrix
 
 
@@ -75,3 +75,19 @@ def test_suffix_order_and_wavelet_matrix():
         assert m.rank(v[at], at).tolist() == [int((v[:a] == v[a]).sum()) for a in at]
         assert m.select(int(v[5])).tolist() == np.flatnonzero(v == v[5]).tolist()
         assert m.select(1 << 20).tolist() == []
+
+
+def test_phrases_in_a_huge_vocabulary():
+    """Three million different words in one shard."""
+    rng = np.random.default_rng(5)
+    hashes = rng.permutation(np.arange(3_000_000, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    index = PhraseIndex.build(hashes, np.array([0, len(hashes)]))
+    starts = rng.integers(0, len(hashes) - 10, 500)
+    phrase, position = index.find(hashes[starts[:, None] + np.arange(10)])
+    assert sorted(zip(phrase, position)) == list(enumerate(starts))
+
+
+def test_suffix_order_with_large_numbers():
+    for largest in (5, 2**21 + 9, 2**33):
+        codes = np.random.default_rng(largest).choice([0, 1, largest - 1, largest], 300)
+        assert list(suffix_order(codes)) == sorted(range(300), key=lambda i: codes[i:].tolist())

@@ -1,3 +1,5 @@
+import time
+
 from tierhouse.llm.main_text import extract_main_text, main_text
 
 LONG = "The river runs to the sea and it was said that the old mill by the bridge is not for sale."
@@ -45,3 +47,17 @@ def test_odd_pages(spark):
     got = {r.page_id: (r.text, r.n_chars) for r in extract_main_text(pages).collect()}
     assert got[1] == got[2] == ("", 0) and got[None] == ("x <i>", 5) and got[3][0] == " ".join([LONG] * 3000)
     assert extract_main_text(pages.limit(0)).collect() == []
+
+
+def test_layout_words_in_class_names():
+    """Made-up pages as page builders write them."""
+    assert main_text(f'<article><div class="elementor-widget-container"><p>{LONG}</p></div><div class="widget">{LONG}</div></article>') == LONG
+    assert main_text(f'<div class="has-sidebar"><p>{LONG}</p><div class="sidebar">{LONG}</div></div>') == LONG
+    assert main_text(f"<article><p title=it's>{LONG}</p><p>It's it.</p></article>") == f"{LONG} It's it."
+
+
+def test_time_follows_the_length():
+    begun = time.monotonic()
+    for piece in ("<a", "<a href='", '<a x="', "<!--", "<div>", "<p></i>", "<div></span>", "<script>", "&#"):
+        main_text(piece * (1_000_000 // len(piece)))
+    assert time.monotonic() - begun < 60

@@ -47,6 +47,15 @@ def test_noise_is_far_from_every_language(spark):
     assert judge_quality(docs.limit(0)).collect() == []
 
 
+def test_few_texts_of_a_rare_language_are_kept(spark):
+    """Made-up prose: three Greek texts among many English ones."""
+    rng = random.Random(4)
+    text = lambda words: " ".join(rng.choice(words) for _ in range(300))
+    rows = [(i, text("the of and to in that is was house water river stone garden walks slowly".split()), "en") for i in range(40)]
+    rows += [(100 + i, text("και το νερό σπίτι δέντρο ποτάμι παλιός κήπος".split()), "el") for i in range(3)]
+    assert all(r.kept for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect())
+
+
 def test_noise_is_no_reference_for_itself(spark):
     """Made-up noise, enough of it to be a reference, without a label or under one of its own."""
     rng = random.Random(3)

@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from tierhouse.llm.source_mixing import mix_sources
+from tierhouse.llm.source_mixing import mix_sources, mixed
 
 
 def brute_force_targets(sizes, weights=(1, 2, 3), most=3):
@@ -57,3 +57,10 @@ def test_targets_and_copies(spark, monkeypatch):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mix_sources(docs).collect() == []
+
+
+def test_rows_without_ids_are_taken_alike_in_every_run(spark):
+    rows = [(None, f"w{i} x y", "a" if i % 3 else "b", i) for i in range(160)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, mix int")
+    got = [sorted(map(tuple, mixed(d).collect()), key=str) for d in (docs, docs.repartition(7), docs.repartition(3, "text"))]
+    assert got[0] == got[1] == got[2] and set(got[0]) < set(rows)

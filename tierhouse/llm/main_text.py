@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -24,7 +25,8 @@ from tierhouse.llm.quality_rules import COMMON_WORDS
 from tierhouse.llm.tables import ship_package
 from tierhouse.llm.words import slices
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">]++)*+)>""", re.S)
+#: Comments, declarations and tags. A quote delimits a value only behind an equals sign.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>=]++|=)*+)>""", re.S)
 ATTRIBUTE = re.compile(r"""\b(class|id|role|style|hidden|aria-hidden|aria-label)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 
 #: Elements whose content is not markup and never text of the page.
@@ -39,6 +41,8 @@ ASIDE = {"nav", "footer", "aside", "form", "button", "menu", "dialog", "head", "
 CUES = set("ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
            "disqus footer menu modal nav navbar navigation newsletter notice notices popup promo promoted promotion related replies reply search share sharing "
            "sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: A class name that begins so tells what is elsewhere on the page, as "has-sidebar" does.
+LAYOUT = {"has", "with", "no", "without", "is"}
 ARTICLE = {"article", "main"}
 #: Of these, the ones that often hold small articles of their own.
 OTHERS = set("comment comments disqus related replies reply".split())
@@ -60,6 +64,17 @@ class Block:
     linked: int = 0
 
 
+def _cues(value: str) -> set[str]:
+    """Cue words in a class, id or role. "widget" says something only at a name's head: page
+    builders also name the containers of any text so."""
+    out = set()
+    for name in value.split():
+        words = [w for w in re.split(r"[^a-z]+", name) if w]
+        if words and words[0] not in LAYOUT:
+            out |= CUES.intersection(words[:1] if "widget" in words[1:] else words)
+    return out
+
+
 def _aside(tag: str, attributes: str, in_article: bool) -> int:
     """0 for an element that may hold main text, or how sure it is that it does not."""
     sure = SUSPECTED if tag == "form" else 0
@@ -70,7 +85,7 @@ def _aside(tag: str, attributes: str, in_article: bool) -> int:
             name, value = name.lower(), value.strip("\"'").lower()
             if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value):
                 return CERTAIN
-            if name in ("class", "id", "role") and tag not in ARTICLE and (cues := CUES.intersection(re.split(r"[^a-z]+", value))):
+            if name in ("class", "id", "role") and tag not in ARTICLE and (cues := _cues(value)):
                 sure = max(sure, SUSPECTED if cues.isdisjoint(OTHERS) else OTHER_ARTICLES)
     return sure
 
@@ -82,7 +97,9 @@ def blocks(page: str, lifted: int = 0) -> list[Block]:
     """
     out = [Block(0, False)]
     stack: list[tuple[str, int, int]] = []  # open elements that matter: tag, section, aside
+    open_tags: Counter[str] = Counter()
     section, aside, sections, links, at = 0, 0, 0, 0, 0
+    last = page.rfind(">") + 1  # no tag ends behind it
 
     def text(upto: int) -> None:
         if upto > at:
@@ -91,9 +108,9 @@ def blocks(page: str, lifted: int = 0) -> list[Block]:
             if links:
                 out[-1].linked += len(piece)
 
-    while m := TOKEN.search(page, at):
+    while m := TOKEN.search(page, at, last):
         text(m.start())
-        at = m.end()
+        at = len(page) if m[0].startswith("<!--") and not m[0].endswith("-->") else m.end()
         tag = (m[2] or "").lower()
         if not tag:
             continue
@@ -104,19 +121,20 @@ def blocks(page: str, lifted: int = 0) -> list[Block]:
         if tag == "a":
             links = 0 if m[1] else 1
         if m[1]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if depth is not None:
-                del stack[depth:]
+            while open_tags[tag]:
+                closed = stack.pop()[0]
+                open_tags[closed] -= 1
+                if closed == tag:
+                    break
         elif tag not in VOID:
             outer = 0 if tag in ARTICLE and not section and aside <= lifted else aside
             inner = max(outer, _aside(tag, m[3], section > 0))
-            if tag in ARTICLE and not section:
-                sections += 1
-                stack.append((tag, sections, inner))
-            elif tag not in ("p", "li", "b", "i", "a"):  # often left open, and never a container here
-                stack.append((tag, section, inner))
-            elif inner and not aside:
-                stack.append((tag, section, inner))
+            starts = tag in ARTICLE and not section
+            sections += starts
+            # Some are often left open, and no containers here unless they are boilerplate.
+            if starts or tag not in ("p", "li", "b", "i", "a") or inner and not aside:
+                stack.append((tag, sections if starts else section, inner))
+                open_tags[tag] += 1
         section, aside = stack[-1][1:] if stack else (0, 0)
         if tag in BLOCKS:
             links = 0 if tag != "br" else links

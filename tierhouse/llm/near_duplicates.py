@@ -212,6 +212,8 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) ->
     Rows are told apart by a key of their own, written with them once, so rows that
     repeat an id or have none are compared like all others.
     """
+    names = docs.columns
+    docs = docs.toDF(*(f"c{i}" if c in ("_row", "_id", "_dropped") else c for i, c in enumerate(names)))
     keyed = write_once(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-rows")
     copies = write_once(near_duplicates(keyed, id_col="_row", **options).where("not kept")
                         .select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_group")), "copies")
@@ -219,4 +221,4 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) ->
                .join(keyed.select("_row", F.col(id_col).alias("_id")), "_row"))
     stay = members.groupBy("_group").agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_row"))["_row"].alias("_row"))
     dropped = members.join(stay.select("_row"), "_row", "left_anti").select(F.col("_row").alias("_dropped"))
-    return keyed.join(dropped, F.col("_row") == F.col("_dropped"), "left_anti").drop("_row")
+    return keyed.join(dropped, F.col("_row") == F.col("_dropped"), "left_anti").drop("_row").toDF(*names)

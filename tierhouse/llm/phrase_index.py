@@ -13,18 +13,23 @@ from tierhouse.llm.wavelet import WaveletMatrix
 
 #: Every so many positions, one suffix position is kept.
 SAMPLE = 16
-PACKED_BITS = 21
+#: Words compared at once when suffixes are sorted, if their numbers fit into 63 bits together.
+PACKED = 3
 
 
 def suffix_order(codes: np.ndarray) -> np.ndarray:
-    """Start positions of all suffixes of ``codes`` (below 2**21) in sorted order.
+    """Start positions of all suffixes of ``codes`` in sorted order.
 
-    Sorts by the first three words at once; only suffixes that still tie are
-    sorted again, by twice as many words each time.
+    Sorts by the first three words at once, or fewer in a large vocabulary; only suffixes
+    that still tie are sorted again, by twice as many words each time.
     """
     n = len(codes)
-    padded = np.concatenate([codes.astype(np.int64) + 1, [0, 0]])
-    keys = (padded[:-2] << 2 * PACKED_BITS) | (padded[1:-1] << PACKED_BITS) | padded[2:]
+    bits = int(codes.max(initial=0) + 1).bit_length()
+    depth = max(1, min(PACKED, 63 // bits))
+    padded = np.concatenate([codes.astype(np.int64) + 1, np.zeros(depth, np.int64)])
+    keys = np.zeros(n, np.int64)
+    for ahead in range(depth):
+        keys = (keys << bits) | padded[ahead:n + ahead]
     order = np.argsort(keys)
     ordered = keys[order]
     fresh = np.ones(n, bool)
@@ -32,7 +37,6 @@ def suffix_order(codes: np.ndarray) -> np.ndarray:
     rank = np.empty(n + 1, np.int64)
     rank[n] = -1
     rank[order] = np.maximum.accumulate(np.where(fresh, np.arange(n), 0))
-    depth = 3
     tied = np.flatnonzero(~(fresh & np.append(fresh[1:], True)))  # places in the order
     while len(tied):
         at = order[tied]

@@ -39,7 +39,7 @@ LEAST_BYTES, LEAST_WORDS_JUDGED = 200, 60
 #: A text of n bytes or words reads like its nearest language up to a distance of
 #: the first number plus the second over the square root of n: short texts stray by chance.
 FARTHEST_CHARACTERS, FARTHEST_WORDS = (0.2, 2.0), (0.2, 1.2)
-#: A language with less text than this gives no reference.
+#: A language with less text than this gives no reference, and its texts are not compared with others.
 LEAST_REFERENCE_BYTES = 20_000
 #: Running text, leaving out spaces: least share of lower case and letters beyond ASCII, most of symbols.
 LEAST_LETTERS, MOST_SYMBOLS = 0.8, 0.05
@@ -123,17 +123,22 @@ def distance(counts: np.ndarray, references: np.ndarray) -> np.ndarray:
     return best
 
 
+def running_text(kinds: np.ndarray) -> np.ndarray:
+    """Whether histograms of characters (last axis) are mostly letters with few symbols."""
+    printed = np.maximum(kinds[..., 2:].sum(axis=-1), 1)
+    return (kinds[..., 2] + kinds[..., 8] >= LEAST_LETTERS * printed) & (kinds[..., 7] <= MOST_SYMBOLS * printed)
+
+
 def reads_like_language(label: str | None, kinds: np.ndarray, common: np.ndarray) -> bool:
     """Whether the summed histograms of a label can serve as a reference.
 
     They must be running text. Without the name of a language they must also have its
     common words, or be in a script to which the listed words don't apply.
     """
-    printed = max(kinds[2:].sum(), 1)
-    if kinds[2] + kinds[8] < LEAST_LETTERS * printed or kinds[7] > MOST_SYMBOLS * printed:
+    if not running_text(kinds):
         return False
     named = (label or "").strip().lower() not in NO_LANGUAGE
-    return bool(named or kinds[8] > printed / 2 or common[:-1].sum() >= LEAST_COMMON * common.sum())
+    return bool(named or kinds[8] > kinds[2:].sum() / 2 or common[:-1].sum() >= LEAST_COMMON * common.sum())
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,12 +153,16 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _judge(references: dict[str, np.ndarray]):
+def _judge(references: dict[str, np.ndarray], known: set):
+    """Distances of texts to the references; 0 for running text in a language too rare to have one."""
+    strange = lambda label: label not in known and (label or "").strip().lower() not in NO_LANGUAGE
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            far = [pa.array(distance(_matrix(batch.column(k)), references[k])) for k in ("kinds", "common")]
+            rare = np.array([strange(x) for x in batch.column("lang").to_pylist()]) & running_text(_matrix(batch.column("kinds")))
+            far = [pa.array(np.where(rare, 0.0, distance(_matrix(batch.column(k)), references[k]))) for k in ("kinds", "common")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(batch.column(k) for k in FEATURES), *far,
                                               pa.array(_matrix(batch.column("kinds")).sum(axis=1))],
                                              ["doc_id", *FEATURES, "character_distance", "word_distance", "n_bytes"])
@@ -168,7 +177,8 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     eight-word windows. ``kept``: the base rules hold and the text is near some language's
     reference by characters and by common words, as far as it is long enough to
     tell. References are summed over the rows of each label, and only sums that read like a
-    language themselves count, so noise under a label of its own or none is no reference. Null and empty texts have no words and fail.
+    language themselves count, so noise under a label of its own or none is no reference.
+    Running text in a language too rare for a reference is judged by the base rules alone. Null and empty texts have no words and fail.
     """
     ship_package(docs.sparkSession)
     sums = ", ".join(f"{k} long" for k in FEATURES)
@@ -185,7 +195,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     if not found:  # too little text to know any language: nothing can be called far from it
         judged = measured.select("doc_id", *FEATURES, F.lit(0.0).alias("character_distance"), F.lit(0.0).alias("word_distance"), F.lit(0).cast("long").alias("n_bytes"))
     else:
-        judged = measured.mapInArrow(_judge(references), f"doc_id long, {sums}, character_distance double, word_distance double, n_bytes long")
+        judged = measured.mapInArrow(_judge(references, {r["lang"] for r in rows}), f"doc_id long, {sums}, character_distance double, word_distance double, n_bytes long")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     within = lambda far, n, limit, least: (F.col(n) < least) | (F.col(far) <= limit[0] + limit[1] / F.sqrt(n))
     near = (within("character_distance", "n_bytes", FARTHEST_CHARACTERS, LEAST_BYTES)

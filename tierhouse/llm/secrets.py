@@ -30,7 +30,8 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 #: Access tokens of code hosts and package registries: 30 random characters, then their CRC-32 in six base-62 digits.
 CHECKED = re.compile(r"(?:gh[pousr]|npm)_([A-Za-z0-9]{30})([A-Za-z0-9]{6})(?![A-Za-z0-9])")
 WEB_TOKEN = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+")
-PRIVATE_KEY = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----[A-Za-z0-9+/=\s:,-]*?-----END \1-----")
+TOKEN_RUN = re.compile(r"[A-Za-z0-9_-]*")
+PRIVATE_KEY = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----(?:[A-Za-z0-9+/=\s:,]|-(?!----))*+-----END \1-----")
 BASE_62 = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 
 KEYWORDS = {"password": "assign", "passwd": "assign", "secret": "assign", "token": "assign", "apikey": "assign",
@@ -84,7 +85,11 @@ def find_in_text(text: str) -> list[Span]:
     found = [("hex", *m.span()) for m in HEX.finditer(text)]
     used = dict.fromkeys(PATTERNS, 0)
     for start, kind in sorted((end - back, kind) for end, (back, kind) in _automaton().iter(lowered(text))):
-        if start >= used[kind] and (m := PATTERNS[kind].match(text, start)):
+        if start < used[kind]:
+            continue
+        if kind == "web_token" and text[(end := TOKEN_RUN.match(text, start).end()):end + 1] != ".":
+            used[kind] = end  # nor can any later start in this run lead to a dot
+        elif m := PATTERNS[kind].match(text, start):
             used[kind] = m.end()
             if VALID[kind](m):
                 found.append((kind, *m.span()))

@@ -70,7 +70,8 @@ def mix_sources(docs: DataFrame, weights: list[int] = (1, 2, 3), seed: int = 17,
     source = F.col(origin).cast("string")
     # Eight ranges of sizes for every doubling.
     cell = F.floor(F.log2(F.greatest(size, F.lit(1))) * 8).cast("int")
-    spread = F.xxhash64(F.lit(seed), F.col(doc_id))
+    # Rows that repeat an id, or have none, are told apart by their text, so that a rerun puts them in the same order.
+    spread = F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text))
     keys = ["_source", "_cell", "_share"]
 
     sized = docs.withColumns({"_size": size, "_source": source, "_cell": cell, "_spread": spread})
@@ -98,5 +99,7 @@ def mix_sources(docs: DataFrame, weights: list[int] = (1, 2, 3), seed: int = 17,
 
 def mixed(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as it is taken."""
-    taken = mix_sources(docs, **options).where("mix.copies > 0")
-    return taken.withColumn("mix", F.explode(F.sequence(F.lit(1), F.col("mix.copies")))).drop("mix")
+    names = docs.columns
+    own = [f"c{i}" if c == "mix" else c for i, c in enumerate(names)]
+    taken = mix_sources(docs.toDF(*own), **options).where("mix.copies > 0")
+    return taken.withColumn("mix", F.explode(F.sequence(F.lit(1), F.col("mix.copies")))).select(*own).toDF(*names)
