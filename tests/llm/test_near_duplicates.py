@@ -108,5 +108,5 @@ def test_words_match_a_regular_expression():
 def test_columns_named_like_those_of_the_stage_survive(spark):
     text = "one two three four five six seven eight"
     docs = spark.createDataFrame([(1, text, 5, 6, 7), (2, text, 8, 9, 10), (3, "other", 1, 2, 3)], "doc_id long, text string, _row int, _dropped int, _id int")
-    kept = drop_near_duplicates(docs)
+    kept = near.drop_near_duplicates(docs)
     assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == [(1, text, 5, 6, 7), (3, "other", 1, 2, 3)]
