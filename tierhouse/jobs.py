@@ -134,6 +134,11 @@ def drill_down_suspect_customers(spark: SparkSession, source_dir: str) -> DataFr
     return checks.suspect_customer_rows(read_raw(spark, source_dir, S.CUSTOMERS))
 
 
+def candidate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The smallest sets of columns that identify a row in each raw table."""
+    return checks.candidate_keys(RawTables(spark, source_dir), S.SOURCE_ORDER)
+
+
 def gold_key_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Natural keys that repeat or are missing in the gold dimensions."""
     layers = Layers(spark, source_dir)
@@ -289,6 +294,12 @@ def contact_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     cleaned = contacts.clean_contacts(read_raw(spark, source_dir, S.CONTACTS))
     return contacts.contact_history(cleaned.clean)
 
+
+def customer_history_joined(spark: SparkSession, source_dir: str) -> DataFrame:
+    """CRM and contact details of each customer as they were on record, one row per period."""
+    cleaned = contacts.clean_contacts(read_raw(spark, source_dir, S.CONTACTS))
+    return contacts.customer_history_joined(read_raw(spark, source_dir, S.CUSTOMERS), cleaned.clean)
+
 # ---------------------------------------------------------------- file arrivals and landed files
 
 

@@ -67,3 +67,36 @@ def close_intervals(df: DataFrame, key: "str | Column", start: str, end: str,
     ``tiebreak``. The source end date is discarded."""
     n = with_neighbours(df, key, [start, *tiebreak], [start], partitions=partitions)
     return n.withColumn(end, F.date_sub(F.col(f"_next_{start}"), 1)).drop(f"_next_{start}", "_has_next")
+
+
+def join_histories(left: DataFrame, right: DataFrame, key: str, start: str, end: str,
+                   partitions: int | None = None) -> DataFrame:
+    """One history of both sides: a period begins wherever a version of either begins.
+
+    Each side has ``key``, ``start`` and columns of its own, at most one row per key and start; a
+    version holds until the key's next one. Columns of a side without a version yet are NULL.
+    ``end`` is the next period's start, NULL for the last.
+
+    The sweep over all starts carries the last version of each side forward. Rows are
+    range-partitioned along (key, start), and what is open at a partition's end is carried
+    into the next through one row per partition, so a long history is spread over many tasks.
+    """
+    sides = {"_left": [c for c in left.columns if c not in (key, start)], "_right": [c for c in right.columns if c not in (key, start)]}
+    starts = (left.select(key, start, F.struct(*sides["_left"]).alias("_left"))
+              .unionByName(right.select(key, start, F.struct(*sides["_right"]).alias("_right")), allowMissingColumns=True)
+              .groupBy(key, start).agg(*(F.first(s, ignorenulls=True).alias(s) for s in sides)))
+    rows = in_order(starts, [key, start], partitions)
+    mine = Window.partitionBy(PARTITION, key).orderBy(PLACE)
+    filled = rows.withColumns({s: F.last(s, ignorenulls=True).over(mine.rowsBetween(Window.unboundedPreceding, 0)) for s in sides})
+    edges = filled.groupBy(PARTITION).agg(F.min_by(F.struct(key, start), PLACE).alias("_first"), F.max_by(F.struct(key, *sides), PLACE).alias("_last"))
+    # A key that ends one partition and fills those before it: its versions so far.
+    so_far = Window.partitionBy(f"_last.{key}").orderBy(PARTITION).rowsBetween(Window.unboundedPreceding, 0)
+    carried = edges.select(PARTITION, "_first", F.struct(F.col(f"_last.{key}").alias("k"), *(
+        F.last(F.col(f"_last.{s}"), ignorenulls=True).over(so_far).alias(s) for s in sides)).alias("_open"))
+    order = Window.orderBy(PARTITION)
+    carried = carried.select(PARTITION, F.lag("_open").over(order).alias("_before"), F.lead("_first").over(order).alias("_after"))
+    joined = filled.withColumn("_next", F.lead(start).over(mine)).join(F.broadcast(carried), PARTITION)
+    value = {s: F.coalesce(F.col(s), F.when(F.col("_before.k").eqNullSafe(F.col(key)), F.col(f"_before.{s}"))) for s in sides}
+    after = F.when(F.col(f"_after.{key}").eqNullSafe(F.col(key)), F.col(f"_after.{start}"))
+    return (joined.select(key, start, F.coalesce("_next", after).alias(end), *(value[s].alias(s) for s in sides))
+            .select(key, start, end, *(F.col(s)[c].alias(c) for s, columns in sides.items() for c in columns)))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.cleanse import parse_int_date, usable_int_date
+from tierhouse.operators.candidate_keys import candidate_keys as keys_of
 from tierhouse.operators.keys import key_violations
 from tierhouse import schemas as S
 from tierhouse.operators.quality import INT32, conform_schema, quarantine_split, rule_counts
@@ -195,3 +196,9 @@ def code_value_profile(raw: "dict[str, DataFrame]") -> DataFrame:
                              "raw_value", "rows", label("raw_value").alias("label"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def candidate_keys(raw, tables) -> DataFrame:
+    """``table_name, key_columns, column_count`` for every smallest identifying set of columns of each table."""
+    found = [(t, ",".join(k), len(k)) for t in tables for k in keys_of(raw[t])]
+    return raw[tables[0]].sparkSession.createDataFrame(found, "table_name string, key_columns string, column_count int")

@@ -15,9 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.functions.cleanse import decode_codes
 from tierhouse.operators.dedup import keep_latest
-from tierhouse.operators.history import with_neighbours
+from tierhouse.operators.history import join_histories, with_neighbours
 from tierhouse.operators.keys import surrogate_key
+from tierhouse.profiles import BATCH
 
 log = logging.getLogger(__name__)
 
@@ -94,6 +96,22 @@ def latest_contacts(clean: DataFrame) -> DataFrame:
     return keep_latest(clean.select(*CLEAN_COLUMNS), ["customer_id"], LATEST_REGISTRATION).select(*OUTPUT_COLUMNS)
 
 
+def customer_history_joined(customers: DataFrame, clean: DataFrame) -> DataFrame:
+    """What CRM and contact feed had on record for each customer, period by period.
+
+    CRM versions start on their create date, one per customer and date; contact versions
+    are those of :func:`contact_history`, without those replaced the moment they begin.
+    """
+    dated = customers.where("cst_id is not null and cst_create_date is not null")
+    crm = keep_latest(dated, ["cst_id", "cst_create_date"], []).select(
+        F.col("cst_id").cast("long").alias("customer_id"), F.col("cst_create_date").cast("timestamp_ntz").alias("valid_from"),
+        F.col("cst_key").alias("customer_number"),
+        decode_codes("cst_marital_status", BATCH.marital_status_codes, BATCH.customer_default).alias("marital_status"))
+    details = contact_history(clean).where("valid_to is null or valid_from < valid_to").select(
+        F.col("customer_id").cast("long").alias("customer_id"), "valid_from", F.col("version").alias("contact_version"), "email")
+    return join_histories(crm, details, "customer_id", "valid_from", "valid_to")
+
+
 def contact_history(clean: DataFrame) -> DataFrame:
     """One row per version of a customer's (first name, last name, email).
 
