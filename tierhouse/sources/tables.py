@@ -36,6 +36,7 @@ class Warehouse:
         self._current: dict[tuple[str, str], str] = {}
         self._made: set[str] = set()
         self._versions: dict[tuple[str, str], list[str]] = {}
+        self._releases: set[tuple[str, str, int]] = set()
         self._bucket_versions: dict[tuple[str, str, int], list[int]] = {}
         for layer in LAYERS:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` "
@@ -75,6 +76,7 @@ class Warehouse:
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
         self.batch_table(layer, f"{table}__releases", columns)
         self.write_batch(layer, f"{table}__releases", df, release)
+        self._releases.add((layer, table, release))
         return self.read(layer, f"{table}__releases").where(F.col("batch_id") == release).drop("batch_id")
 
     def publish_release(self, layer: str, tables: Sequence[str], release: int) -> None:
@@ -89,6 +91,29 @@ class Warehouse:
                                                 f"WHERE batch_id = (SELECT max(batch_id) FROM {pointer})")
         self.write_batch(layer, "published_releases", self.spark.createDataFrame([(", ".join(tables),)], "tables string").coalesce(1), release)
 
+    def drop_older_copies(self) -> list[str]:
+        """Drop every superseded version and release of the tables written in this run,
+        also those that queries may still read. Returns the names of the ones that
+        earlier runs made, which stay. State tables in buckets are not covered."""
+        left = []
+        for (layer, table), current in self._current.items():
+            found = self.spark.sql(f"SHOW TABLES IN `{self.database(layer)}` LIKE '{table}__v*'").collect()
+            for old in {self.qualified(layer, r.tableName) for r in found} - {current}:
+                if old in self._made:
+                    self.drop_staging(old)
+                else:
+                    left.append(old)
+            self._versions[(layer, table)] = [current]
+        for layer, table in {(layer, table) for layer, table, _ in self._releases}:
+            name = self.qualified(layer, f"{table}__releases")
+            newest = self.read(layer, "published_releases").agg({"batch_id": "max"}).first()[0]
+            for release in {int(r[0].split("=")[1]) for r in self.spark.sql(f"SHOW PARTITIONS {name}").collect()} - {newest}:
+                if (layer, table, release) in self._releases:
+                    self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (batch_id = {release})")
+                else:
+                    left.append(f"{name} (batch_id = {release})")
+        return sorted(left)
+
     def publish_sql_view(self, layer: str, name: str, sql: str) -> None:
         """Expose a SQL query as a live view: nothing is copied, the text is
         re-planned on every read, and views may read other views."""
