@@ -42,3 +42,22 @@ def test_round_trip_in_id_order(spark):
         start += len(ids)
     assert got == expected
     assert tf.tokenize_to_files(docs.limit(0), PATH, 2).collect() == []
+
+
+def test_searches_equal_brute_force(spark):
+    texts = odd_texts()[:400]
+    rows = [*enumerate(texts), (7, "the"), (None, "the the"), (None, None)]
+    path = tf.new_run_dir(spark, "test-token-search")
+    tf.write_token_files(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), PATH, path, end_id=2, shard_tokens=1000)
+    tokenizer = Tokenizer.from_file(PATH)
+    ids = [(i, tokenizer.encode(t or "", add_special_tokens=False).ids + [2]) for i, t in rows]
+    the = tokenizer.encode("the").ids[0]
+    wanted = [the, 2, 49_999, 10**9]
+    counts = {r.token: r.occurrences for r in tf.count_tokens(spark, path, [*wanted, the]).collect()}
+    assert counts == {t: sum(own.count(t) for _, own in ids) for t in wanted}
+    for token in wanted:
+        places = sorted(((i, n) for i, own in ids for n, t in enumerate(own) if t == token), key=str)
+        assert sorted(map(tuple, tf.find_token(spark, path, token).collect()), key=str) == places
+    got = sorted((r.doc_id, r.ids) for r in tf.read_documents(spark, path, [7, 399, 5000]).collect())
+    assert got == sorted((i, own) for i, own in ids if i in (7, 399))
+    assert tf.read_documents(spark, path, []).collect() == []

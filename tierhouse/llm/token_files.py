@@ -12,7 +12,7 @@ repeated within a batch are encoded once and their ids copied.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -202,6 +202,61 @@ def describe_token_files(spark: SparkSession, path: str) -> DataFrame:
     return docs.join(parts, "part").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
 
 
+def _search(spark: SparkSession, shards: DataFrame, work: Callable[[dict, WaveletMatrix, np.ndarray], dict], schema: str) -> DataFrame:
+    """Columns that ``work`` returns for each shard, given its row, ids and document bounds."""
+    ship_package(spark)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                offsets = np.array(row["offsets"], np.int64)
+                yield pa.RecordBatch.from_pydict(work(row, WaveletMatrix.from_bytes(row["planes"], int(offsets[-1])), offsets))
+            release_memory()
+
+    return shards.mapInArrow(run, schema)
+
+
+def count_tokens(spark: SparkSession, path: str, tokens: Sequence[int]) -> DataFrame:
+    """How often each of ``tokens`` occurs in the files at ``path``: ``token, occurrences``.
+    One rank per token and file answers it; no file is unpacked."""
+    wanted = np.unique(np.array(tokens, np.int64))
+
+    def work(row, ids, offsets):
+        return {"token": pa.array(wanted), "occurrences": pa.array(ids.rank(wanted, np.full(len(wanted), ids.size)))}
+
+    found = _search(spark, spark.read.schema(SCHEMA).parquet(path), work, "token long, occurrences long")
+    return found.groupBy("token").agg(F.sum("occurrences").alias("occurrences"))
+
+
+def find_token(spark: SparkSession, path: str, token: int) -> DataFrame:
+    """Every occurrence of ``token``: ``doc_id`` and ``place``, counted from 0 in the document."""
+
+    def work(row, ids, offsets):
+        at = ids.select(token)
+        doc = np.searchsorted(offsets, at, side="right") - 1
+        return {"doc_id": pa.array(row["doc_ids"], pa.int64()).take(pa.array(doc)), "place": pa.array(at - offsets[doc])}
+
+    return _search(spark, spark.read.schema(SCHEMA).parquet(path), work, "doc_id long, place long")
+
+
+def read_documents(spark: SparkSession, path: str, doc_ids: Sequence[int]) -> DataFrame:
+    """``doc_id`` and ``ids`` (the end id included) of single documents, one row for each that has
+    such an id. Only their own ids are read from the bit-planes of the files that hold them."""
+    wanted = [int(i) for i in doc_ids]
+
+    def work(row, ids, offsets):
+        docs = np.flatnonzero(np.isin(np.array([-1 if i is None else i for i in row["doc_ids"]]), wanted)
+                              & np.array([i is not None for i in row["doc_ids"]]))
+        sizes = offsets[docs + 1] - offsets[docs]
+        found = ids.access(gather(offsets[docs], sizes))
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        return {"doc_id": pa.array([row["doc_ids"][d] for d in docs], pa.int64()),
+                "ids": pa.array([found[a:b] for a, b in zip(ends[:-1], ends[1:])], pa.list_(pa.int64()))}
+
+    shards = spark.read.schema(SCHEMA).parquet(path).where(F.arrays_overlap("doc_ids", F.lit(wanted).cast("array<bigint>")))
+    return _search(spark, shards, work, "doc_id long, ids array<long>")
+
+
 def tokenize_to_files(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """Write token files to a fresh shared folder and describe what they hold."""
     path = new_run_dir(docs.sparkSession, "tokens")
