@@ -61,3 +61,16 @@ def test_searches_equal_brute_force(spark):
     got = sorted((r.doc_id, r.ids) for r in tf.read_documents(spark, path, [7, 399, 5000]).collect())
     assert got == sorted((i, own) for i, own in ids if i in (7, 399))
     assert tf.read_documents(spark, path, []).collect() == []
+
+
+def test_rows_without_id_fill_several_partitions(spark):
+    docs = spark.range(400).selectExpr("if(id < 300, null, id) AS doc_id", "concat('text ', id) AS text")
+    path = tf.new_run_dir(spark, "test-token-ranges")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # it would merge such small partitions
+    try:
+        tf.write_token_files(docs, PATH, path, end_id=2)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [r.n for r in spark.read.parquet(path).selectExpr("size(doc_ids) AS n").collect()]
+    assert sum(sizes) == 400 and max(sizes) < 200
+    assert sorted(r.start for r in tf.describe_token_files(spark, path).where("doc_id >= 300").collect())[0] > 300

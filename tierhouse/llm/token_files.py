@@ -171,7 +171,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int, i
     """
     ship_package(docs.sparkSession)
     (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-     .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+     .withColumn("spread", F.xxhash64("text"))  # rows that share an id, or have none, fill several ranges
+     .repartitionByRange("doc_id", "spread").sortWithinPartitions("doc_id", "spread", "text").select("doc_id", "text")
      .mapInArrow(_write(tokenizer, end_id, shard_tokens), SCHEMA)
      .write.option("maxRecordsPerFile", 1).parquet(path))
 
