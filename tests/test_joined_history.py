@@ -44,4 +44,5 @@ def test_candidate_keys_equal_brute_force(spark):
         rows = [tuple(None if (v := rng.randrange(w)) == 0 else str(v) for w in widths) for _ in range(60)]
         df = spark.createDataFrame(rows + rows[:20], "id string, b string, `c.d` string, e string, f string")
         assert sorted(candidate_keys(df)) == brute_force_keys(rows, names)
+        assert sorted(candidate_keys(df, rows_at_once=0)) == brute_force_keys(rows, names)  # by shares, as in large tables
     assert candidate_keys(df.limit(0)) == candidate_keys(df.limit(1)) == [(n,) for n in names]

@@ -2,22 +2,28 @@
 
 Two rows that agree in some columns rule out every set within them. The search keeps
 the largest such sets found so far. The smallest sets within none of them are the only candidates
-left, and one grouping over all candidates tells which really identify rows. Each of the others has
+left, and counting the hashes of their values tells which really identify rows. Each of the others has
 rows that collide; a few of those are looked up, and the columns in which they
 agree rule out more sets. It ends when every candidate holds.
+
+Most candidates collide often. They are ruled out by a share of the hashes, which holds
+all rows of the values it covers, so only the few that are left shuffle a hash for every row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.session import write_once
 
 #: Colliding pairs looked up for each candidate. More pairs may save rounds; the result is the same.
 PAIRS = 16
+#: Tables of more rows than this are first searched by shares of their hashes.
+ROWS_AT_ONCE = 500_000
+SHARES = (256, 16)
 
 
 def smallest_outside(agreed: Iterable[frozenset], columns: frozenset) -> set[frozenset]:
@@ -31,31 +37,54 @@ def smallest_outside(agreed: Iterable[frozenset], columns: frozenset) -> set[fro
     return found
 
 
-def _collisions(rows: DataFrame, sets: list[frozenset], columns: list[str]) -> dict[frozenset, list]:
-    """Ids of some pairs of rows that are equal in a set of columns, NULL equal to NULL, for each set that has any."""
-    grouped = rows.groupingSets([[c for c in columns if c in s] for s in sets], *columns).agg(
-        F.grouping_id().alias("_set"), F.min("_id").alias("a"), F.max("_id").alias("b")).where("a < b")
-    picks = [F.max_by(F.struct("a", "b"), F.xxhash64(F.lit(i), "a")).alias(f"p{i}") for i in range(PAIRS)]
-    # The id has a bit for each column left out, the first column highest.
-    ids = {sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in s): s for s in sets}
-    return {ids[r["_set"]]: [tuple(p) for p in r[1:]] for r in grouped.groupBy("_set").agg(*picks).collect()}  # one row per set
+def _hashes(sets: list[frozenset], columns: list[str]) -> Column:
+    """For each set of columns its place in ``sets`` and a hash of the row's values in it, NULL equal to NULL."""
+    # Hashing skips NULLs, so which columns are NULL is hashed too.
+    parts = [[x for c in columns if c in s for x in (F.col(c), F.col(c).isNull())] for s in sets]
+    return F.inline(F.array(*[F.struct(F.lit(i).alias("set"), F.xxhash64(*p).alias("hash")) for i, p in enumerate(parts)]))
+
+
+def _colliding(rows: DataFrame, sets: list[frozenset], columns: list[str], share: int = 1) -> dict[frozenset, list]:
+    """Some pairs of rows for each set of columns in which rows are equal, looked for among one hash in ``share``."""
+    hashed = rows.select(_hashes(sets, columns)).where(F.pmod("hash", F.lit(share)) == 0)
+    repeated = hashed.groupBy("set", "hash").agg(F.count("*").alias("n")).where("n > 1")
+    picks = [F.max_by("hash", F.xxhash64(F.lit(i), "hash")).alias(f"p{i}") for i in range(PAIRS)]
+    picked = [(r["set"], h) for r in repeated.groupBy("set").agg(*picks).collect() for h in set(r[1:])]  # one row per set
+    if not picked:
+        return {}
+    listed = F.broadcast(rows.sparkSession.createDataFrame(picked, "set int, hash long"))
+    row = F.struct(*columns)
+    pairs = (rows.select(*columns, _hashes(sets, columns)).join(listed, ["set", "hash"])
+             .groupBy("set", "hash").agg(F.min(row).alias("a"), F.max(row).alias("b")).collect())  # PAIRS rows per set at most
+    found = {sets[i]: [(r["a"], r["b"]) for r in pairs if r["set"] == i] for i in {i for i, _ in picked}}
+    return {s: some if any(s <= _agreed(a, b, columns) for a, b in some) else _equal(rows, s, columns) for s, some in found.items()}
+
+
+def _equal(rows: DataFrame, some: frozenset, columns: list[str]) -> list:
+    """Pairs of rows equal in a set of columns by value, for when different values had the same hash."""
+    row = F.struct(*columns)
+    grouped = rows.groupBy(*[c for c in columns if c in some]).agg(F.min(row).alias("a"), F.max(row).alias("b"), F.count("*").alias("n"))
+    return [(r["a"], r["b"]) for r in grouped.where("n > 1").select("a", "b").limit(PAIRS).collect()]
+
+
+def _agreed(a, b, columns: list[str]) -> frozenset:
+    return frozenset(c for c in columns if a[c] == b[c])
 
 
-def candidate_keys(df: DataFrame) -> list[tuple[str, ...]]:
+def candidate_keys(df: DataFrame, rows_at_once: int = ROWS_AT_ONCE) -> list[tuple[str, ...]]:
     """All smallest sets of columns in which no two different rows of ``df`` are equal.
 
     Rows equal in every column are one row. With no more than one row, each single column is a key.
     """
     names = df.columns
     columns = [f"c{i}" for i in range(len(names))]
-    rows = write_once(df.toDF(*columns).distinct().withColumn("_id", F.monotonically_increasing_id()), "distinct-rows")
+    rows = write_once(df.toDF(*columns).distinct(), "distinct-rows")
     agreed: set[frozenset] = {frozenset()}  # a key has a column at least
-    known: set[frozenset] = set()
-    while open_sets := sorted(smallest_outside(agreed, frozenset(columns)) - known, key=sorted):
-        collided = _collisions(rows, open_sets, columns)
-        known |= set(open_sets) - set(collided)
-        pairs = {p for found in collided.values() for p in found}
-        values = {r["_id"]: r for r in rows.where(F.col("_id").isin(sorted({i for p in pairs for i in p}))).collect()} if pairs else {}
-        agreed |= {frozenset(c for c in columns if values[a][c] == values[b][c]) for a, b in pairs}
-        agreed = {s for s in agreed if not any(s < t for t in agreed)}
+    for share in (*(SHARES if rows.count() > rows_at_once else ()), 1):
+        known: set[frozenset] = set()  # no rows collide in this share
+        while open_sets := sorted(smallest_outside(agreed, frozenset(columns)) - known, key=sorted):
+            collided = {s: pairs for s, pairs in _colliding(rows, open_sets, columns, share).items() if pairs}
+            known |= set(open_sets) - set(collided)
+            agreed |= {_agreed(a, b, columns) for pairs in collided.values() for a, b in pairs}
+            agreed = {s for s in agreed if not any(s < t for t in agreed)}
     return [tuple(names[columns.index(c)] for c in columns if c in s) for s in sorted(smallest_outside(agreed, frozenset(columns)), key=lambda s: (len(s), sorted(s)))]
