@@ -4,6 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from tierhouse.operators import graph
 from tierhouse.plans import learning
 
 
@@ -13,3 +14,13 @@ def test_features_are_kept_in_bounded_parts(spark):
     sizes = Counter(r[0] for r in parts.select(F.spark_partition_id()).collect())
     assert len(sizes) == 10 and max(sizes.values()) < 200
     assert sorted(parts.collect()) == sorted(rows.collect())
+
+
+def test_components_of_texts_are_found_over_numbers(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(graph, "write_once", lambda df, purpose, f=graph.write_once: written.append((purpose, df.dtypes)) or f(df, purpose))
+    nodes = spark.createDataFrame([("b",), ("e",), ("z",), ("z",)], "node string")
+    edges = spark.createDataFrame([("c", "b"), ("c", "a"), ("c", "a"), ("e", "f"), ("x", "x"), (None, "a"), ("y", None)], "src string, dst string")
+    found = graph.connected_components(nodes, edges).collect()
+    assert sorted(map(tuple, found)) == [("a", "a"), ("b", "a"), ("c", "a"), ("e", "e"), ("f", "e"), ("z", "z")]
+    assert {kind for purpose, types in written if purpose == "edges" for _, kind in types} == {"bigint"}

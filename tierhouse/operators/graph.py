@@ -18,7 +18,9 @@ import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tierhouse.operators.keys import surrogate_key
 from tierhouse.session import write_once
 
 log = logging.getLogger(__name__)
@@ -54,10 +56,30 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.bit_xor(h), F.sum(F.shiftright(h, 20))).first())
 
 
+def _numbered_components(nodes: DataFrame, edges: DataFrame, max_rounds: int) -> DataFrame:
+    """Components of text nodes, found over their numbers in text order.
+
+    The smallest number stands for the smallest text. Rounds over numbers shuffle
+    less, and their minima are hash aggregates instead of sorts.
+    """
+    edges = edges.select(SRC, DST).where(F.col(SRC) != F.col(DST)).distinct()
+    texts = nodes.select("node").union(edges.select(SRC)).union(edges.select(DST)).distinct()
+    numbers = write_once(surrogate_key(texts, ["node"], "n"), "numbered-nodes")
+    a, b = (numbers.select(F.col("node").alias(f"_{end}"), F.col("n").alias(f"{end}_n")) for end in (SRC, DST))
+    linked = (edges.join(a, F.col(SRC) == F.col(f"_{SRC}")).join(b, F.col(DST) == F.col(f"_{DST}"))
+              .select(F.col(f"{SRC}_n").alias(SRC), F.col(f"{DST}_n").alias(DST)))
+    found = connected_components(numbers.select(F.col("n").alias("node")), linked, max_rounds)
+    first = numbers.select(F.col("n").alias("component"), F.col("node").alias("_first"))
+    return (numbers.join(found.withColumnRenamed("node", "n"), "n").join(first, "component")
+            .select("node", F.col("_first").alias("component")))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``(node, component)`` for every node of ``nodes`` (column ``node``)
     and of ``edges`` (columns ``src``, ``dst``); ``component`` is the
     smallest node of the component in the column type's ordering."""
+    if isinstance(nodes.schema["node"].dataType, T.StringType):
+        return _numbered_components(nodes, edges, max_rounds)
     e = write_once(_undirected(edges), "edges")
     before = _fingerprint(e)
     for round_no in range(max_rounds):
