@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tierhouse.operators import graph
-from tierhouse.plans import learning
+from tierhouse.plans import learning, reports
 
 
 def test_features_are_kept_in_bounded_parts(spark):
@@ -24,3 +24,15 @@ def test_components_of_texts_are_found_over_numbers(spark, monkeypatch):
     found = graph.connected_components(nodes, edges).collect()
     assert sorted(map(tuple, found)) == [("a", "a"), ("b", "a"), ("c", "a"), ("e", "e"), ("f", "e"), ("z", "z")]
     assert {kind for purpose, types in written if purpose == "edges" for _, kind in types} == {"bigint"}
+
+
+def test_country_report_deals_lines_out_before_grouping(spark, capsys):
+    fact = spark.sql("select date'2024-01-02' as order_date, 1L as customer_key, 'o1' as order_number, 5 as sales_amount "
+                     "union all select date'2024-01-02', null, 'o1', 7 union all select date'2024-03-02', 2L, 'o2', null")
+    customers = spark.createDataFrame([(1, "Norway"), (2, "Norway")], "customer_key long, country string")
+    report = reports.sales_by_country_year(fact, customers)
+    report.explain()
+    plan = capsys.readouterr().out
+    scanned = plan[plan.index("REPARTITION_BY_COL"):]
+    assert "Aggregate" not in scanned
+    assert sorted(map(tuple, report.collect()), key=str) == [(2024, "Norway", 2, 2, 5), (2024, None, 1, 0, 7)]

@@ -36,9 +36,11 @@ def monthly_sales_by_category(fact: DataFrame, dim_products: DataFrame) -> DataF
 
 def sales_by_country_year(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
     f = _with_customer(fact.where(F.col("order_date").isNotNull()), dim_customers, "country")
-    # Two distinct counts copy every row they see, so lines are first summed per order.
-    orders = (f.groupBy(F.year("order_date").alias("year"), "country", "customer_key", "order_number")
-              .agg(F.sum("sales_amount").alias("amount")))
+    # Dealt out by order before any grouping: nearly every line starts a group of its own, so a
+    # task that grouped all it scans would hold all of it. Two distinct counts copy every row
+    # they see, so lines are first summed per order.
+    lines = f.select(F.year("order_date").alias("year"), "country", "customer_key", "order_number", "sales_amount").repartition("order_number")
+    orders = lines.groupBy("year", "country", "customer_key", "order_number").agg(F.sum("sales_amount").alias("amount"))
     return (orders.groupBy("year", "country")
             .agg(F.countDistinct("order_number").alias("orders"),
                  F.countDistinct("customer_key").alias("customers"),
