@@ -5,7 +5,16 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tierhouse.operators import graph
-from tierhouse.plans import learning, reports
+from tierhouse.plans import learning, pipelines, reports
+from tierhouse.session import new_run_dir
+
+
+def test_export_splits_large_results(spark):
+    rows = spark.range(25).select("id", F.concat(F.lit("a\nb"), "id").alias("text")).coalesce(1)
+    folder = pipelines.export_csv(rows, new_run_dir(spark, "results") + "/export", rows_per_file=10)
+    back = pipelines.read_export(spark, folder, rows.schema)
+    assert len(back.inputFiles()) == 3
+    assert sorted(back.collect()) == sorted(rows.collect())
 
 
 def test_features_are_kept_in_bounded_parts(spark):
