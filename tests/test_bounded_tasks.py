@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tierhouse.operators import graph
 from tierhouse.plans import learning, pipelines, reports
 from tierhouse.session import new_run_dir
+from tierhouse.sources.tables import Warehouse
 
 
 def test_export_splits_large_results(spark):
@@ -25,6 +26,17 @@ def test_features_are_kept_in_bounded_parts(spark):
     assert sorted(parts.collect()) == sorted(rows.collect())
 
 
+def test_a_bucket_is_written_by_one_task(spark):
+    wh = Warehouse(spark, new_run_dir(spark, "buckets"), name="one_file_buckets")
+    wh.bucketed_table("silver", "state", "id long", buckets=5)
+    rows = spark.range(0, 400, 1, 8).select("id", (F.col("id") % 5).cast("int").alias("key_bucket"))
+    for _ in range(4):  # older writes are dropped together
+        wh.overwrite_buckets("silver", "state", rows)
+    files = wh.read("silver", "state").select(F.input_file_name()).distinct().count()
+    assert files == 5
+    assert sorted(r.id for r in wh.read("silver", "state").collect()) == list(range(400))
+
+
 def test_components_of_texts_are_found_over_numbers(spark, monkeypatch):
     written = []
     monkeypatch.setattr(graph, "write_once", lambda df, purpose, f=graph.write_once: written.append((purpose, df.dtypes)) or f(df, purpose))
