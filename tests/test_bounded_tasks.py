@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tierhouse.operators import graph
-from tierhouse.plans import learning, pipelines, reports
+from tierhouse.plans import learning, merges, pipelines, reports
 from tierhouse.session import new_run_dir
 from tierhouse.sources.tables import Warehouse
 
@@ -37,6 +37,24 @@ def test_a_bucket_is_written_by_one_task(spark):
     assert sorted(r.id for r in wh.read("silver", "state").collect()) == list(range(400))
 
 
+def test_a_merge_writes_only_the_rows_of_its_batch(spark):
+    wh = Warehouse(spark, new_run_dir(spark, "merges"), name="small_merges")
+    order = [("day", "desc", "last")]
+    merges.state_table(wh, "silver", "state", "id long, day int, note string", "id", order)
+    assert wh.read("silver", "state").count() == 0
+    merges.merge_into_state(wh, "silver", "state", spark.range(1000).selectExpr("id", "5 AS day", "'first' AS note"), "id", order)
+    best = {n: (5, "first") for n in range(1000)}
+    for batch in range(12):
+        day = None if batch == 3 else batch
+        rows = [(n, day, f"batch {batch}") for n in range(batch, 1000, 100)] + [(None, batch, "no id")]
+        merges.merge_into_state(wh, "silver", "state", spark.createDataFrame(rows, "id long, day int, note string"), "id", order)
+        for n, *row in rows:
+            best[n] = min(best.get(n, (None, "")), tuple(row), key=lambda r: (r[0] is None, -(r[0] or 0), r[1]))
+    assert {r.id: (r.day, r.note) for r in wh.read("silver", "state").collect()} == best
+    sizes = [r["count"] for r in wh.read("silver", "state__pieces").groupBy("batch_id").count().collect()]
+    assert max(sizes) == 1000 and sizes.count(1000) == 1 and sum(sizes) < 1400
+
+
 def test_components_of_texts_are_found_over_numbers(spark, monkeypatch):
     written = []
     monkeypatch.setattr(graph, "write_once", lambda df, purpose, f=graph.write_once: written.append((purpose, df.dtypes)) or f(df, purpose))

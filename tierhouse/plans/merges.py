@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse import schemas as S
-from tierhouse.operators.dedup import keep_latest
+from tierhouse.operators.dedup import BEST, best_row_struct
 from tierhouse.operators.history import close_intervals
 from tierhouse.plans import silver
 from tierhouse.profiles import get_profile
@@ -45,7 +45,23 @@ def merge_product_history(history: DataFrame, new_raw: DataFrame) -> DataFrame:
     return kept.unionByName(reclosed)
 
 
-# ---------------------------------------------------------------- bucketed state tables
+# ---------------------------------------------------------------- state tables
+
+def _best_rows(rows: DataFrame, key: str, order) -> DataFrame:
+    return rows.groupBy(key).agg(F.min(best_row_struct(rows, [key], order)).alias(BEST))
+
+
+def state_table(wh, layer: str, table: str, schema: str, key: str, order) -> None:
+    """Create (once) a table that keeps the best row per ``key`` by ``order``;
+    ``schema`` is a DDL column list that starts with the key."""
+    wh.merged_table(layer, table, _best_rows(wh.spark.createDataFrame([], schema), key, order))
+
+
+def merge_into_state(wh, layer: str, table: str, batch: DataFrame, key: str, order) -> None:
+    """Merge ``batch`` into a state table created with the same ``key`` and ``order``.
+    Only the batch's best rows are written, so the cost follows the batch."""
+    wh.merge_rows(layer, table, _best_rows(batch.select(*wh.read(layer, table).columns), key, order))
+
 
 BUCKET_COL = "key_bucket"
 CUSTOMER_STATE = "crm_cust_info_state"
@@ -62,23 +78,6 @@ def _touched(df: DataFrame) -> list:
     return [r[0] for r in df.select(BUCKET_COL).distinct().collect()]  # one id per bucket of the table
 
 
-def merge_into_state(wh, layer: str, table: str, batch: DataFrame, key: str, order,
-                     derive=None) -> None:
-    """Merge ``batch`` into the bucketed state table by ``key``, keeping the
-    best row per key by ``order``. Only the buckets the batch touches are
-    read (partition pruning) and overwritten, so the cost follows the batch.
-    ``derive`` adds derived columns to the merged rows before writing."""
-    best = keep_latest(batch, [key], order).withColumn(BUCKET_COL, key_bucket(key, wh.bucket_count(layer, table)))
-    touched = _touched(best)
-    if not touched:
-        return
-    current = wh.read(layer, table).where(F.col(BUCKET_COL).isin(touched)).select(*batch.columns, BUCKET_COL)
-    merged = keep_latest(current.unionByName(best), [key], order)
-    if derive is not None:
-        merged = derive(merged)
-    wh.overwrite_buckets(layer, table, merged, BUCKET_COL)
-
-
 def _customer_state_ddl() -> str:
     raw = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in S.RAW_SCHEMAS[S.CUSTOMERS].fields)
     cleaned = ", ".join(f"silver_{c} string" for c in SILVER_CUSTOMER_COLUMNS)
@@ -90,10 +89,10 @@ def _with_silver_customer_columns(rows: DataFrame) -> DataFrame:
     return silver.stamp_load_time(rows.withColumns({f"silver_{c}": v for c, v in zip(SILVER_CUSTOMER_COLUMNS, values)}))
 
 
-def prepare_customer_state(wh, layer: str = "silver", buckets: int = BUCKETS) -> None:
-    """Create the bucketed customer state (raw values for tie-breaks plus
+def prepare_customer_state(wh, layer: str = "silver") -> None:
+    """Create the customer state (raw values for tie-breaks plus
     cleansed values) and publish the silver customer table as a view of it."""
-    wh.bucketed_table(layer, CUSTOMER_STATE, _customer_state_ddl(), BUCKET_COL, buckets)
+    state_table(wh, layer, CUSTOMER_STATE, _customer_state_ddl(), "cst_id", silver.CUSTOMER_ORDER)
     state = wh.qualified(layer, CUSTOMER_STATE)
     wh.publish_sql_view(layer, S.CUSTOMERS,
                         f"SELECT cst_id, cst_key, silver_cst_firstname AS cst_firstname, "
@@ -104,8 +103,7 @@ def prepare_customer_state(wh, layer: str = "silver", buckets: int = BUCKETS) ->
 def merge_customers_into_state(wh, raw_rows: DataFrame, layer: str = "silver") -> None:
     """Upsert raw customer rows (NULL ids ignored) into the customer state."""
     rows = raw_rows.where(F.col("cst_id").isNotNull())
-    merge_into_state(wh, layer, CUSTOMER_STATE, rows, "cst_id", silver.CUSTOMER_ORDER,
-                     derive=_with_silver_customer_columns)
+    merge_into_state(wh, layer, CUSTOMER_STATE, _with_silver_customer_columns(rows), "cst_id", silver.CUSTOMER_ORDER)
 
 
 HISTORY_DDL = ("prd_id bigint, cat_id string, prd_key string, prd_nm string, prd_cost decimal(18,0), "

@@ -60,13 +60,16 @@ def start_event_dedupe(spark, landing_dir: str, wh, checkpoint: str, available_n
     A streaming aggregation keeps, per event id, the first delivery and the
     delivery count in the checkpointed state store (no watermark, so a
     notification arriving months late still counts). Each micro-batch's
-    updated rows replace their event ids in a bucketed table; the hourly
+    updated rows replace their event ids in a state table; the hourly
     report is a view over it.
     """
     from tierhouse import schemas as S
-    from tierhouse.plans.merges import BUCKET_COL, merge_into_state
+    from tierhouse.plans.merges import merge_into_state, state_table
 
-    wh.bucketed_table("bronze", FIRST_DELIVERY_TABLE, FIRST_DELIVERY_DDL, BUCKET_COL)
+    # An update carries the running aggregate, so the row with more
+    # deliveries is the newer one; a replayed batch is identical.
+    newest = [("deliveries", "desc", "last")]
+    state_table(wh, "bronze", FIRST_DELIVERY_TABLE, FIRST_DELIVERY_DDL, "event_id", newest)
     wh.publish_sql_view("gold", LAG_VIEW, LAG_SQL.format(
         late_us=3600 * 1_000_000, table=wh.qualified("bronze", FIRST_DELIVERY_TABLE)))
     reader = spark.readStream.schema(S.RAW_SCHEMAS[S.FILE_ARRIVALS])
@@ -75,9 +78,7 @@ def start_event_dedupe(spark, landing_dir: str, wh, checkpoint: str, available_n
     deduped = dedupe_file_events(reader.parquet(landing_dir))
 
     def upsert(batch, batch_id):
-        # An update carries the running aggregate, so the row with more
-        # deliveries is the newer one; a replayed batch is identical.
-        merge_into_state(wh, "bronze", FIRST_DELIVERY_TABLE, batch, "event_id", [("deliveries", "desc", "last")])
+        merge_into_state(wh, "bronze", FIRST_DELIVERY_TABLE, batch, "event_id", newest)
 
     writer = (deduped.writeStream.outputMode("update").queryName(f"events_{wh.name}")
               .foreachBatch(upsert).option("checkpointLocation", checkpoint))

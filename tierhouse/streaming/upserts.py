@@ -1,13 +1,12 @@
 """Keyed upserts from streams: silver customers and deduplicated contacts.
 
-Each micro-batch is reduced to its best row per key, then merged into a
-*state table* partitioned by a hash bucket of the key: only the buckets the
-batch touches are read (partition pruning), merged with the same
-order-independent "best row per key" aggregate as the batch jobs, and
-overwritten. The cost of a batch therefore follows the batch, not the
-table. Because the merge is order-independent, an older row arriving late
-never replaces a newer one, and replaying a batch after a restart changes
-nothing. The published table is a view over the state.
+Each micro-batch is reduced to its best row per key, and only those rows are
+written to a *state table*; reads take the best row over all that was written,
+by the same order-independent aggregate as the batch jobs. The cost of a batch
+therefore follows the batch, not the table. Because the merge is
+order-independent, an older row arriving late never replaces a newer one, and
+replaying a batch after a restart changes nothing. The published table is a
+view over the state.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierhouse import schemas as S
 from tierhouse.plans import contacts, merges
-from tierhouse.plans.merges import BUCKET_COL, merge_into_state
+from tierhouse.plans.merges import merge_into_state, state_table
 from tierhouse.sources.tables import Warehouse
 
 CONTACT_STATE = "contacts_state"
@@ -34,8 +33,9 @@ def merge_customer_batch(batch: DataFrame, batch_id: int, wh: Warehouse) -> None
 
 
 def prepare_contact_tables(wh: Warehouse) -> None:
-    wh.bucketed_table("silver", CONTACT_STATE, "customer_id string, first_name string, last_name string, "
-                      "email string, registration_date date, ingestion_timestamp timestamp_ntz", BUCKET_COL)
+    state_table(wh, "silver", CONTACT_STATE, "customer_id string, first_name string, last_name string, "
+                "email string, registration_date date, ingestion_timestamp timestamp_ntz",
+                "customer_id", contacts.LATEST_REGISTRATION)
     wh.batch_table("silver", CONTACT_REJECTS,
                    "customer_id bigint, full_name string, email string, registration_date string, "
                    "ingestion_timestamp timestamp_ntz, reason string")
