@@ -61,3 +61,25 @@ def test_fact_equals_a_rebuild_after_every_load(spark, tmp_path):
         again = fact_changes.apply_load(written[number - 1][0], wh, number).collect()
         assert rows_of(map(tuple, again)) == rows_of(map(tuple, written[number - 1][1]))
         assert rows_of(map(tuple, wh.read("gold", fact_changes.FACT).collect())) == want
+
+
+def test_kept_sales_without_a_change_are_dropped_before_the_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(fact_changes.JOIN_SETTINGS, "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", "0")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        wh = Warehouse(spark, str(tmp_path), name=f"changes_{uuid.uuid4().hex[:8]}")
+        so_far = {t: [] for t in S.SOURCE_ORDER}
+        for number, load in enumerate(made_up_loads(random.Random(5), 2), 1):
+            fact_changes.apply_load({t: spark.createDataFrame(rows, S.RAW_SCHEMAS[t]) for t, rows in load.items()}, wh, number)
+            for t, rows in load.items():
+                so_far[t] += rows
+        want = rebuilt({t: spark.createDataFrame(rows, S.RAW_SCHEMAS[t]) for t, rows in so_far.items()}).collect()
+        assert rows_of(map(tuple, wh.read("gold", fact_changes.FACT).collect())) == rows_of(map(tuple, want))
+        kept = wh.read("bronze", f"load_{S.SALES}").where("batch_id < 2")
+        changed = wh.read("silver", "customer_match_changes").where("batch_id = 2")
+        with fact_changes._join_settings(spark):
+            plan = kept.join(changed, kept["sls_cust_id"] == changed["key"])._jdf.queryExecution().optimizedPlan().toString()
+        assert "might_contain" in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)

@@ -50,6 +50,9 @@ def test_int_dates(spark):
             spark.createDataFrame([(bad,)], "d int").select(cleanse.parse_int_date("d")).collect()
         lenient = spark.createDataFrame([(bad,)], "d int").select(cleanse.parse_int_date("d", strict=False))
         assert lenient.collect()[0][0] is None
+    days = [D(2023, 12, 1) + dt.timedelta(days=n) for n in range(100)]
+    numbers = spark.createDataFrame([(int(f"{d:%Y%m%d}"), d) for d in days] + [(99999999999999, None)], "d long, day date")
+    assert all(r[0] == r[1] for r in numbers.select(cleanse.parse_int_date("d"), "day").collect())
 
 
 def test_country_aliases_and_separators(spark):
