@@ -26,6 +26,29 @@ def test_encoder_equals_the_library():
     assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])] == [e.ids for e in expected]
 
 
+def test_words_beside_punctuation_equal_the_library(tmp_path):
+    rng = random.Random(3)  # made-up words
+    parts = [" ", " ", " ", "a", "the", "É", "é", "ß", "ÿ", "×", "÷", "ª", "ő", "я", "e\u0301", "7", ",", ".", "!", "'", "'s", "'re", "-", "_", "|", "<",
+             "<|endoftext|>", "\n", "\xa0", "tree", "wow!"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(30))) for _ in range(5000)]
+    library = Tokenizer.from_file(PATH)
+    changed = Tokenizer.from_file(PATH)
+    changed.add_tokens(["tree", "wow!"])
+    changed.save(str(tmp_path / "added.json"))
+    for path, tokenizer in [(PATH, library), (str(tmp_path / "added.json"), changed)]:
+        ids, offsets = tf.WordEncoder(path).encode(pa.array(texts))
+        expected = tokenizer.encode_batch(texts, add_special_tokens=False)
+        assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])] == [e.ids for e in expected]
+
+
+def test_punctuation_does_not_make_a_word_new():
+    encoder = tf.WordEncoder(PATH)
+    encoder.encode(pa.array([" house été"]))
+    known = len(encoder.keys)
+    encoder.encode(pa.array([" house, été, house, été,"]))
+    assert len(encoder.keys) == known + 1  # the comma
+
+
 def test_round_trip_in_id_order(spark):
     texts = odd_texts()[-300:]
     rows = list(enumerate(texts)) + [(7, texts[7]), (None, "no id")]

@@ -5,8 +5,8 @@ holds the ids of its documents as succinct bit-planes, with document ids and
 boundaries beside them. A shard answers access, counts and lookups from its own
 file, and the ids come back exactly.
 
-A byte-level tokenizer never joins a word with the white space after it, so words
-repeated within a batch are encoded once and their ids copied.
+A byte-level tokenizer never joins a word with the white space or punctuation after
+it, so words that occur again are encoded once and their ids copied.
 """
 
 from __future__ import annotations
@@ -21,16 +21,20 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tierhouse.llm.tables import ship_package
 from tierhouse.llm.wavelet import WaveletMatrix
-from tierhouse.llm.words import release_memory, slices, split_words, text_bytes
+from tierhouse.llm.words import hash_runs, release_memory, slices, text_bytes
 from tierhouse.session import new_run_dir
 
 SHARD_TOKENS = 2_000_000
 #: Words whose ids a worker remembers between batches.
 REMEMBERED = 1_000_000
 SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), 0x20])
+LETTER = np.array([chr(i).isalpha() and i < 128 for i in range(256)])
+#: Second bytes of the letters from U+00C0 to U+00FF, all of which begin with 0xC3.
+ACCENTED = np.array([0x80 <= i < 0xC0 and i not in (0x97, 0xB7) for i in range(256)])
 
 SCHEMA = "part int, number int, part_start long, doc_ids array<long>, offsets array<long>, planes binary"
 
@@ -50,34 +54,52 @@ class WordEncoder:
         self.bytes_of = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, number in vocabulary.items():
             self.bytes_of[number] = len(token)  # one character stands for one byte
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Punctuation that ends a word. What an added token holds may stand inside that token.
+        self.stops = np.array([33 <= i < 127 and not chr(i).isalnum() and not any(chr(i) in t for t in added) for i in range(256)])
+        # A space and letters are always one word, so the same model encodes them without the search for word
+        # boundaries; and side by side, unless a token could reach from one word into the next.
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        alphabet = " " + "".join(chr(i) for i in range(256) if LETTER[i] or i >= 0xC0 and chr(i).isalpha())
+        (shown, _), = self.letters.pre_tokenizer.pre_tokenize_str(alphabet)
+        self.simple = (self.tokenizer.normalizer is None and isinstance(self.tokenizer.pre_tokenizer, ByteLevel)
+                       and not any(set(t) <= set(alphabet) for t in added)
+                       and not any(shown[0] in t.lstrip(shown[0]) and set(t) <= set(shown) for t in vocabulary))
         self.forget()
 
     def forget(self) -> None:
         self.keys, self.slots = np.zeros(0, np.uint64), np.zeros(0, np.int32)  # sorted hashes, and their places below
         self.starts, self.counts, self.ids = np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.uint32)
 
-    def _pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Bytes cut before each run of white space: starts, ends, hashes."""
-        before = np.zeros(len(data), bool)
-        before[1:] = SPACE[data[1:]] & ~SPACE[data[:-1]]
+    def _pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Bytes cut before each run of white space and after words: starts and ends."""
+        space, before = SPACE[data], np.zeros(len(data), bool)
+        before[1:] = space[1:] & ~space[:-1]
         cuts = np.flatnonzero(before)
         # White space outside ASCII (two or three bytes) must stay with what follows it.
         p = cuts[data[cuts - 1] >= 0x80]
         wide = (data[p - 2] == 0xC2) | np.isin(data[np.maximum(p - 3, 0)], [0xE1, 0xE2, 0xE3])
         before[p[wide]] = False
+        stops = np.flatnonzero(self.stops[data])
+        last = data[stops - 1]
+        before[stops[LETTER[last] | ACCENTED[last] & (data[stops - 2] == 0xC3)]] = True
         before[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
         starts = np.flatnonzero(before)
-        ends = np.append(starts[1:], len(data))
-        own = np.append(starts, len(data))
-        return starts, ends, split_words(data, own, separators=b"").hashes
+        return starts, np.append(starts[1:], len(data))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts and the offsets of each text's ids; null reads as empty."""
         data, offsets = text_bytes(texts)
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
-        starts, ends, hashes = self._pieces(data, offsets)
-        distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        starts, ends = self._pieces(data, offsets)
+        coded = pa.array(hash_runs(data, starts, ends)).dictionary_encode()
+        distinct, which = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        example = np.empty(len(distinct), np.int64)
+        example[which] = np.arange(len(which))
+        order = np.argsort(distinct)
+        distinct, example = distinct[order], example[order]
         if len(self.keys) > REMEMBERED:
             self.forget()
         spot = np.searchsorted(self.keys, distinct)
@@ -88,42 +110,58 @@ class WordEncoder:
         new = np.flatnonzero(~known)
         if len(new):
             slots[new] = np.arange(len(new)) + len(self.starts)
-            self._learn(data, starts[first[new]], ends[first[new]])
+            self._learn(data, starts[example[new]], ends[example[new]])
             self.keys = np.insert(self.keys, spot[new], distinct[new])
             self.slots = np.insert(self.slots, spot[new], slots[new].astype(np.int32))
-        at = slots[which]
-        counts = self.counts[at]
-        ids = self.ids[gather(self.starts[at], counts)]
+        place = np.empty_like(slots)
+        place[order] = slots
+        # The ids of this batch's distinct pieces lie close together before they are copied to every occurrence.
+        counts = self.counts[place]
+        own = self.ids[gather(self.starts[place], counts)]
+        begins, counts = (np.cumsum(counts) - counts)[which], counts[which]
+        ids = own[gather(begins, counts)]
         sums = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
         return ids, sums[np.searchsorted(starts, offsets)]
 
     def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
-        """Encode new pieces: those of the form white space + word run together, the others alone."""
-        plain = SPACE[data[starts]] & (data[ends - 1] < 0x80) & ~SPACE[data[ends - 1]] | SPACE[data[starts]] & (data[ends - 1] >= 0xC3)
-        plain &= ends - starts < 1000
-        text = lambda a, b: data[a:b].tobytes().decode()
-        counts, ids = np.zeros(len(starts), np.int64), [np.zeros(0, np.uint32)] * len(starts)
-        joined = np.flatnonzero(plain)
-        parts = []
-        for low in range(0, len(joined), 20_000):
-            own = joined[low:low + 20_000]
-            size = ends[own] - starts[own]
-            encoded = np.array(self._ids(data[gather(starts[own], size)].tobytes().decode()), np.uint32)
-            last = np.searchsorted(np.cumsum(self.bytes_of[encoded]), np.cumsum(size)) + 1
-            counts[own] = np.diff(last, prepend=0)
+        """Encode new pieces: words of letters and others of the form white space + word run together, the rest alone."""
+        size, final = ends - starts, data[ends - 1]
+        joined = SPACE[data[starts]] & (final < 0x80) & ~SPACE[final] & (size < 1000)
+        words = self._are_words(data, starts, size) & (size < 1000) if self.simple else np.zeros(len(starts), bool)
+        counts, order, parts = np.zeros(len(starts), np.int64), [], []
+        for tokenizer, chosen, together in [(self.letters, words, 200), (self.tokenizer, joined & ~words, 20_000)]:
+            chosen = np.flatnonzero(chosen)
+            ends_of = np.cumsum(size[chosen])
+            text, ids = data[gather(starts[chosen], size[chosen])].tobytes(), []
+            bounds = [0, *ends_of[together - 1:-1:together].tolist(), len(text)]
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                ids += tokenizer.encode_batch_fast([text[a:b].decode()], add_special_tokens=False)[0].ids
+            encoded = np.array(ids, np.uint32)
+            last = np.searchsorted(np.cumsum(self.bytes_of[encoded]), ends_of) + 1
+            counts[chosen] = np.diff(last, prepend=0)
+            order.append(chosen)
             parts.append(encoded)
-        alone = np.flatnonzero(~plain)
-        for i, one in zip(alone, self.tokenizer.encode_batch_fast([text(starts[i], ends[i]) for i in alone], add_special_tokens=False)):
+        alone = np.flatnonzero(~joined & ~words)
+        texts = [data[starts[i]:ends[i]].tobytes().decode() for i in alone]
+        for i, one in zip(alone, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
             counts[i] = len(one.ids)
             parts.append(np.array(one.ids, np.uint32))
-        order = np.concatenate([joined, alone])
+        order = np.concatenate([*order, alone])
         begins = np.empty(len(starts), np.int64)
         begins[order] = len(self.ids) + np.concatenate([[0], np.cumsum(counts[order])[:-1]])
         self.starts, self.counts = np.append(self.starts, begins.astype(np.int32)), np.append(self.counts, counts.astype(np.int32))
         self.ids = np.concatenate([self.ids, *parts])
 
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    def _are_words(self, data: np.ndarray, starts: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """Which pieces are one space and then only letters, of ASCII or U+00C0 to U+00FF."""
+        found = data[gather(starts, size)]
+        firsts = np.cumsum(size) - size
+        fits = LETTER[found]
+        second = np.flatnonzero(found[:-1] == 0xC3) + 1
+        second = second[ACCENTED[found[second]]]
+        fits[second] = fits[second - 1] = True
+        fits[firsts] = found[firsts] == 0x20
+        return np.logical_and.reduceat(fits, firsts) & (size > 1)
 
 
 @lru_cache(1)

@@ -26,11 +26,12 @@ class WaveletMatrix:
     def build(cls, values: np.ndarray) -> WaveletMatrix:
         width = max(1, int(values.max()).bit_length()) if len(values) else 1
         planes = np.zeros((width, len(values) // 64 + 1), np.uint64)
+        values = values.astype(np.min_scalar_type((1 << width) - 1))  # narrow values move faster
         for row, digit in enumerate(range(width - 1, -1, -1)):
             ones = (values >> values.dtype.type(digit)) & values.dtype.type(1) != 0
             packed = np.packbits(ones, bitorder="little")
             planes[row].view(np.uint8)[:len(packed)] = packed
-            values = np.concatenate([values[~ones], values[ones]])
+            values = np.concatenate([values[np.flatnonzero(~ones)], values[np.flatnonzero(ones)]])
         return cls(planes, len(values))
 
     def to_bytes(self) -> bytes:
@@ -95,10 +96,11 @@ class WaveletMatrix:
 
     def values(self) -> np.ndarray:
         """The whole sequence, rebuilt from the lowest plane upwards."""
-        out = np.zeros(self.size, np.uint32)
+        out = np.zeros(self.size, np.min_scalar_type((1 << len(self.planes)) - 1))
         for digit, row in enumerate(range(len(self.planes) - 1, -1, -1)):
-            ones, above = self._unpacked(row), np.empty_like(out)
-            above[~ones] = out[:self.zeros[row]]
-            above[ones] = out[self.zeros[row]:] | np.uint32(1 << digit)
+            ones, above, zeros = self._unpacked(row), np.empty_like(out), self.zeros[row]
+            out[zeros:] |= out.dtype.type(1 << digit)
+            above[np.flatnonzero(~ones)] = out[:zeros]
+            above[np.flatnonzero(ones)] = out[zeros:]
             out = above
-        return out
+        return out.astype(np.uint32)

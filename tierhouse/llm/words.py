@@ -105,6 +105,25 @@ def _byte_tables(separators: bytes, fold_case: bool) -> tuple[np.ndarray, np.nda
     return inside, values
 
 
+def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
+    """Hashes of the byte runs ``starts[i]:ends[i]``, which ascend and do not overlap."""
+    if values is None:
+        values = _byte_tables(b"", False)[1]
+    hashes = np.empty(len(starts), np.uint64)
+    i = 0
+    while i < len(starts):
+        at = starts[i]
+        j = max(i + 1, int(np.searchsorted(ends, at + SEGMENT, "right")))
+        size = int(ends[j - 1] - at)
+        up, down = _powers(max(SEGMENT, 1 << (size - 1).bit_length()))
+        sums = np.zeros(size + 1, np.uint64)
+        np.cumsum(values[data[at:at + size]] * up[:size], out=sums[1:])
+        s, e = starts[i:j] - at, ends[i:j] - at
+        hashes[i:j] = (sums[e] - sums[s]) * down[s]
+        i = j
+    return mix(hashes)
+
+
 def split_words(data: np.ndarray, offsets: np.ndarray, separators: bytes = WHITE_SPACE,
                 fold_case: bool = False) -> Words:
     """Maximal runs of non-separator bytes within each text, with their hashes."""
@@ -122,19 +141,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray, separators: bytes = WHITE
     finals = offsets[1:][offsets[:-1] < offsets[1:]] - 1
     last[finals] = inside[finals]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    hashes = np.empty(len(starts), np.uint64)
-    i = 0
-    while i < len(starts):
-        at = starts[i]
-        j = max(i + 1, int(np.searchsorted(ends, at + SEGMENT, "right")))
-        size = int(ends[j - 1] - at)
-        up, down = _powers(max(SEGMENT, 1 << (size - 1).bit_length()))
-        sums = np.zeros(size + 1, np.uint64)
-        np.cumsum(values[data[at:at + size]] * up[:size], out=sums[1:])
-        s, e = starts[i:j] - at, ends[i:j] - at
-        hashes[i:j] = (sums[e] - sums[s]) * down[s]
-        i = j
-    return Words(starts, ends, mix(hashes), np.searchsorted(starts, offsets))
+    return Words(starts, ends, hash_runs(data, starts, ends, values), np.searchsorted(starts, offsets))
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
