@@ -2,6 +2,7 @@ import datetime as dt
 import random
 from itertools import combinations
 
+from tierhouse.operators import candidate_keys as search
 from tierhouse.operators.candidate_keys import candidate_keys
 from tierhouse.operators.history import join_histories
 
@@ -46,3 +47,14 @@ def test_candidate_keys_equal_brute_force(spark):
         assert sorted(candidate_keys(df)) == brute_force_keys(rows, names)
         assert sorted(candidate_keys(df, rows_at_once=0)) == brute_force_keys(rows, names)  # by shares, as in large tables
     assert candidate_keys(df.limit(0)) == candidate_keys(df.limit(1)) == [(n,) for n in names]
+
+
+def test_large_tables_are_read_few_times_for_their_keys(spark, monkeypatch):
+    rng = random.Random(6)
+    names = ["order", "line", "c", "d", "e"]
+    rows = [(i // 4, i % 4 or None, *(rng.choice([None, *range(w)]) for w in (30, 9, 3))) for i in range(2000)]
+    df = spark.createDataFrame(rows + rows[:50], "order int, line int, c int, d int, e int")
+    searched, colliding = [], search._colliding
+    monkeypatch.setattr(search, "_colliding", lambda some, *rest: searched.append(some.count()) or colliding(some, *rest))
+    assert sorted(candidate_keys(df, rows_at_once=200)) == brute_force_keys(rows, names)
+    assert searched[0] < 400 and searched.count(2000) <= 4

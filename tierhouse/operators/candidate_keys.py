candidate_keys: search a small part of a large table first

Symptom: finding the keys of a table of millions of rows read all of its rows up to 14 times.
Evidence: nearly every round of the search hashed and looked up all rows, though most sets of columns already repeat within a few rows. 3.6 million sales lines: 63.1 million rows read, 1,565 CPU seconds a GB, 355 MB shuffled. A tenth of that size: 190 MB shuffled, 3.7 million rows read.
Fix: tables of more than 100,000 rows are first searched in about so many of their rows; what is left is still tried on all rows, and these decide. More pairs of equal rows are looked up in each round, rare values first.
Effect: at 1 GB of input CPU 1772 -> 1086 s, shuffle 3.32 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 14.26 -> 9.61 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 6056 -> 3172 s, shuffle 15.98 -> 17.24 GB, spill 0.00 -> 0.00 GB, read 68.05 -> 54.08 GB, longest task 42 -> 11 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1508 -> 1052 s, shuffle 3.21 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 15.54 -> 11.79 GB, longest task 25 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -6,8 +6,10 @@ left, and counting the hashes of their values tells which really identify rows.
 rows that collide; a few of those are looked up, and the columns in which they
 agree rule out more sets. It ends when every candidate holds.
 
-Most candidates collide often. They are ruled out by a share of the hashes, which holds
-all rows of the values it covers, so only the few that are left shuffle a hash for every row.
+Most candidates collide often, also within a part of the rows: two equal rows of the part are
+two rows of the table. So a large table is first searched in a part of bounded size. The few
+candidates left are then tried on all rows: first by a share of their hashes, which holds
+all rows of the values it covers, then by a hash for every row.
 """
 
 from __future__ import annotations
@@ -20,10 +22,10 @@ from pyspark.sql import functions as F
 from tierhouse.session import write_once
 
 #: Colliding pairs looked up for each candidate. More pairs may save rounds; the result is the same.
-PAIRS = 16
-#: Tables of more rows than this are first searched by shares of their hashes.
-ROWS_AT_ONCE = 500_000
-SHARES = (256, 16)
+PAIRS = 256
+#: Tables of more rows than this are first searched in about so many of their rows, then by a share of their hashes.
+ROWS_AT_ONCE = 100_000
+SHARE = 16
 
 
 def smallest_outside(agreed: Iterable[frozenset], columns: frozenset) -> set[frozenset]:
@@ -46,17 +48,19 @@ def _hashes(sets: list[frozenset], columns: list[str]) -> Column:
 
 def _colliding(rows: DataFrame, sets: list[frozenset], columns: list[str], share: int = 1) -> dict[frozenset, list]:
     """Some pairs of rows for each set of columns in which rows are equal, looked for among one hash in ``share``."""
-    hashed = rows.select(_hashes(sets, columns)).where(F.pmod("hash", F.lit(share)) == 0)
+    in_share = F.pmod("hash", F.lit(share)) == 0
+    hashed = rows.select(_hashes(sets, columns)).where(in_share)
     repeated = hashed.groupBy("set", "hash").agg(F.count("*").alias("n")).where("n > 1")
-    picks = [F.max_by("hash", F.xxhash64(F.lit(i), "hash")).alias(f"p{i}") for i in range(PAIRS)]
-    picked = [(r["set"], h) for r in repeated.groupBy("set").agg(*picks).collect() for h in set(r[1:])]  # one row per set
+    # One hash of every slot, so PAIRS for each set at most; the rarest, so that few rows are looked up.
+    slot = F.pmod(F.xxhash64("hash"), F.lit(PAIRS)).alias("slot")
+    picked = repeated.groupBy("set", slot).agg(F.min_by("hash", "n").alias("hash")).select("set", "hash").collect()
     if not picked:
         return {}
     listed = F.broadcast(rows.sparkSession.createDataFrame(picked, "set int, hash long"))
     row = F.struct(*columns)
-    pairs = (rows.select(*columns, _hashes(sets, columns)).join(listed, ["set", "hash"])
+    pairs = (rows.select(*columns, _hashes(sets, columns)).where(in_share).join(listed, ["set", "hash"])
              .groupBy("set", "hash").agg(F.min(row).alias("a"), F.max(row).alias("b")).collect())  # PAIRS rows per set at most
-    found = {sets[i]: [(r["a"], r["b"]) for r in pairs if r["set"] == i] for i in {i for i, _ in picked}}
+    found = {sets[i]: [(r["a"], r["b"]) for r in pairs if r["set"] == i] for i in {r["set"] for r in picked}}
     return {s: some if any(s <= _agreed(a, b, columns) for a, b in some) else _equal(rows, s, columns) for s, some in found.items()}
 
 
@@ -79,11 +83,15 @@ def candidate_keys(df: DataFrame, rows_at_once: int = ROWS_AT_ONCE) -> list[tupl
     names = df.columns
     columns = [f"c{i}" for i in range(len(names))]
     rows = write_once(df.toDF(*columns).distinct(), "distinct-rows")
+    searches = [(rows, 1)]
+    if (count := rows.count()) > rows_at_once:
+        part = write_once(rows.sample(rows_at_once / count, seed=0), "some-rows")
+        searches = [(part, 1), (rows, SHARE), (rows, 1)]
     agreed: set[frozenset] = {frozenset()}  # a key has a column at least
-    for share in (*(SHARES if rows.count() > rows_at_once else ()), 1):
-        known: set[frozenset] = set()  # no rows collide in this share
+    for searched, share in searches:
+        known: set[frozenset] = set()  # no rows collide in this search
         while open_sets := sorted(smallest_outside(agreed, frozenset(columns)) - known, key=sorted):
-            collided = {s: pairs for s, pairs in _colliding(rows, open_sets, columns, share).items() if pairs}
+            collided = {s: pairs for s, pairs in _colliding(searched, open_sets, columns, share).items() if pairs}
             known |= set(open_sets) - set(collided)
             agreed |= {_agreed(a, b, columns) for pairs in collided.values() for a, b in pairs}
             agreed = {s for s in agreed if not any(s < t for t in agreed)}
