@@ -46,3 +46,24 @@ def test_erased_customers_are_gone_everywhere(spark, small_dir):
             for column in {"cst_id", "customer_id", "sls_cust_id"} & set(held.columns):
                 assert held.where(F.col(column).isin(7, buyer)).isEmpty(), t.tableName
     assert all(r.rows_changed == 0 for r in erasure.erase_customers(wh, listed).collect())
+
+
+def test_listed_customers_are_worked_out_once(spark, small_dir):
+    wh = Warehouse(spark, new_run_dir(spark, "test-erasure"), name=f"erasure_{uuid.uuid4().hex[:8]}")
+    planted = {S.CUSTOMERS: [(7, "ZQ7"), (7, "ZQ7"), (8, None), (None, None)], S.DEMOGRAPHICS: [("NASZQ7",), ("NASZQ7",), (None,)],
+               S.LOCATIONS: [(None,), ("ZQ8",)], S.SALES: [("SO1", "P", 7), ("SO1", "P", 7), ("SO2", "P", 8), (None, None, None)]}
+    for table in (*S.SOURCE_ORDER, S.CONTACTS):  # no contacts at all
+        rows = read_raw(spark, small_dir, table)
+        if some := planted.get(table):
+            rows = spark.createDataFrame(some, rows.select(*rows.columns[:len(some[0])]).schema).unionByName(rows.limit(0), allowMissingColumns=True)
+        wh.replace("bronze", table, rows.limit(0) if table == S.CONTACTS else rows)
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(n):
+        read.add(1)
+        return n
+
+    listed = spark.createDataFrame([(7,), (7,), (None,)], "id long").select(F.udf(noted, "long").asNondeterministic()("id"))
+    report = {r.table_name: (r.rows_changed, r.rows_left) for r in erasure.erase_customers(wh, listed).collect()}
+    assert report == {S.SALES: (2, 4), S.CONTACTS: (0, 0), S.DEMOGRAPHICS: (2, 1), S.LOCATIONS: (0, 2), S.CUSTOMERS: (2, 2)}
+    assert read.value == 3

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tierhouse import schemas as S
@@ -33,11 +33,11 @@ def _without(rows: DataFrame, gone: DataFrame, value: Column) -> DataFrame:
     return rows.join(gone, value == gone[gone.columns[0]], "left_anti")
 
 
-def erase_from_raw(raw, ids: DataFrame) -> dict[str, DataFrame]:
+def erase_from_raw(raw, ids: DataFrame, numbers: DataFrame) -> dict[str, DataFrame]:
     """The rows that remain of each raw table (``raw``: table name to rows) without the
-    customers in ``ids`` (column ``erased_id``, distinct), in the order to write them."""
+    customers in ``ids`` (column ``erased_id``, distinct) and their :func:`customer_numbers`,
+    in the order to write them."""
     customers, sales = raw[S.CUSTOMERS], raw[S.SALES]
-    numbers = customer_numbers(customers, ids)
     demographics, locations, people = raw[S.DEMOGRAPHICS], raw[S.LOCATIONS], raw[S.CONTACTS]
     cleared = sales.join(ids, sales["sls_cust_id"] == ids["erased_id"], "left").withColumn(
         "sls_cust_id", F.when(F.col("erased_id").isNull(), F.col("sls_cust_id"))).select(*sales.columns)
@@ -60,15 +60,21 @@ def erase_customers(wh: Warehouse, listed: DataFrame) -> DataFrame:
     those of earlier runs are named in a warning, for an operator to drop. Raw files
     outside the warehouse are not touched.
     """
-    ids = listed.select(F.col(listed.columns[0]).cast("long").alias("erased_id")).where("erased_id is not null").distinct()
-    # Of sales, those with a customer are counted; of the others, all rows.
-    counted = lambda t: wh.read("bronze", t).agg(F.count("sls_cust_id" if t == S.SALES else F.lit(1)), F.count(F.lit(1))).first()
+    ids = listed.select(F.col(listed.columns[0]).cast("long").alias("erased_id")).where("erased_id is not null").distinct().persist()
+    # Every table needs both lists. They are cached, not written as tables, so that they don't outlive the run.
+    numbers = customer_numbers(wh.read("bronze", S.CUSTOMERS), ids).persist()
     report = []
-    for table, rows in erase_from_raw(WarehouseTables(wh, "bronze"), ids).items():
-        before = counted(table)
-        wh.replace("bronze", table, rows)
-        after = counted(table)
-        report.append((table, before[0] - after[0], after[1]))
+    try:
+        for table, rows in erase_from_raw(WarehouseTables(wh, "bronze"), ids, numbers).items():
+            # Of sales, those with a customer are counted; of the others, all rows.
+            counted = F.count("sls_cust_id" if table == S.SALES else F.lit(1)).alias("counted")
+            before = wh.read("bronze", table).agg(counted).first()["counted"]
+            after = Observation()
+            wh.replace("bronze", table, rows.observe(after, counted, F.count(F.lit(1)).alias("rows")))
+            report.append((table, before - after.get["counted"], after.get["rows"]))
+    finally:
+        numbers.unpersist()
+        ids.unpersist()
     load_silver(wh.spark, WarehouseTables(wh, "bronze"), wh)
     wh.replace("silver", "contacts", contacts.latest_contacts(contacts.clean_contacts(wh.read("bronze", S.CONTACTS)).clean))
     build_gold(wh.spark, wh)
